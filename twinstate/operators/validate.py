@@ -40,24 +40,35 @@ def dangerous_reading(channel: Column, wind: Column, power: Column,
 
 
 def check_records(raw: DataFrame, threshold: float = WIND_LIMIT_MPH) -> DataFrame:
-    """Raw records plus decoded fields, ``dangerous`` and ``reason``."""
-    parsed = raw.withColumn("_parsed", parse_state(F.col("payload")))
-    state = state_struct(F.col("_parsed"))
-    out = (parsed
-           .withColumn("_codec_error", state_error(F.col("payload"), F.col("_parsed")))
-           .withColumn("_state", F.when(F.col("_codec_error").isNull(), state))
-           .select(*RAW_COLUMNS, "_codec_error", "_state.*"))
-    danger = dangerous_reading(F.col("channel"), F.col("wind_speed_mph"), F.col("power"),
-                               threshold)
-    reason = F.coalesce(
-        F.col("_codec_error"),
-        F.when((F.col("channel") == REPORTED) & F.col("wind_speed_mph").isNull(),
-               F.lit("missing_wind")),
-        F.when(F.col("device_key").isNull() & ~danger, F.lit("null_key")))
-    return (out.withColumn("dangerous", danger & F.col("_codec_error").isNull())
-            .withColumn("reason", reason)
-            .withColumn("decoded", F.col("_codec_error").isNull())
-            .drop("_codec_error"))
+    """Raw records plus decoded fields, ``decoded``, ``dangerous`` and ``reason``.
+
+    The payload is parsed once per row: the parsed struct is bound to a
+    lambda variable and every derived field is computed from it in one
+    struct, so filters on ``reason`` that the optimizer pushes down carry a
+    single parse rather than one per field.
+    """
+    payload = F.col("payload")
+
+    def derive(parsed: Column) -> Column:
+        codec_error = state_error(payload, parsed)
+        state = state_struct(parsed)
+        ok = codec_error.isNull()
+        wind = state["wind_speed_mph"]
+        danger = dangerous_reading(F.col("channel"), wind, state["power"], threshold) & ok
+        reason = F.coalesce(
+            codec_error,
+            F.when((F.col("channel") == REPORTED) & wind.isNull(), F.lit("missing_wind")),
+            F.when(F.col("device_key").isNull() & ~danger, F.lit("null_key")))
+        return F.struct(
+            F.when(ok, state["timestamp"]).alias("timestamp"),
+            F.when(ok, wind).alias("wind_speed_mph"),
+            F.when(ok, state["power"]).alias("power"),
+            F.when(ok, state["type"]).alias("type"),
+            ok.alias("decoded"), danger.alias("dangerous"), reason.alias("reason"))
+
+    checked = F.element_at(F.transform(F.array(parse_state(payload)), derive), 1)
+    return raw.select(*RAW_COLUMNS, checked.alias("_checked")).select(
+        *RAW_COLUMNS, "_checked.*")
 
 
 def decoded_records(checked: DataFrame) -> DataFrame:

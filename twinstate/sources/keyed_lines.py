@@ -108,7 +108,10 @@ def read_line_files(spark: SparkSession, root: str, *, stream: bool = False,
     """Whole hand-fed files under ``root`` (recursively), as physical lines."""
     reader = spark.readStream if stream else spark.read
     reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if stream:
+        # Hand-fed files may be landed long after they were written.
+        reader = reader.option("maxFileAge", "36500d")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(root).select("value", "_metadata")
     return split_files(files, root)

@@ -1,0 +1,128 @@
+"""Keyed twin state for streams (``applyInPandasWithState``).
+
+Per device key the state holds the two slots, the record time of the
+key's last input and the highest ``seq`` applied.  Each micro-batch's rows
+of a key are sorted by ``seq`` and applied one by one: expiry check, slot
+update, publication once both slots exist.  Rows at or below the highest
+applied ``seq`` are redelivered copies and are skipped, so the feeds must
+land in arrival order (each micro-batch follows the previous one in seq).
+
+Expiry has two clocks:
+
+``record``  sweeps on the 5-minute grid of record time, exactly as the
+            batch job: the same rows are published for any split into
+            micro-batches.
+``wall``    sweeps on the processing machine's clock.  A key whose report
+            reaches its deadline is deleted when input next arrives for it
+            or when its processing-time timeout fires, whichever is first.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+
+from twinstate.functions.instants import MICROS_PER_DAY, MICROS_PER_MINUTE
+from twinstate.schemas import STATE_FIELDS
+
+_SLOT_TYPES = {"timestamp": T.StringType(), "wind_speed_mph": T.DoubleType(),
+               "power": T.StringType(), "type": T.StringType()}
+
+STATE_SCHEMA = T.StructType(
+    [T.StructField(f"{slot}_{f}", _SLOT_TYPES[f]) for slot in ("d", "r") for f in STATE_FIELDS]
+    + [T.StructField("d_set", T.BooleanType()), T.StructField("r_set", T.BooleanType()),
+       T.StructField("t_prev", T.LongType()), T.StructField("max_seq", T.LongType())])
+
+OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("device_key", T.StringType()), T.StructField("seq", T.LongType()),
+     T.StructField("channel", T.StringType()), T.StructField("record_ts", T.TimestampType())]
+    + [T.StructField(f"{slot}_{f}", _SLOT_TYPES[f])
+       for slot in ("desired", "reported") for f in STATE_FIELDS])
+
+_OUT_COLS = [f.name for f in OUTPUT_SCHEMA.fields]
+
+
+def _instant_us(text) -> int | None:
+    """Microseconds of an ISO-8601 UTC instant ``yyyy-MM-ddTHH:mm:ss[.f]Z``."""
+    if not isinstance(text, str) or len(text) < 20 or not text.endswith("Z") or text[10] != "T":
+        return None
+    body = text[:-1]
+    frac = 0
+    if "." in body:
+        body, digits = body.split(".", 1)
+        if not (1 <= len(digits) <= 9 and digits.isdigit()):
+            return None
+        frac = int((digits + "00000")[:6])
+    if len(body) != 19 or not (body[:4] + body[5:7] + body[8:10] + body[11:13] + body[14:16]
+                               + body[17:19]).isdigit():
+        return None
+    if body[4] != "-" or body[7] != "-" or body[13] != ":" or body[16] != ":":
+        return None
+    try:
+        ts = pd.Timestamp(body, tz="UTC")
+    except (ValueError, OverflowError):
+        return None
+    return int(ts.value // 1000) + frac
+
+
+def twin_state_function(ttl_days: float | None = 7, sweep_minutes: float = 5,
+                        clock: str = "record"):
+    """The state function for ``groupBy("device_key").applyInPandasWithState``."""
+    ttl = None if ttl_days is None else int(round(ttl_days * MICROS_PER_DAY))
+    period = int(round(sweep_minutes * MICROS_PER_MINUTE))
+    wall = clock == "wall"
+
+    def deadline(p_us: int, after_us: int) -> int:
+        first = -(-(p_us + ttl) // period) * period
+        return max(first, (after_us // period + 1) * period)
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        now = time.time_ns() // 1000
+        if state.exists:
+            s = state.get
+            d = tuple(s[0:4]) if s[8] else None
+            r = tuple(s[4:8]) if s[9] else None
+            t_prev, max_seq = s[10], s[11]
+        else:
+            d = r = None
+            t_prev, max_seq = None, None
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frame = pd.concat(list(batches), ignore_index=True)
+        if max_seq is not None:
+            frame = frame[frame["seq"] > max_seq]
+        frame = frame.drop_duplicates("seq").sort_values("seq", kind="stable")
+        out = []
+        for row in frame.itertuples(index=False):
+            t = int(pd.Timestamp(row.record_ts).value // 1000) if not wall else now
+            if ttl is not None and r is not None and t_prev is not None:
+                sweep = t - t % period
+                p_us = _instant_us(r[0])
+                if sweep > t_prev and p_us is not None and sweep - p_us >= ttl:
+                    d = r = None
+            state_row = (row.timestamp, row.wind_speed_mph, row.power, row.type)
+            if row.type == "DESIRED":
+                d = state_row
+            elif row.type == "REPORTED":
+                r = state_row
+            if d is not None and r is not None:
+                out.append((key[0], row.seq, row.channel, row.record_ts) + d + r)
+            t_prev = t
+            max_seq = row.seq if max_seq is None else max(max_seq, row.seq)
+        if t_prev is None:
+            return
+        empty = (None, None, None, None)
+        state.update((d or empty) + (r or empty) + (d is not None, r is not None,
+                                                    t_prev, max_seq))
+        if wall and ttl is not None and r is not None:
+            p_us = _instant_us(r[0])
+            if p_us is not None:
+                state.setTimeoutDuration(max(1, (deadline(p_us, now) - now) // 1000))
+        if out:
+            yield pd.DataFrame(out, columns=_OUT_COLS)
+
+    return fn
