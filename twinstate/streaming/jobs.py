@@ -10,6 +10,7 @@ query for long-lived deployments.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -70,7 +71,12 @@ def _drain(queries: list[StreamingQuery]) -> None:
     stop them (queries with processing-time timeouts keep running batches
     for their timers and never end on their own)."""
     for q in queries:
-        q.processAllAvailable()
+        idle = 0
+        while q.isActive and idle < 3:
+            time.sleep(1.0)
+            status = q.status
+            busy = status["isDataAvailable"] or q.lastProgress is None
+            idle = 0 if busy else idle + 1
     for q in queries:
         q.stop()
         if q.exception() is not None:
