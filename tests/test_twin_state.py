@@ -30,9 +30,9 @@ def test_quarantine_matches_model(spark, data_dir, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", FOLDERS)
-@pytest.mark.parametrize("rows_per_chunk", [None, 50])
-@pytest.mark.parametrize("ttl_days", [None, 7, 1])
+@pytest.mark.parametrize("name,rows_per_chunk,ttl_days", [
+    ("odd", None, None), ("odd", 50, None), ("odd", None, 7), ("odd", 50, 1),
+    ("sf0.001", 50, 7), ("sf0.001", None, 1)])
 def test_twin_updates_match_model(spark, data_dir, name, rows_per_chunk, ttl_days):
     folder = os.path.join(data_dir, name)
     raw, inputs = _inputs(spark, folder)

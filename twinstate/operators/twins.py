@@ -269,7 +269,10 @@ def expire_twins(twins: DataFrame, as_of: str, *, ttl_days: float = TTL_DAYS) ->
 def _slot_present(twins: DataFrame, slot: str) -> Column:
     if f"{slot}_present" in twins.columns:
         return F.col(f"{slot}_present")
-    return F.coalesce(*[F.col(f"{slot}_{f}").isNotNull() for f in STATE_FIELDS])
+    present = F.lit(False)
+    for f in STATE_FIELDS:
+        present = present | F.col(f"{slot}_{f}").isNotNull()
+    return present
 
 
 def assert_times_parse(swept: DataFrame) -> DataFrame:
