@@ -1,4 +1,8 @@
-"""Routing of valid records: alerts for dangerous readings, the rest to the twin.
+"""Routing of checked records: alerts for dangerous readings, the rest to the twin.
+
+Every function accepts checked records (see
+:func:`twinstate.operators.validate.check_records`) or valid records with
+their flags; both carry ``route``.
 
 Only the reported channel is checked for wind; a command is never turned
 into an alert, whatever its payload type.  Routing is exclusive: a
@@ -13,8 +17,8 @@ from twinstate.schemas import DESIRED, EVENT_COLUMNS, REPORTED
 
 
 def detect_high_wind(valid: DataFrame) -> DataFrame:
-    """Dangerous readings (valid records carrying the ``dangerous`` flag)."""
-    return valid.filter(F.col("dangerous")).select(*EVENT_COLUMNS)
+    """Dangerous readings (valid records routed to the alert sink)."""
+    return valid.filter(F.col("route") == "alert").select(*EVENT_COLUMNS)
 
 
 def shutdown_commands(alerts: DataFrame) -> DataFrame:
@@ -27,13 +31,14 @@ def shutdown_commands(alerts: DataFrame) -> DataFrame:
 
 def safe_reports(valid: DataFrame) -> DataFrame:
     """Valid reported-channel records that are not dangerous, unchanged."""
-    return (valid.filter((F.col("channel") == REPORTED) & ~F.col("dangerous"))
+    return (valid.filter(F.col("route") == "twin").filter(F.col("channel") == REPORTED)
             .select(*EVENT_COLUMNS))
 
 
 def commands(valid: DataFrame) -> DataFrame:
     """Valid records of the desired channel."""
-    return valid.filter(F.col("channel") == DESIRED).select(*EVENT_COLUMNS)
+    return (valid.filter(F.col("route") == "twin").filter(F.col("channel") == DESIRED)
+            .select(*EVENT_COLUMNS))
 
 
 def merge_inputs(valid: DataFrame) -> DataFrame:
@@ -41,4 +46,4 @@ def merge_inputs(valid: DataFrame) -> DataFrame:
 
     Arrival order is ``seq``; duplicates of content are kept.
     """
-    return safe_reports(valid).unionByName(commands(valid))
+    return valid.filter(F.col("route") == "twin").select(*EVENT_COLUMNS)

@@ -39,36 +39,46 @@ def dangerous_reading(channel: Column, wind: Column, power: Column,
                       & ~F.isnan(wind) & (power == "ON"), F.lit(False))
 
 
+def _bind(df: DataFrame, keep: list[str], value: Column, name: str) -> DataFrame:
+    """Evaluate ``value`` once per row into column ``name``.
+
+    The value is the single element of an exploded array: the generator is
+    a boundary the optimizer does not push filters across, so later filters
+    and projections read the column instead of re-evaluating the expression.
+    """
+    return df.select(*keep, F.explode(F.array(value)).alias(name))
+
+
 def check_records(raw: DataFrame, threshold: float = WIND_LIMIT_MPH) -> DataFrame:
-    """Raw records plus decoded fields, ``decoded``, ``dangerous`` and ``reason``.
+    """Raw records plus decoded fields, ``decoded``, ``dangerous``,
+    ``reason`` and ``route`` (``reject``, ``alert`` or ``twin``).
 
-    The payload is parsed once per row: the parsed struct is bound to a
-    lambda variable and every derived field is computed from it in one
-    struct, so filters on ``reason`` that the optimizer pushes down carry a
-    single parse rather than one per field.
+    The payload is parsed, checked and routed exactly once per row (see
+    :func:`_bind`); everything stays in generated JVM code.
     """
-    payload = F.col("payload")
-
-    def derive(parsed: Column) -> Column:
-        codec_error = state_error(payload, parsed)
-        state = state_struct(parsed)
-        ok = codec_error.isNull()
-        wind = state["wind_speed_mph"]
-        danger = dangerous_reading(F.col("channel"), wind, state["power"], threshold) & ok
-        reason = F.coalesce(
-            codec_error,
-            F.when((F.col("channel") == REPORTED) & wind.isNull(), F.lit("missing_wind")),
-            F.when(F.col("device_key").isNull() & ~danger, F.lit("null_key")))
-        return F.struct(
-            F.when(ok, state["timestamp"]).alias("timestamp"),
-            F.when(ok, wind).alias("wind_speed_mph"),
-            F.when(ok, state["power"]).alias("power"),
-            F.when(ok, state["type"]).alias("type"),
-            ok.alias("decoded"), danger.alias("dangerous"), reason.alias("reason"))
-
-    checked = F.element_at(F.transform(F.array(parse_state(payload)), derive), 1)
-    return raw.select(*RAW_COLUMNS, checked.alias("_checked")).select(
-        *RAW_COLUMNS, "_checked.*")
+    keep = list(RAW_COLUMNS)
+    parsed = _bind(raw, keep, parse_state(F.col("payload")), "_parsed")
+    p = F.col("_parsed")
+    staged = _bind(parsed, keep, F.struct(state_error(F.col("payload"), p).alias("err"),
+                                          state_struct(p).alias("state")), "_s")
+    err = F.col("_s.err")
+    ok = err.isNull()
+    wind = F.when(ok, F.col("_s.state.wind_speed_mph"))
+    power = F.when(ok, F.col("_s.state.power"))
+    danger = dangerous_reading(F.col("channel"), wind, power, threshold)
+    reason = F.coalesce(
+        err,
+        F.when((F.col("channel") == REPORTED) & wind.isNull(), F.lit("missing_wind")),
+        F.when(F.col("device_key").isNull() & ~danger, F.lit("null_key")))
+    route = (F.when(reason.isNotNull(), F.lit("reject"))
+             .when(danger, F.lit("alert")).otherwise(F.lit("twin")))
+    checked = _bind(staged, keep, F.struct(
+        F.when(ok, F.col("_s.state.timestamp")).alias("timestamp"),
+        wind.alias("wind_speed_mph"), power.alias("power"),
+        F.when(ok, F.col("_s.state.type")).alias("type"),
+        ok.alias("decoded"), danger.alias("dangerous"), reason.alias("reason"),
+        route.alias("route")), "_c")
+    return checked.select(*keep, "_c.*")
 
 
 def decoded_records(checked: DataFrame) -> DataFrame:
@@ -77,14 +87,15 @@ def decoded_records(checked: DataFrame) -> DataFrame:
 
 
 def valid_records(checked: DataFrame, keep_flags: bool = False) -> DataFrame:
-    """Records that pass every check; with ``keep_flags``, ``dangerous`` stays."""
-    cols = list(EVENT_COLUMNS) + (["dangerous"] if keep_flags else [])
-    return checked.filter(F.col("reason").isNull()).select(*cols)
+    """Records that pass every check; with ``keep_flags``, ``dangerous`` and
+    ``route`` stay."""
+    cols = list(EVENT_COLUMNS) + (["dangerous", "route"] if keep_flags else [])
+    return checked.filter(F.col("route") != "reject").select(*cols)
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
     """Records that fail, with the raw payload and the first reason."""
-    return checked.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return checked.filter(F.col("route") == "reject").select(*RAW_COLUMNS, "reason")
 
 
 class InvalidRecordError(ValueError):

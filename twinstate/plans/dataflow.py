@@ -54,13 +54,14 @@ def run_dataflow(raw: DataFrame, out_dir: str, *, ttl_days: float | None = 7,
         bad = validate.first_invalid(checked)
         if bad is not None:
             raise validate.InvalidRecordError(f"invalid record: seq={bad[0]} reason={bad[1]}")
-    valid = validate.valid_records(checked, keep_flags=True)
-    commands = routing.shutdown_commands(routing.detect_high_wind(valid)).dropDuplicates(["seq"])
-    updates = twins.twin_updates_with_ttl(routing.merge_inputs(valid), ttl_days=ttl_days,
-                                          sweep_minutes=sweep_minutes, chunking=chunking,
-                                          initial=initial) \
-        if ttl_days is not None else twins.twin_updates(routing.merge_inputs(valid),
-                                                        chunking=chunking)
+    commands = routing.shutdown_commands(routing.detect_high_wind(checked)).dropDuplicates(["seq"])
+    inputs = routing.merge_inputs(checked)
+    if ttl_days is not None:
+        updates = twins.twin_updates_with_ttl(inputs, ttl_days=ttl_days,
+                                              sweep_minutes=sweep_minutes, chunking=chunking,
+                                              initial=initial)
+    else:
+        updates = twins.twin_updates(inputs, chunking=chunking)
     paths = output_paths(out_dir)
     alert_rows(commands).write.mode("overwrite").parquet(paths.alerts)
     twin_rows(updates).write.mode("overwrite").parquet(paths.twins)

@@ -55,12 +55,11 @@ class Tables:
     @cached_property
     def twin_inputs(self) -> DataFrame:
         """Twin inputs with copies; the twin scans drop them in place."""
-        return routing.merge_inputs(validate.valid_records(self.checked_copies,
-                                                            keep_flags=True))
+        return routing.merge_inputs(self.checked_copies)
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return routing.detect_high_wind(self.valid)
+        return routing.detect_high_wind(self.checked)
 
     @cached_property
     def chunking(self) -> Chunking:

@@ -86,16 +86,14 @@ def _drain(queries: list[StreamingQuery]) -> None:
 def stream_commands(raw: DataFrame) -> DataFrame:
     """Shutdown commands of a raw stream; redelivered copies dropped."""
     checked = validate.check_records(raw)
-    valid = validate.valid_records(checked, keep_flags=True)
-    return routing.shutdown_commands(routing.detect_high_wind(valid)).dropDuplicates(["seq"])
+    return routing.shutdown_commands(routing.detect_high_wind(checked)).dropDuplicates(["seq"])
 
 
 def stream_twin_updates(raw: DataFrame, *, ttl_days: float | None = 7,
                         sweep_minutes: float = 5, clock: str = "record") -> DataFrame:
     """Twin updates of a raw stream from keyed state (``applyInPandasWithState``)."""
     ship_by_value()
-    valid = validate.valid_records(validate.check_records(raw), keep_flags=True)
-    inputs = routing.merge_inputs(valid).select(*EVENT_COLUMNS)
+    inputs = routing.merge_inputs(validate.check_records(raw))
     timeout = "ProcessingTimeTimeout" if clock == "wall" and ttl_days is not None \
         else "NoTimeout"
     return inputs.groupBy("device_key").applyInPandasWithState(
@@ -197,9 +195,7 @@ def run_current_twins_stream(spark: SparkSession, src: StreamSources, out_dir: s
     :func:`read_current_twins_state`.
     """
     base = out_dir.rstrip("/")
-    valid = validate.valid_records(validate.check_records(read_stream(spark, src)),
-                                   keep_flags=True)
-    inputs = routing.merge_inputs(valid)
+    inputs = routing.merge_inputs(validate.check_records(read_stream(spark, src)))
     state = twins.state_of()
     d = F.col("type") == "DESIRED"
     r = F.col("type") == "REPORTED"
