@@ -20,7 +20,7 @@ from twinstate.functions.shipping import ship_by_value
 
 from twinstate.operators import routing, twins, validate
 from twinstate.plans.dataflow import alert_rows, output_paths, twin_rows
-from twinstate.schemas import DESIRED, EVENT_COLUMNS, OUTPUT_COLUMNS, REPORTED
+from twinstate.schemas import DESIRED, OUTPUT_COLUMNS, REPORTED, UPDATE_COLUMNS
 from twinstate.sources.feeds import read_feed
 from twinstate.sources.keyed_lines import clean_lines, read_line_files
 from twinstate.streaming.twin_state import OUTPUT_SCHEMA, STATE_SCHEMA, twin_state_function
@@ -93,12 +93,20 @@ def stream_twin_updates(raw: DataFrame, *, ttl_days: float | None = 7,
                         sweep_minutes: float = 5, clock: str = "record") -> DataFrame:
     """Twin updates of a raw stream from keyed state (``applyInPandasWithState``)."""
     ship_by_value()
-    inputs = routing.merge_inputs(validate.check_records(raw))
+    inputs = (routing.merge_inputs(validate.check_records(raw))
+              .withColumn("wind_null", F.col("wind_speed_mph").isNull()))
     timeout = "ProcessingTimeTimeout" if clock == "wall" and ttl_days is not None \
         else "NoTimeout"
-    return inputs.groupBy("device_key").applyInPandasWithState(
+    out = inputs.groupBy("device_key").applyInPandasWithState(
         twin_state_function(ttl_days, sweep_minutes, clock), OUTPUT_SCHEMA, STATE_SCHEMA,
         "append", timeout)
+    # Arrow turns NaN into null on the way back from pandas; the flag says
+    # which missing values were null, the others are NaN readings.
+    for slot in ("desired", "reported"):
+        wind = f"{slot}_wind_speed_mph"
+        out = out.withColumn(wind, F.when(~F.col(f"{slot}_wind_null"), F.coalesce(
+            F.col(wind), F.lit(float("nan")))))
+    return out.select(*UPDATE_COLUMNS)
 
 
 def stream_quarantine(raw: DataFrame) -> DataFrame:

@@ -31,8 +31,13 @@ from twinstate.schemas import STATE_FIELDS
 _SLOT_TYPES = {"timestamp": T.StringType(), "wind_speed_mph": T.DoubleType(),
                "power": T.StringType(), "type": T.StringType()}
 
+# pandas holds a missing wind as NaN, so each slot carries an explicit flag
+# telling a null wind from a NaN reading.
+_SLOT = STATE_FIELDS + ("wind_null",)
+_SLOT_TYPES["wind_null"] = T.BooleanType()
+
 STATE_SCHEMA = T.StructType(
-    [T.StructField(f"{slot}_{f}", _SLOT_TYPES[f]) for slot in ("d", "r") for f in STATE_FIELDS]
+    [T.StructField(f"{slot}_{f}", _SLOT_TYPES[f]) for slot in ("d", "r") for f in _SLOT]
     + [T.StructField("d_set", T.BooleanType()), T.StructField("r_set", T.BooleanType()),
        T.StructField("t_prev", T.LongType()), T.StructField("max_seq", T.LongType())])
 
@@ -40,7 +45,7 @@ OUTPUT_SCHEMA = T.StructType(
     [T.StructField("device_key", T.StringType()), T.StructField("seq", T.LongType()),
      T.StructField("channel", T.StringType()), T.StructField("record_ts", T.TimestampType())]
     + [T.StructField(f"{slot}_{f}", _SLOT_TYPES[f])
-       for slot in ("desired", "reported") for f in STATE_FIELDS])
+       for slot in ("desired", "reported") for f in _SLOT])
 
 _OUT_COLS = [f.name for f in OUTPUT_SCHEMA.fields]
 
@@ -83,9 +88,9 @@ def twin_state_function(ttl_days: float | None = 7, sweep_minutes: float = 5,
         now = time.time_ns() // 1000
         if state.exists:
             s = state.get
-            d = tuple(s[0:4]) if s[8] else None
-            r = tuple(s[4:8]) if s[9] else None
-            t_prev, max_seq = s[10], s[11]
+            d = tuple(s[0:5]) if s[10] else None
+            r = tuple(s[5:10]) if s[11] else None
+            t_prev, max_seq = s[12], s[13]
         else:
             d = r = None
             t_prev, max_seq = None, None
@@ -104,7 +109,8 @@ def twin_state_function(ttl_days: float | None = 7, sweep_minutes: float = 5,
                 p_us = _instant_us(r[0])
                 if sweep > t_prev and p_us is not None and sweep - p_us >= ttl:
                     d = r = None
-            state_row = (row.timestamp, row.wind_speed_mph, row.power, row.type)
+            state_row = (row.timestamp, row.wind_speed_mph, row.power, row.type,
+                         bool(row.wind_null))
             if row.type == "DESIRED":
                 d = state_row
             elif row.type == "REPORTED":
@@ -115,7 +121,7 @@ def twin_state_function(ttl_days: float | None = 7, sweep_minutes: float = 5,
             max_seq = row.seq if max_seq is None else max(max_seq, row.seq)
         if t_prev is None:
             return
-        empty = (None, None, None, None)
+        empty = (None, None, None, None, None)
         state.update((d or empty) + (r or empty) + (d is not None, r is not None,
                                                     t_prev, max_seq))
         if wall and ttl is not None and r is not None:
