@@ -98,7 +98,8 @@ def prepare(df: DataFrame, by: list[str], chunk_on: str, chunking: Chunking,
     further shuffle.
     """
     chunk = chunking.chunk_of(F.col(chunk_on))
-    if chunk_override is not None:
+    if chunk_override is not None and not chunking.single:
+        # With one chunk every row of a key is in the same window partition.
         chunk = F.coalesce(chunk_override, chunk)
     out = df.withColumn(KEY, F.struct(*[F.col(c) for c in by])).withColumn(CHUNK, chunk)
     out = out.repartition(KEY, CHUNK)

@@ -347,3 +347,64 @@ __all__ = ["current_twins", "twin_updates", "twin_updates_with_ttl", "twin_table
            "expire_twins", "twin_snapshot_as_of", "twin_drift", "incomplete_twins",
            "twin_change_log", "twin_history_intervals", "twin_store_records",
            "twin_states", "UPDATE_COLUMNS"]
+
+
+TABLE_COLUMNS = ("device_key", "desired", "reported", "last_seq", "last_record_ts")
+
+
+def upsert_twin_table(table: DataFrame | None, inputs: DataFrame, *,
+                      ttl_days: float = TTL_DAYS, sweep_minutes: float = SWEEP_PERIOD_MINUTES,
+                      chunking: Chunking = SINGLE) -> DataFrame:
+    """Merge one batch of twin inputs into a keyed twin table.
+
+    ``table`` has ``device_key, desired, reported`` (STATE structs),
+    ``last_seq`` and ``last_record_ts``; ``None`` starts empty.  Stored
+    twins are restored as the state before the batch (their last record
+    time is the previous input time of the first sweep check, so a stale
+    twin is deleted before its next input applies); inputs at or below a
+    key's ``last_seq`` were applied before and are skipped, so replaying a
+    batch changes nothing.  Keys the batch does not touch keep their row.
+    Expired keys that get no further input are removed by
+    :func:`sweep_twin_table`.
+    """
+    if table is not None:
+        seen = table.select("device_key", F.col("last_seq").alias("_seen"))
+        fresh = (inputs.join(seen, "device_key", "left")
+                 .filter(F.col("_seen").isNull() | (F.col("seq") > F.col("_seen")))
+                 .drop("_seen"))
+        initial = table.select("device_key", "desired", "reported",
+                               F.col("last_record_ts").alias("restored_at"))
+    else:
+        fresh, initial = inputs, None
+    states = twin_states(fresh, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
+                         chunking=chunking, initial=initial)
+    touched = (states.filter("_real").groupBy("device_key").agg(F.max_by(
+        F.struct(F.col("_desired").alias("desired"), F.col("_reported").alias("reported"),
+                 F.col("seq").alias("last_seq"), F.col("record_ts").alias("last_record_ts")),
+        F.struct(*ORDER)).alias("_last")).select("device_key", "_last.*"))
+    if table is None:
+        return touched
+    untouched = table.select(*TABLE_COLUMNS).join(touched.select("device_key"), "device_key",
+                                                  "left_anti")
+    return touched.unionByName(untouched)
+
+
+def sweep_twin_table(table: DataFrame, until: Column, *, ttl_days: float = TTL_DAYS,
+                     sweep_minutes: float = SWEEP_PERIOD_MINUTES) -> DataFrame:
+    """Run the sweep at the grid instant at or before ``until`` (a timestamp
+    expression) over a keyed twin table: keys whose report is at least the
+    lifetime old at that sweep, and untouched since before it, are deleted."""
+    period_us = int(round(sweep_minutes * MICROS_PER_MINUTE))
+    ttl_us = int(round(ttl_days * MICROS_PER_DAY))
+    sweep = floor_to(micros(until), period_us)
+    p_us = instant_micros(F.col("reported.timestamp"))
+    expired = F.coalesce(F.col("reported").isNotNull()
+                         & (sweep > micros(F.col("last_record_ts")))
+                         & (sweep - p_us >= F.lit(ttl_us)), F.lit(False))
+    return table.filter(~expired)
+
+
+def flat_twin_table(table: DataFrame) -> DataFrame:
+    """The keyed twin table with flat slot columns."""
+    return table.select("device_key", *flat_slots(F.col("desired"), F.col("reported")),
+                        "last_seq", "last_record_ts")

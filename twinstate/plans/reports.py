@@ -183,10 +183,33 @@ def twin_store_export(spark: SparkSession, folder: str) -> DataFrame:
     return twins.twin_store_records(twins.twin_slots(Tables(spark, folder).twin_inputs))
 
 
-def twin_table_merge(spark: SparkSession, folder: str, ttl_days: float = 7) -> DataFrame:
-    """The keyed current-twin table after all input, expired keys deleted."""
+def twin_table_merge(spark: SparkSession, folder: str, ttl_days: float = 7,
+                     batches: int = 4, out_dir: str | None = None) -> DataFrame:
+    """The keyed current-twin table after all input, expired keys deleted.
+
+    The feeds are applied in ``batches`` consecutive seq ranges; each batch
+    is upserted into the table, which is written below ``out_dir`` (default:
+    a fresh folder under the shared checkpoint folder) before the next one,
+    so every batch starts from stored data rather than a growing lineage.
+    The sweep at the end of all input then deletes expired keys.
+    """
     t = Tables(spark, folder)
-    return twins.twin_table(t.twin_inputs, ttl_days=ttl_days, chunking=t.chunking)
+    base = (out_dir or run_dir(spark, "twin-table")).rstrip("/")
+    bounds = t.raw.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    width = max(1, -(-(hi - lo + 1) // batches))
+    table = None
+    for i in range(batches):
+        start, stop = lo + i * width, lo + (i + 1) * width
+        batch = t.twin_inputs.filter((F.col("seq") >= start) & (F.col("seq") < stop))
+        merged = twins.upsert_twin_table(table, batch, ttl_days=ttl_days, chunking=t.chunking)
+        path = f"{base}/table-{i:04d}"
+        merged.write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+    end = t.twin_inputs.agg(F.max("record_ts").alias("_end"))
+    swept = twins.sweep_twin_table(table.crossJoin(F.broadcast(end)), F.col("_end"),
+                                   ttl_days=ttl_days)
+    return twins.flat_twin_table(swept)
 
 
 def restored_twins(t: Tables) -> DataFrame:
