@@ -7,6 +7,8 @@ ones included) with a device key and a wind value that is not NaN; see
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from twinstate.operators import scan
@@ -72,10 +74,11 @@ def wind_ewma_per_device(readings: DataFrame, alpha: float = 0.3, *,
 
     The recurrence is unrolled into sums.  Each key's readings are numbered
     and cut into blocks of ``block`` readings; inside a block the sum is a
-    window over at most ``block`` rows, and a block starts from the value at
-    the end of the one before it.  The weight of anything older than one
-    block is below ``(1 - alpha) ** block`` (about 1e-79 for the default), so
-    carrying a single block back is exact in double precision.
+    window over at most ``block`` rows.  A block starts from the value at the
+    end of the one before it, which is the sum of the earlier blocks' local
+    ends weighted by ``(1 - alpha) ** (block * distance)``; only the blocks
+    whose weight is still above the smallest double are carried, so the
+    carry is a bounded fan-out per block and exact in double precision.
     """
     decay = 1.0 - alpha
     rows = scan.prepare(readings, ["device_key"], "seq", chunking, distinct_on="seq")
@@ -88,15 +91,29 @@ def wind_ewma_per_device(readings: DataFrame, alpha: float = 0.3, *,
     w = (Window.partitionBy("device_key", "_blk").orderBy("_i")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_local", F.pow(F.lit(decay), F.col("_i")) * F.sum(term).over(w))
-    ends = (rows.groupBy("device_key", "_blk")
-            .agg(F.max_by("_local", "_i").alias("_end"))
-            .select("device_key", (F.col("_blk") + 1).alias("_blk"), "_end"))
-    out = rows.join(ends, ["device_key", "_blk"], "left")
+    reach = _carried_blocks(decay, block)
+    ends = (rows.groupBy("device_key", "_blk").agg(F.max_by("_local", "_i").alias("_end"))
+            .select("device_key", "_blk", "_end",
+                    F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("_m")))
+    carry = (ends.groupBy("device_key", (F.col("_blk") + F.col("_m")).alias("_blk"))
+             .agg(F.sum(F.col("_end") * F.pow(F.lit(decay), F.lit(block) * (F.col("_m") - 1)))
+                  .alias("_carry")))
+    out = rows.join(carry, ["device_key", "_blk"], "left")
     ewma = F.col("_local") + F.coalesce(
-        F.pow(F.lit(decay), F.col("_i") + 1) * F.col("_end"), F.lit(0.0))
+        F.pow(F.lit(decay), F.col("_i") + 1) * F.col("_carry"), F.lit(0.0))
     return out.select("seq", "device_key", "wind_speed_mph", ewma.alias("ewma"))
 
 
+def _carried_blocks(decay: float, block: int) -> int:
+    """Earlier blocks whose weight ``decay ** (block * (m - 1))`` is above
+    the smallest positive double."""
+    if decay <= 0.0:
+        return 1
+    if decay >= 1.0:
+        raise ValueError("alpha must be positive")
+    return max(1, math.ceil(math.log(5e-324) / math.log(decay) / block) + 1)
+
+
 def _median_of_counts(counts: DataFrame, group: list[str], value: str, weight: str,
                       out: str) -> DataFrame:
     """Exact median per group from (value, count) rows: the middle value, or
