@@ -26,6 +26,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 KEY = "_scan_key"
@@ -156,6 +157,11 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
             out = out.withColumn(a.name, local(a))
         return out.drop(*value_cols.values())
 
+    # The rows feed both the per-chunk summary and the final windows; keeping
+    # them (memory, then local disk; rebuilt from lineage if an executor is
+    # lost) stops chained scans from recomputing every earlier stage once per
+    # branch.
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     summary = out.groupBy(KEY, CHUNK).agg(*[
         _summary_fn(a.kind, F.col(value_cols[a.name]), order, descending)
         .alias(f"_s_{a.name}")
