@@ -232,9 +232,22 @@ def current_twins_table(spark: SparkSession, changes: str) -> DataFrame:
                                                          F.col("_t.reported")))
 
 
-def read_current_twins_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The aggregation state of the current-twin query, read directly."""
-    return spark.read.format("statestore").load(checkpoint)
+_STATE_VALUE = (
+    "struct<desired:struct<timestamp:string,wind_speed_mph:double,power:string,type:string>,"
+    "desired_seq:bigint,"
+    "reported:struct<timestamp:string,wind_speed_mph:double,power:string,type:string>,"
+    "reported_seq:bigint>")
+
+
+def read_current_twins_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current twins read straight from the aggregation state of
+    :func:`run_current_twins_stream` (its last committed batch)."""
+    state = spark.read.format("statestore").load(f"{out_dir.rstrip('/')}/_checkpoints/current")
+    # The buffers of the two max_by aggregates share field names; a cast
+    # renames them by position.
+    value = F.col("value").cast(_STATE_VALUE)
+    return state.select(F.col("key.device_key").alias("device_key"),
+                        *twins.flat_slots(value["desired"], value["reported"]))
 
 
 def run_alert_counts_stream(spark: SparkSession, src: StreamSources, out_dir: str, *,
