@@ -48,7 +48,8 @@ def run_dataflow(raw: DataFrame, out_dir: str, *, ttl_days: float | None = 7,
                  sweep_minutes: float = 5, on_error: str = "quarantine",
                  chunking: Chunking = SINGLE, initial: DataFrame | None = None) -> Outputs:
     """Run the dataflow over raw records (copies allowed) and write the
-    alert, twin and quarantine folders below ``out_dir`` (overwritten)."""
+    alert, twin and quarantine folders below ``out_dir``, which must not
+    hold them yet."""
     checked = validate.check_records(raw)
     if on_error == "fail":
         bad = validate.first_invalid(checked)
@@ -63,10 +64,9 @@ def run_dataflow(raw: DataFrame, out_dir: str, *, ttl_days: float | None = 7,
     else:
         updates = twins.twin_updates(inputs, chunking=chunking)
     paths = output_paths(out_dir)
-    alert_rows(commands).write.mode("overwrite").parquet(paths.alerts)
-    twin_rows(updates).write.mode("overwrite").parquet(paths.twins)
-    validate.quarantined(checked).dropDuplicates(["seq"]).write.mode("overwrite") \
-        .parquet(paths.quarantine)
+    alert_rows(commands).write.parquet(paths.alerts)
+    twin_rows(updates).write.parquet(paths.twins)
+    validate.quarantined(checked).dropDuplicates(["seq"]).write.parquet(paths.quarantine)
     return paths
 
 

@@ -204,7 +204,7 @@ def twin_table_merge(spark: SparkSession, folder: str, ttl_days: float = 7,
         batch = t.twin_inputs.filter((F.col("seq") >= start) & (F.col("seq") < stop))
         merged = twins.upsert_twin_table(table, batch, ttl_days=ttl_days, chunking=t.chunking)
         path = f"{base}/table-{i:04d}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         table = spark.read.parquet(path)
     end = t.twin_inputs.agg(F.max("record_ts").alias("_end"))
     swept = twins.sweep_twin_table(table.crossJoin(F.broadcast(end)), F.col("_end"),
@@ -427,5 +427,5 @@ def keyed_lines_twin_replay(spark: SparkSession, folder: str,
     records = records.select(*RAW_COLUMNS)
     chunking = plan_chunking(records.select("seq"), "seq")
     paths = dataflow.run_dataflow(records, base, chunking=chunking)
-    rejects.write.mode("overwrite").parquet(f"{base.rstrip('/')}/line_rejects")
+    rejects.write.parquet(f"{base.rstrip('/')}/line_rejects")
     return dataflow.read_outputs(spark, paths)

@@ -193,12 +193,33 @@ def run_encoded_sink(spark: SparkSession, src: StreamSources, out_dir: str, *, k
     return sink
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def _batch_writer(changes: str):
+    """foreachBatch writer keyed by batch id: a batch whose folder is
+    already committed (a replay after a restart) is skipped, so every batch
+    lands exactly once and nothing is ever deleted."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{changes}/batch_id={batch_id}"
+        if _committed(batch.sparkSession, path):
+            return
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+
+    return write
+
+
 def run_current_twins_stream(spark: SparkSession, src: StreamSources, out_dir: str, *,
                              timeout_s: float | None = 600) -> str:
     """Keep the current twin per key as streaming aggregation state.
 
-    Every micro-batch upserts the twins it changed into ``out_dir/changes``
-    under its batch id (rewriting a batch on replay), so the table is the
+    Every micro-batch writes the twins it changed into ``out_dir/changes``
+    under its batch id (a replayed batch is skipped), so the table is the
     latest change per key; the state itself can also be read with
     :func:`read_current_twins_state`.
     """
@@ -212,11 +233,7 @@ def run_current_twins_stream(spark: SparkSession, src: StreamSources, out_dir: s
         F.max_by(F.when(r, state), F.when(r, F.col("seq"))).alias("reported"))
     changes = f"{base}/changes"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{changes}/batch_id={batch_id}"))
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
+    q = (agg.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
          .option("checkpointLocation", f"{base}/_checkpoints/current")
          .trigger(availableNow=True).start())
     _await([q], timeout_s)
@@ -264,11 +281,7 @@ def run_alert_counts_stream(spark: SparkSession, src: StreamSources, out_dir: st
                               "device_key").agg(F.count(F.lit(1)).alias("alerts")))
     changes = f"{base}/changes"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{changes}/batch_id={batch_id}"))
-
-    q = (pairs.writeStream.outputMode("update").foreachBatch(upsert)
+    q = (pairs.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
          .option("checkpointLocation", f"{base}/_checkpoints/counts")
          .trigger(availableNow=True).start())
     _await([q], timeout_s)
