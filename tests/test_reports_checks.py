@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute force, exact round
+"""Reports without a SQL statement, checked against brute force, exact round
 trips, error bounds or held-out accuracy."""
 
 import bisect
