@@ -91,21 +91,30 @@ class Running:
 
 def prepare(df: DataFrame, by: list[str], chunk_on: str, chunking: Chunking,
             chunk_override: Column | None = None,
-            distinct_on: str | None = None) -> DataFrame:
+            distinct_on: str | list[str] | None = None) -> DataFrame:
     """Tag rows with their scan key and chunk and shuffle them once.
 
-    ``distinct_on`` drops repeated rows of one record (same value of that
-    column, hence same key and chunk) inside the partitions, with no
-    further shuffle.
+    ``distinct_on`` drops repeated rows of one record (same values of those
+    columns, hence same key and chunk) inside the partitions, with no
+    further shuffle; listing the ordering columns lets the windows reuse the
+    sort of the de-duplication.
     """
+    out = df.withColumn(KEY, F.struct(*[F.col(c) for c in by]))
+    extra = ([] if distinct_on is None else
+             [distinct_on] if isinstance(distinct_on, str) else list(distinct_on))
+    if chunking.single:
+        # One chunk: partition on the key alone (a constant chunk column
+        # would be folded away and hide the partitioning from the planner).
+        out = out.repartition(KEY)
+        if extra:
+            out = out.dropDuplicates([KEY, *extra])
+        return out.withColumn(CHUNK, F.lit(0))
     chunk = chunking.chunk_of(F.col(chunk_on))
-    if chunk_override is not None and not chunking.single:
-        # With one chunk every row of a key is in the same window partition.
+    if chunk_override is not None:
         chunk = F.coalesce(chunk_override, chunk)
-    out = df.withColumn(KEY, F.struct(*[F.col(c) for c in by])).withColumn(CHUNK, chunk)
-    out = out.repartition(KEY, CHUNK)
-    if distinct_on is not None:
-        out = out.dropDuplicates([KEY, CHUNK, distinct_on])
+    out = out.withColumn(CHUNK, chunk).repartition(KEY, CHUNK)
+    if extra:
+        out = out.dropDuplicates([KEY, CHUNK, *extra])
     return out
 
 
@@ -140,7 +149,8 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
     means the nearest non-null value among the rows that follow.
     """
     sort = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
-    base = Window.partitionBy(KEY, CHUNK).orderBy(*sort)
+    parts = [KEY] if chunking.single else [KEY, CHUNK]
+    base = Window.partitionBy(*parts).orderBy(*sort)
     incl = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = base.rowsBetween(Window.unboundedPreceding, -1)
     value_cols = {a.name: f"_v_{a.name}" for a in aggs}

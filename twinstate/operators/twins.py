@@ -117,10 +117,11 @@ def _seeded(inputs: DataFrame, initial: DataFrame | None) -> DataFrame:
 
 def _prepare(rows: DataFrame, chunking: Chunking) -> DataFrame:
     # Repeated rows of one record share (phase, ord, slot) and key, hence
-    # the partition: they are dropped there, with no shuffle of their own.
-    rows = rows.withColumn("_once", F.struct("_phase", "_ord", "_slot"))
+    # the partition: they are dropped there, with no shuffle of their own,
+    # in the order the windows need.
     return scan.prepare(rows, ["device_key"], "seq", chunking,
-                        chunk_override=F.col("_chunk_hint"), distinct_on="_once")
+                        chunk_override=F.col("_chunk_hint"),
+                        distinct_on=["_phase", "_ord", "_slot"])
 
 
 ORDER = ["_phase", "_ord"]
