@@ -62,3 +62,34 @@ def read_feeds(spark: SparkSession, folder: str, *, stream: bool = False) -> Dat
 
 def select_raw(df: DataFrame) -> DataFrame:
     return df.select(*RAW_COLUMNS)
+
+
+def arrival_order(raw: DataFrame, offset: str = "offset", *, offset_chunking=None,
+                  time_chunking=None) -> DataFrame:
+    """Give records of feeds that only order themselves (a topic partition's
+    offsets, a file's line numbers) one arrival order per device key.
+
+    Within a key and channel, records keep their ``offset`` order; the two
+    channels are interleaved by record time, using the running maximum of
+    ``record_ts`` along the offsets so that a clock going backwards never
+    reorders one channel; ties put desired before reported, then offset.
+    ``seq`` becomes the 1-based position in that order within the key,
+    which is all the twin jobs need.  Both folds are chunked running scans,
+    so a hot key is spread over many tasks: ``offset_chunking`` cuts the
+    offsets, ``time_chunking`` the record time in microseconds.
+    """
+    from twinstate.functions.instants import micros
+    from twinstate.operators import scan
+    from twinstate.operators.scan import SINGLE, Running
+
+    by_offset = offset_chunking or SINGLE
+    by_time = time_chunking or SINGLE
+    rows = raw.withColumn("_t", micros(F.col("record_ts")))
+    per_channel = scan.prepare(rows, ["channel", "device_key"], offset, by_offset)
+    per_channel = scan.finish(scan.running(per_channel, [offset], [
+        Running("_tmax", "max", F.col("_t"))], by_offset))
+    ranked = per_channel.withColumn("_ch", F.when(F.col("channel") == DESIRED, 0).otherwise(1))
+    per_key = scan.prepare(ranked, ["device_key"], "_tmax", by_time)
+    numbered = scan.running(per_key, ["_tmax", "_ch", offset], [
+        Running("_n", "sum", F.lit(1).cast("long"))], by_time)
+    return scan.finish(numbered).withColumn("seq", F.col("_n")).drop("_t", "_tmax", "_ch", "_n")
