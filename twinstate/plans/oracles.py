@@ -33,6 +33,19 @@ ON_CHECKED = (
 
 ON_UPDATES = ("twin_change_log", "twin_history_intervals")
 ON_TWINS = ("twin_drift", "twin_expiry_sweep")
+ON_TTL_UPDATES = ("twin_batch_replay",)
+
+# Streaming reports whose final sinks equal a batch report.
+SAME_AS = {
+    "twin_stream_job": "twin_batch_replay",
+    "twin_stream_restart": "twin_batch_replay",
+    "twin_updates_stream": "twin_updates",
+    "high_wind_alert_stream": "shutdown_commands",
+    "alert_stream_restart": "shutdown_commands",
+    "quarantine_stream": "quarantine_invalid_states",
+    "current_twins_stream": "current_twins",
+    "alert_counts_stream_hourly": "fleet_alerts_per_hour",
+}
 
 
 def _read(name: str) -> str:
@@ -67,6 +80,7 @@ def _chain(name: str) -> tuple[str, str]:
 
 def oracle(name: str) -> str:
     """The full DuckDB statement for one report."""
+    name = SAME_AS.get(name, name)
     if name in STANDALONE:
         return _read(name)
     checked = _read("checked_records")
@@ -77,8 +91,12 @@ def oracle(name: str) -> str:
         return f"WITH {checked},\nupdates AS ({_body('twin_updates')}){extra}\n{final}"
     if name in ON_TWINS:
         return f"WITH {checked},\ntwins AS ({_body('current_twins')}){extra}\n{final}"
+    if name in ON_TTL_UPDATES:
+        return (f"WITH {checked},\nttl_updates AS ({_body('twin_updates_with_ttl')})"
+                f"{extra}\n{final}")
     raise KeyError(name)
 
 
 def oracle_sql() -> dict[str, str]:
-    return {name: oracle(name) for name in STANDALONE + ON_CHECKED + ON_UPDATES + ON_TWINS}
+    names = STANDALONE + ON_CHECKED + ON_UPDATES + ON_TWINS + ON_TTL_UPDATES + tuple(SAME_AS)
+    return {name: oracle(name) for name in names}
