@@ -53,7 +53,7 @@ def test_arrival_order_chunked(spark):
             for c in ("reported", "desired") for off in range(150)]
     df = spark.createDataFrame(rows, "channel string, device_key string, offset long, record_ts timestamp")
     by_offset = plan_chunking(df, "offset", 40)
-    by_time = plan_chunking(df.select(F.unix_micros("record_ts").alias("t")), "t", 40)
+    by_time = plan_chunking(df.select("device_key", F.unix_micros("record_ts").alias("t")), "t", 40)
     got = {(r["channel"], r["offset"]): r["seq"] for r in
            arrival_order(df, offset_chunking=by_offset, time_chunking=by_time).collect()}
     assert got == _brute(rows)

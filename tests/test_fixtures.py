@@ -175,7 +175,8 @@ def test_expiry_replay_on_record_clock(spark, rows_per_chunk):
         rows.append((seq, "k", channel, payload,
                      dt.datetime.strptime(rts, "%Y-%m-%d %H:%M").replace(tzinfo=dt.timezone.utc)))
     inputs = routing.merge_inputs(validate.check_records(_raw(spark, rows)))
-    chunking = Chunking(low=1, width=rows_per_chunk, count=4) if rows_per_chunk else twins.SINGLE
+    chunking = (Chunking(keys=("device_key",), hot=(("k", 1, rows_per_chunk, 4),))
+                if rows_per_chunk else twins.SINGLE)
     got = {r["seq"] for r in twins.twin_updates_with_ttl(inputs, chunking=chunking).collect()}
     assert got == {seq for seq, *_, emits in REPLAY if emits}
 

@@ -45,7 +45,7 @@ def test_restore_matches_model(spark, data_dir, rows_per_chunk):
     t = Tables(spark, folder)
     raw = read_feeds(spark, folder)
     inputs = routing.merge_inputs(validate.check_records(raw))
-    chunking = (plan_chunking(raw.select("seq"), "seq", rows_per_chunk)
+    chunking = (plan_chunking(raw.select("device_key", "seq"), "seq", rows_per_chunk)
                 if rows_per_chunk else twins.SINGLE)
     df = twins.twin_updates_with_ttl(inputs, chunking=chunking, initial=reports.restored_twins(t))
     cols = ["seq"] + [f"{s}_{f}" for s in ("desired", "reported") for f in helpers.FIELDS]

@@ -49,9 +49,9 @@ def _fold(rows, kind, inclusive, descending):
 def test_running_aggregates(spark, rows_per_chunk, descending):
     rows = _rows()
     df = spark.createDataFrame(rows, "key string, seq long, v long")
-    chunking = plan_chunking(df, "seq", rows_per_chunk)
+    chunking = plan_chunking(df, "seq", rows_per_chunk, by=("key",))
     if rows_per_chunk < 100:
-        assert chunking.count > 5
+        assert not chunking.single and chunking.count >= 3
     prepared = scan.prepare(df, ["key"], "seq", chunking)
     specs = [Running(f"{k}_{'i' if inc else 'x'}", k, F.col("v"), inclusive=inc)
              for k in ("last", "sum", "max", "min") for inc in (True, False)]
@@ -68,7 +68,7 @@ def test_running_aggregates(spark, rows_per_chunk, descending):
 def test_previous_row_keeps_nulls(spark):
     rows = _rows(seed=5)
     df = spark.createDataFrame(rows, "key string, seq long, v long")
-    chunking = plan_chunking(df, "seq", 29)
+    chunking = plan_chunking(df, "seq", 29, by=("key",))
     out = scan.previous(scan.prepare(df, ["key"], "seq", chunking), ["seq"], ["v", "seq"],
                         chunking).collect()
     by_key = {}

@@ -36,10 +36,10 @@ def test_quarantine_matches_model(spark, data_dir, name):
 def test_twin_updates_match_model(spark, data_dir, name, rows_per_chunk, ttl_days):
     folder = os.path.join(data_dir, name)
     raw, inputs = _inputs(spark, folder)
-    chunking = (plan_chunking(raw.select("seq"), "seq", rows_per_chunk)
+    chunking = (plan_chunking(raw.select("device_key", "seq"), "seq", rows_per_chunk)
                 if rows_per_chunk else twins.SINGLE)
     if rows_per_chunk:
-        assert chunking.count > 3
+        assert not chunking.single and chunking.count >= 3
     if ttl_days is None:
         df = twins.twin_updates(inputs, chunking=chunking)
     else:
@@ -67,7 +67,7 @@ def test_current_twins_match_model(spark, data_dir, name):
 def test_twin_table_matches_model(spark, data_dir, rows_per_chunk):
     folder = os.path.join(data_dir, "sf0.001")
     raw, inputs = _inputs(spark, folder)
-    chunking = (plan_chunking(raw.select("seq"), "seq", rows_per_chunk)
+    chunking = (plan_chunking(raw.select("device_key", "seq"), "seq", rows_per_chunk)
                 if rows_per_chunk else twins.SINGLE)
     got = helpers.rows_as_tuples(twins.twin_table(inputs, chunking=chunking).collect(),
                                  ["device_key"] + SLOT_COLS + ["last_seq"])

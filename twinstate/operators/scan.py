@@ -4,21 +4,24 @@ Many jobs here fold a key's records in ``seq`` order: the twin keeps the
 last state of each type, a run of equal readings is cut where the value
 changes, a moving average is carried forward.  A window partitioned by the
 key alone would send every record of a hot turbine (a tenth or more of the
-fleet's traffic) through one task.  Instead each key's history is cut into
-chunks along the ordering column (contiguous ranges of equal width), and a
-running aggregate is computed in two levels:
+fleet's traffic) through one task.  Instead the history of each *hot* key
+is cut into chunks along the ordering column (contiguous ranges of equal
+width over that key's own range), and a running aggregate is computed in
+two levels:
 
 1. inside each ``(key, chunk)`` with an ordinary window, and
 2. across chunks, from a small per-``(key, chunk)`` summary whose running
    aggregate over earlier chunks is joined back as a carry-in.
 
 Last-non-null, sum, max and min are associative, so the two levels give
-exactly the single-window result.  The records are shuffled once, on
-``(key, chunk)``; the summaries have one row per ``(key, chunk)`` and are
-the only thing shuffled by key.
-
-With a single chunk (small inputs) the carry step is skipped and the plan
-is one exchange and one window.
+exactly the single-window result.  Ordinary keys stay whole (chunk 0), so
+the summaries hold one row per ordinary key plus one per hot chunk.  Hot
+keys are found by one map-side-combined count per key; there are at most
+``rows / rows_per_chunk`` of them, so their table is broadcast with a
+proven bound.  The records are shuffled once, on ``(key, chunk)``.
+
+Without hot keys the carry step is skipped and the plan is one exchange and
+one window per key.
 """
 
 from __future__ import annotations
@@ -27,52 +30,73 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 KEY = "_scan_key"
 CHUNK = "_scan_chunk"
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
+_HOT_COLUMNS = ("_hot_low", "_hot_width", "_hot_count")
+
 
 @dataclass(frozen=True)
 class Chunking:
-    """Equal-width cut of an integer ordering column into ``count`` chunks."""
+    """Keys too busy for one task, each cut into ``count`` equal-width
+    ranges of the ordering column: ``hot`` rows are ``(*key values, low,
+    width, count)`` for the key columns ``keys``."""
 
-    low: int = 0
-    width: int = 1
-    count: int = 1
+    keys: tuple[str, ...] = ()
+    hot: tuple[tuple, ...] = ()
 
     @property
     def single(self) -> bool:
-        return self.count <= 1
+        return not self.hot
 
-    def chunk_of(self, value: Column) -> Column:
-        if self.single:
-            return F.lit(0)
-        raw = F.floor((value - F.lit(self.low)) / F.lit(self.width))
-        return F.least(F.greatest(raw, F.lit(0)), F.lit(self.count - 1)).cast("int")
+    @property
+    def count(self) -> int:
+        """Chunks over all keys (each ordinary key counts as one)."""
+        return sum(h[-1] for h in self.hot)
 
 
 SINGLE = Chunking()
 
 
-def plan_chunking(df: DataFrame, column: str,
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
-    """Choose chunks of about ``rows_per_chunk`` records on ``column``.
+def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                  by: tuple[str, ...] = ("device_key",)) -> Chunking:
+    """Find the keys with more than ``rows_per_chunk`` records and cut each
+    into chunks of about that many records along ``column``.
 
-    Runs one small aggregate (count, min, max) over ``df``; pass it the
-    narrowest frame that carries the ordering column, such as the raw
-    feed's ``seq``.
+    Runs one aggregation per key (count, min, max) over ``df``; pass it the
+    narrowest frame with the key and ordering columns, such as the raw
+    feed's ``device_key`` and ``seq``.  At most ``rows / rows_per_chunk``
+    keys come back to the driver.
     """
-    row = df.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
-                 F.max(column).alias("hi")).first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
-    if not n or lo is None or n <= rows_per_chunk or hi == lo:
-        return SINGLE
-    count = max(1, math.ceil(n / rows_per_chunk))
-    width = max(1, math.ceil((hi - lo + 1) / count))
-    return Chunking(low=int(lo), width=int(width), count=int(math.ceil((hi - lo + 1) / width)))
+    stats = (df.groupBy(*by).agg(F.count(F.col(column)).alias("_n"),
+                                 F.min(column).alias("_lo"), F.max(column).alias("_hi"))
+             .filter(F.col("_n") > rows_per_chunk))
+    hot = []
+    for row in stats.collect():
+        n, lo, hi = row["_n"], int(row["_lo"]), int(row["_hi"])
+        count = max(1, math.ceil(n / rows_per_chunk))
+        width = max(1, math.ceil((hi - lo + 1) / count))
+        count = max(1, math.ceil((hi - lo + 1) / width))
+        if count > 1:
+            hot.append(tuple(row[k] for k in by) + (lo, width, count))
+    return Chunking(keys=tuple(by), hot=tuple(hot)) if hot else SINGLE
+
+
+def _with_chunk(df: DataFrame, chunk_on: str, chunking: Chunking) -> DataFrame:
+    key_fields = [df.schema[k] for k in chunking.keys]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + [
+        T.StructField("_hot_low", T.LongType()), T.StructField("_hot_width", T.LongType()),
+        T.StructField("_hot_count", T.IntegerType())])
+    hot = df.sparkSession.createDataFrame([list(h) for h in chunking.hot], schema)
+    out = df.join(F.broadcast(hot), on=list(chunking.keys), how="left")
+    raw = F.floor((F.col(chunk_on) - F.col("_hot_low")) / F.col("_hot_width"))
+    chunk = F.when(F.col("_hot_low").isNull(), F.lit(0)).otherwise(
+        F.least(F.greatest(raw, F.lit(0)), F.col("_hot_count") - 1))
+    return out.withColumn(CHUNK, chunk.cast("int")).drop(*_HOT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -94,25 +118,27 @@ def prepare(df: DataFrame, by: list[str], chunk_on: str, chunking: Chunking,
             distinct_on: str | list[str] | None = None) -> DataFrame:
     """Tag rows with their scan key and chunk and shuffle them once.
 
-    ``distinct_on`` drops repeated rows of one record (same values of those
-    columns, hence same key and chunk) inside the partitions, with no
-    further shuffle; listing the ordering columns lets the windows reuse the
-    sort of the de-duplication.
+    ``chunking`` must be keyed by some of the ``by`` columns.  Rows with a
+    ``chunk_override`` (such as restored state that precedes all records)
+    take that chunk.  ``distinct_on`` drops repeated rows of one record
+    (same values of those columns, hence same key and chunk) inside the
+    partitions, with no further shuffle; listing the ordering columns lets
+    the windows reuse the sort of the de-duplication.
     """
     out = df.withColumn(KEY, F.struct(*[F.col(c) for c in by]))
     extra = ([] if distinct_on is None else
              [distinct_on] if isinstance(distinct_on, str) else list(distinct_on))
     if chunking.single:
-        # One chunk: partition on the key alone (a constant chunk column
+        # No hot key: partition on the key alone (a constant chunk column
         # would be folded away and hide the partitioning from the planner).
         out = out.repartition(KEY)
         if extra:
             out = out.dropDuplicates([KEY, *extra])
         return out.withColumn(CHUNK, F.lit(0))
-    chunk = chunking.chunk_of(F.col(chunk_on))
+    out = _with_chunk(out, chunk_on, chunking)
     if chunk_override is not None:
-        chunk = F.coalesce(chunk_override, chunk)
-    out = out.withColumn(CHUNK, chunk).repartition(KEY, CHUNK)
+        out = out.withColumn(CHUNK, F.coalesce(chunk_override, F.col(CHUNK)))
+    out = out.repartition(KEY, CHUNK)
     if extra:
         out = out.dropDuplicates([KEY, CHUNK, *extra])
     return out

@@ -425,7 +425,7 @@ def keyed_lines_twin_replay(spark: SparkSession, folder: str,
     records, rejects = ingest_lines(Tables(spark, folder).feed_lines)
     base = out_dir or run_dir(spark, "keyed-lines-replay")
     records = records.select(*RAW_COLUMNS)
-    chunking = plan_chunking(records.select("seq"), "seq")
+    chunking = plan_chunking(records.select("device_key", "seq"), "seq")
     paths = dataflow.run_dataflow(records, base, chunking=chunking)
     rejects.write.parquet(f"{base.rstrip('/')}/line_rejects")
     return dataflow.read_outputs(spark, paths)

@@ -63,14 +63,16 @@ class Tables:
 
     @cached_property
     def chunking(self) -> Chunking:
-        """Chunks of the arrival order, planned from the feeds' seq column."""
-        return plan_chunking(self.raw.select("seq"), "seq", self.rows_per_chunk)
+        """Chunks of the hot keys' arrival order, planned from the feeds'
+        device_key and seq columns."""
+        return plan_chunking(self.raw.select("device_key", "seq"), "seq", self.rows_per_chunk)
 
     @cached_property
     def time_chunking(self) -> Chunking:
         """Chunks of record time (microseconds), for folds in time order."""
-        return plan_chunking(self.raw.select(F.unix_micros("record_ts").alias("t")), "t",
-                             self.rows_per_chunk)
+        return plan_chunking(
+            self.raw.select("device_key", F.unix_micros("record_ts").alias("t")), "t",
+            self.rows_per_chunk)
 
     @cached_property
     def feed_lines(self) -> DataFrame:
