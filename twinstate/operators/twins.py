@@ -34,7 +34,7 @@ from twinstate.functions.instants import (MICROS_PER_DAY, MICROS_PER_MINUTE,
                                           floor_to, instant_micros, micros, whole_days)
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
-from twinstate.schemas import STATE_FIELDS, TWIN_COLUMNS, UPDATE_COLUMNS
+from twinstate.schemas import STATE_FIELDS, TWIN_COLUMNS
 
 _MIN_LONG = -(2 ** 63)
 
@@ -347,7 +347,7 @@ def twin_store_records(slots: DataFrame) -> DataFrame:
 __all__ = ["current_twins", "twin_updates", "twin_updates_with_ttl", "twin_table",
            "expire_twins", "twin_snapshot_as_of", "twin_drift", "incomplete_twins",
            "twin_change_log", "twin_history_intervals", "twin_store_records",
-           "twin_states", "UPDATE_COLUMNS"]
+           "twin_states", "upsert_twin_table", "sweep_twin_table", "flat_twin_table"]
 
 
 TABLE_COLUMNS = ("device_key", "desired", "reported", "last_seq", "last_record_ts")

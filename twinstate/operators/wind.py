@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
@@ -200,7 +200,3 @@ def hour_of_day_profile(readings: DataFrame) -> DataFrame:
     profile = F.transform(F.sequence(F.lit(0), F.lit(23)),
                           lambda h: F.coalesce(F.element_at(F.col("_m"), h), F.col("_mean")))
     return per_device.select("device_key", profile.alias("profile"), F.col("_mean").alias("mean_wind"))
-
-
-def mean_wind(col: Column) -> Column:
-    return F.avg(col)

@@ -16,7 +16,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 STANDALONE = ("read_reported_feed", "read_desired_feed", "redelivered_records",
-              "keyed_lines_ingest")
+              "keyed_lines_ingest", "decode_twins")
+ON_STORE = ("expire_twins",)
 
 ON_CHECKED = (
     "decode_states", "quarantine_invalid_states", "detect_high_wind", "shutdown_commands",
@@ -83,6 +84,9 @@ def oracle(name: str) -> str:
     name = SAME_AS.get(name, name)
     if name in STANDALONE:
         return _read(name)
+    if name in ON_STORE:
+        extra, final = _chain(name)
+        return f"WITH stored AS ({_body('decode_twins')}){extra}\n{final}"
     checked = _read("checked_records")
     extra, final = _chain(name)
     if name in ON_CHECKED:
@@ -98,5 +102,5 @@ def oracle(name: str) -> str:
 
 
 def oracle_sql() -> dict[str, str]:
-    names = STANDALONE + ON_CHECKED + ON_UPDATES + ON_TWINS + ON_TTL_UPDATES + tuple(SAME_AS)
+    names = STANDALONE + ON_STORE + ON_CHECKED + ON_UPDATES + ON_TWINS + ON_TTL_UPDATES + tuple(SAME_AS)
     return {name: oracle(name) for name in names}
