@@ -35,6 +35,7 @@ ON_CHECKED = (
 ON_UPDATES = ("twin_change_log", "twin_history_intervals")
 ON_TWINS = ("twin_drift", "twin_expiry_sweep")
 ON_TTL_UPDATES = ("twin_batch_replay",)
+ON_CHECKED_AND_STORE = ("twin_store_restore",)
 
 # Streaming reports whose final sinks equal a batch report.
 SAME_AS = {
@@ -95,6 +96,8 @@ def oracle(name: str) -> str:
         return f"WITH {checked},\nupdates AS ({_body('twin_updates')}){extra}\n{final}"
     if name in ON_TWINS:
         return f"WITH {checked},\ntwins AS ({_body('current_twins')}){extra}\n{final}"
+    if name in ON_CHECKED_AND_STORE:
+        return f"WITH {checked},\nstored AS ({_body('decode_twins')}){extra}\n{final}"
     if name in ON_TTL_UPDATES:
         return (f"WITH {checked},\nttl_updates AS ({_body('twin_updates_with_ttl')})"
                 f"{extra}\n{final}")
@@ -102,5 +105,5 @@ def oracle(name: str) -> str:
 
 
 def oracle_sql() -> dict[str, str]:
-    names = STANDALONE + ON_STORE + ON_CHECKED + ON_UPDATES + ON_TWINS + ON_TTL_UPDATES + tuple(SAME_AS)
+    names = STANDALONE + ON_STORE + ON_CHECKED_AND_STORE + ON_CHECKED + ON_UPDATES + ON_TWINS + ON_TTL_UPDATES + tuple(SAME_AS)
     return {name: oracle(name) for name in names}
