@@ -30,7 +30,7 @@ ON_CHECKED = (
     "fleet_alerts_per_hour", "first_alert_per_device", "alert_sessions",
     "shutdown_compliance", "command_ack_latency", "power_state_intervals",
     "stuck_anemometer_runs", "wind_sensor_anomalies", "incomplete_twins",
-    "twin_snapshot_as_of", "silent_devices")
+    "twin_snapshot_as_of", "silent_devices", "twin_table_merge")
 
 ON_UPDATES = ("twin_change_log", "twin_history_intervals")
 ON_TWINS = ("twin_drift", "twin_expiry_sweep")
