@@ -30,7 +30,7 @@ ON_CHECKED = (
     "fleet_alerts_per_hour", "first_alert_per_device", "alert_sessions",
     "shutdown_compliance", "command_ack_latency", "power_state_intervals",
     "stuck_anemometer_runs", "wind_sensor_anomalies", "incomplete_twins",
-    "twin_snapshot_as_of", "silent_devices", "twin_table_merge")
+    "twin_snapshot_as_of", "silent_devices", "twin_table_merge", "wind_ewma_per_device")
 
 ON_UPDATES = ("twin_change_log", "twin_history_intervals")
 ON_TWINS = ("twin_drift", "twin_expiry_sweep")
@@ -63,6 +63,8 @@ def _body(name: str) -> str:
 def _chain(name: str) -> tuple[str, str]:
     """(extra common tables, final select) of a query file."""
     body = _body(name).strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        body = "WITH " + body[len("WITH RECURSIVE "):]
     if not body.upper().startswith("WITH "):
         return "", body
     depth = 0
@@ -89,6 +91,9 @@ def oracle(name: str) -> str:
         extra, final = _chain(name)
         return f"WITH stored AS ({_body('decode_twins')}){extra}\n{final}"
     checked = _read("checked_records")
+    if _body(name).strip().upper().startswith("WITH RECURSIVE "):
+        # A recursive common table anywhere makes the whole WITH recursive.
+        checked = "RECURSIVE " + checked
     extra, final = _chain(name)
     if name in ON_CHECKED:
         return f"WITH {checked}{extra}\n{final}"
