@@ -16,7 +16,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 STANDALONE = ("read_reported_feed", "read_desired_feed", "redelivered_records",
-              "keyed_lines_ingest", "decode_twins", "keyed_lines_rejects")
+              "keyed_lines_ingest", "decode_twins", "keyed_lines_rejects",
+              "decode_twins_rejects")
 ON_STORE = ("expire_twins",)
 
 ON_CHECKED = (
