@@ -52,3 +52,18 @@ def floor_to(t_us: Column, period_us: int) -> Column:
 def ceil_to(t_us: Column, period_us: int) -> Column:
     """Smallest multiple of the period at or after ``t_us``."""
     return t_us + F.pmod(-t_us, F.lit(period_us))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The first instant of a timestamp's UTC hour."""
+    return F.timestamp_micros(floor_to(F.unix_micros(ts), MICROS_PER_HOUR))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hours since UTC midnight, with the fraction of the hour."""
+    return F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / F.lit(float(MICROS_PER_HOUR))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from twinstate.functions.instants import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
+from twinstate.functions.instants import MICROS_PER_HOUR, MICROS_PER_SECOND, micros, utc_day
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
 from twinstate.operators.wind import runs_of_equal
@@ -14,7 +14,7 @@ from twinstate.schemas import DESIRED, REPORTED
 def active_devices_per_day(valid: DataFrame) -> DataFrame:
     """Distinct devices that reported and that were commanded, per UTC day."""
     pairs = (valid.filter(F.col("device_key").isNotNull())
-             .groupBy(F.to_date("record_ts").alias("day"), "channel", "device_key").count())
+             .groupBy(utc_day(F.col("record_ts")).alias("day"), "channel", "device_key").count())
     return pairs.groupBy("day").agg(
         F.count(F.when(F.col("channel") == REPORTED, 1)).alias("reporting_devices"),
         F.count(F.when(F.col("channel") == DESIRED, 1)).alias("commanded_devices"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from twinstate.functions.instants import MICROS_PER_MINUTE, micros
+from twinstate.functions.instants import MICROS_PER_MINUTE, micros, utc_day, utc_hour_start
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
 from twinstate.schemas import EVENT_COLUMNS, REPORTED
@@ -12,7 +12,7 @@ from twinstate.schemas import EVENT_COLUMNS, REPORTED
 
 def alert_counts_per_device_day(alerts: DataFrame) -> DataFrame:
     """Alerts and peak wind per device (null key included) and UTC day."""
-    return (alerts.groupBy("device_key", F.to_date("record_ts").alias("day"))
+    return (alerts.groupBy("device_key", utc_day(F.col("record_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.max("wind_speed_mph").alias("max_wind")))
 
@@ -23,7 +23,7 @@ def fleet_alerts_per_hour(alerts: DataFrame) -> DataFrame:
     Distinct devices are counted from a (hour, device) pre-aggregation, so
     the shuffle carries one row per pair rather than one per alert.
     """
-    pairs = (alerts.groupBy(F.date_trunc("hour", "record_ts").alias("hour_start"),
+    pairs = (alerts.groupBy(utc_hour_start(F.col("record_ts")).alias("hour_start"),
                             "device_key")
              .agg(F.count(F.lit(1)).alias("_n")))
     return pairs.groupBy("hour_start").agg(

@@ -9,7 +9,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from twinstate.functions.instants import MICROS_PER_HOUR, micros
+from twinstate.functions.instants import MICROS_PER_HOUR, micros, utc_hour_of_day
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
 from twinstate.operators.wind import hour_of_day_profile
@@ -39,7 +39,7 @@ def forecast_examples(valid: DataFrame, horizon_hours: float = 1.0, *,
     horizon = int(horizon_hours * MICROS_PER_HOUR)
     label = F.coalesce(micros(F.col("_next_danger")) - micros(F.col("record_ts"))
                        <= F.lit(horizon), F.lit(False))
-    hour = F.hour("record_ts") + F.minute("record_ts") / 60.0
+    hour = utc_hour_of_day(F.col("record_ts"))
     prev = F.coalesce(F.col("prev_wind_speed_mph"), w)
     return scan.finish(rows).select(
         "seq", "device_key", "record_ts", w.alias("wind_speed_mph"),

@@ -8,8 +8,8 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from twinstate.functions.instants import TTL_DAYS, instant_micros, micros, utc_day, whole_days
 from twinstate.functions.shipping import ship_by_value
-from twinstate.functions.instants import TTL_DAYS, instant_micros, micros, whole_days
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking
 from twinstate.schemas import DESIRED, REPORTED, STATE_FIELDS
@@ -18,14 +18,14 @@ from twinstate.schemas import DESIRED, REPORTED, STATE_FIELDS
 def records_per_device_day(checked: DataFrame) -> DataFrame:
     """Delivered records and invalid ones per device, channel and UTC day
     (one per distinct record; a null key is its own group)."""
-    return (checked.groupBy("device_key", "channel", F.to_date("record_ts").alias("day"))
+    return (checked.groupBy("device_key", "channel", utc_day(F.col("record_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.col("reason")).alias("invalid")))
 
 
 def rejects_by_reason_daily(rejects: DataFrame) -> DataFrame:
     """Quarantined records per UTC day, channel and reason."""
-    return (rejects.groupBy(F.to_date("record_ts").alias("day"), "channel", "reason")
+    return (rejects.groupBy(utc_day(F.col("record_ts")).alias("day"), "channel", "reason")
             .agg(F.count(F.lit(1)).alias("rejects")))
 
 

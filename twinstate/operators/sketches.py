@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from twinstate.functions.instants import utc_day
+
 
 def approx_distinct_devices_per_day(readings: DataFrame, alerts: DataFrame,
                                     lg_config_k: int = 12) -> DataFrame:
@@ -13,7 +15,7 @@ def approx_distinct_devices_per_day(readings: DataFrame, alerts: DataFrame,
     kilobytes however many readings it has.  With ``lg_config_k=12`` the
     relative error is about 1.6% and small counts are kept as exact lists.
     """
-    day = F.to_date("record_ts").alias("day")
+    day = utc_day(F.col("record_ts")).alias("day")
     rep = (readings.groupBy(day)
            .agg(F.hll_sketch_agg("device_key", lg_config_k).alias("_r")))
     alr = (alerts.filter(F.col("device_key").isNotNull()).groupBy(day)

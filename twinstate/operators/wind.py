@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from twinstate.functions.instants import utc_day, utc_hour_of_day, utc_hour_start
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
 from twinstate.schemas import REPORTED
@@ -26,7 +27,7 @@ def wind_readings(valid: DataFrame) -> DataFrame:
 def wind_stats_per_device_hour(readings: DataFrame) -> DataFrame:
     """Count, min, mean and max wind per device and UTC hour."""
     return (readings.groupBy("device_key",
-                             F.date_trunc("hour", "record_ts").alias("hour_start"))
+                             utc_hour_start(F.col("record_ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.min("wind_speed_mph").alias("min_wind"),
                  F.avg("wind_speed_mph").alias("avg_wind"),
@@ -52,7 +53,7 @@ def top_windy_devices_per_day(readings: DataFrame, top: int = 10,
     of its hash bucket, and only each bucket's leaders are ranked per day,
     so no task holds a whole day's fleet.
     """
-    peaks = (readings.groupBy(F.to_date("record_ts").alias("day"), "device_key")
+    peaks = (readings.groupBy(utc_day(F.col("record_ts")).alias("day"), "device_key")
              .agg(F.max("wind_speed_mph").alias("max_wind")))
     order = [F.col("max_wind").desc(), F.col("device_key").asc()]
     bucket = F.pmod(F.xxhash64("device_key"), F.lit(buckets))
@@ -141,7 +142,7 @@ def wind_sensor_anomalies(readings: DataFrame, factor: float = 5.0) -> DataFrame
     Medians are exact.  They are found from counts per distinct value, so a
     busy device-day is reduced by partial aggregation before any ranking.
     """
-    r = readings.dropDuplicates(["seq"]).withColumn("day", F.to_date("record_ts"))
+    r = readings.dropDuplicates(["seq"]).withColumn("day", utc_day(F.col("record_ts")))
     group = ["device_key", "day"]
     counts = r.groupBy(*group, "wind_speed_mph").agg(F.count(F.lit(1)).alias("_c"))
     med = _median_of_counts(counts, group, "wind_speed_mph", "_c", "median")
@@ -192,7 +193,7 @@ def approx_wind_quantiles_per_device(readings: DataFrame,
 def hour_of_day_profile(readings: DataFrame) -> DataFrame:
     """Mean wind per device and UTC hour of day, one row per device with a
     24-value array (hours without readings take the device's mean)."""
-    hourly = (readings.groupBy("device_key", F.hour("record_ts").alias("h"))
+    hourly = (readings.groupBy("device_key", F.floor(utc_hour_of_day(F.col("record_ts"))).cast("int").alias("h"))
               .agg(F.avg("wind_speed_mph").alias("w"), F.count(F.lit(1)).alias("n")))
     per_device = hourly.groupBy("device_key").agg(
         F.map_from_entries(F.collect_list(F.struct("h", "w"))).alias("_m"),

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from twinstate.functions.instants import utc_hour_start
 from twinstate.functions.shipping import ship_by_value
 
 from twinstate.operators import routing, twins, validate
@@ -277,7 +278,7 @@ def run_alert_counts_stream(spark: SparkSession, src: StreamSources, out_dir: st
     """
     base = out_dir.rstrip("/")
     commands = stream_commands(read_stream(spark, src, reported_only=True))
-    pairs = (commands.groupBy(F.date_trunc("hour", "record_ts").alias("hour_start"),
+    pairs = (commands.groupBy(utc_hour_start(F.col("record_ts")).alias("hour_start"),
                               "device_key").agg(F.count(F.lit(1)).alias("alerts")))
     changes = f"{base}/changes"
 
