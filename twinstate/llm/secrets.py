@@ -159,8 +159,7 @@ def redact(docs: DataFrame, text_col: str = "text", reach: int = REACH) -> DataF
     included, come back unchanged.
     """
     columns = docs.columns
-    row = materialize(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")),
-                      "secret-rows")
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
     scanned = number_and_scan(row, ["row"], f"row.`{text_col}`")
     earlier = (Window.partitionBy("unit").orderBy("start", "end")
                .rowsBetween(Window.unboundedPreceding, -1))
