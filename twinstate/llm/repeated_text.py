@@ -12,12 +12,14 @@ trigger, and the text that those strings cover.
     One that equals an earlier phrase repeats in full.  Only phrases that share the
     text right of their trigger, but not all of it, stay open; these lie at the edges
     of repeats.
-2.  Each task sorts the suffixes of its open phrases (a suffix array of the phrase
+2.  Open phrases are cut into parts of a few starts each and compared again, which
+    settles most of what a phrase shares with its neighbours by chance.
+3.  For parts still open, each task sorts their suffixes (a suffix array of the
     dictionary, cut at LENGTH bytes) and keeps the first of each distinct string.
-3.  Those firsts are merged across tasks in the order of the corpus.
+    Those firsts are merged across tasks in the order of the corpus.
 
-In both merges a task sends one row for each distinct phrase or string, so a passage
-in very many documents does not fill a partition.  Texts are shuffled once.
+In all merges a task sends one row for each distinct phrase, part or string, so a
+passage in very many documents does not fill a partition.
 
 Null texts count as empty.  Null ids come last; rows of one id count as documents of
 their own in a fixed order.  Every input row gives one output row.
@@ -26,6 +28,7 @@ their own in a fixed order.  Every input row gives one output row.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,8 @@ WINDOW, GRAM = 64, 8
 #: Bytes of text, and starts of open strings, that a task compares at a time.
 BLOCK_BYTES = 24 << 20
 BLOCK_STARTS = 400_000
+#: Starts in one part of an open phrase.
+PART_STARTS = 8
 _CHUNK = 1 << 20
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -167,8 +172,52 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield parse(docs)
 
 
+def _triggers(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Trigger of each phrase from its first start."""
+    found = [np.argmax(low == low.min(axis=1, keepdims=True), axis=1) for low in (
+        _mix(grams[part[:, None] + np.arange(WINDOW)] * _A) >> np.uint64(32)
+        for part in np.array_split(first, len(first) // 10_000 + 1))]
+    return first + np.concatenate(found)
+
+
+def _parts_of(text: bytes, spans: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Group and exact hash, first and last start of each part of the open phrases."""
+    first, last = spans >> 32, spans & 0xFFFFFFFF
+    grams = _grams(text + bytes(WINDOW + GRAM))
+    trigger = _triggers(grams, first)
+    # Parts are counted from the trigger, where equal strings agree.
+    low, high = (trigger - last) // PART_STARTS, (trigger - first) // PART_STARTS
+    count = high - low + 1
+    row = np.repeat(np.arange(len(spans)), count)
+    part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[row]
+    near = trigger[row] - part * PART_STARTS
+    begin, end = np.maximum(first[row], near - PART_STARTS + 1), np.minimum(last[row], near)
+    group = digest(grams, near, np.full(len(near), LENGTH - PART_STARTS + 1), _B)
+    return group, digest(grams, begin, end - begin + LENGTH, _C ^ (near - begin).astype(np.uint64)), begin, end
+
+
+def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents (unit, text, spans of open phrases) to one row for each part."""
+    def parts(found: list[tuple]) -> pa.RecordBatch:
+        found.sort(key=lambda f: f[0])
+        unit = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
+        group, exact, first, last = (np.concatenate([f[k] for f in found]) for k in range(1, 5))
+        return _items(group, exact, _repeats_in_order(exact), unit, first, last)
+
+    found, size = [], 0
+    for batch in batches:
+        for unit, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            found.append((unit, *_parts_of(text.as_buffer().to_pybytes(), np.sort(spans.values.to_numpy()))))
+            size += len(found[-1][1])
+            if size > BLOCK_STARTS:
+                yield parts(found)
+                found, size = [], 0
+    if found:
+        yield parts(found)
+
+
 def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents (unit, text, spans of open phrases) to one row for each string."""
+    """Documents (unit, text, spans of open parts) to one row for each string."""
     def strings(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         found.sort(key=lambda f: f[0])
         table = np.concatenate([f[2] for f in found])
@@ -249,20 +298,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     python_tasks(spark)
     texts = _numbered(docs)
-    judged = materialize(
-        _merge(texts.select("unit", "text").mapInArrow(_parse, _ITEMS)).where(F.col("repeated") | F.col("contested"))
-        .select("unit", "span", "repeated"), "phrases")
-    open_spans = (judged.where("not repeated").groupBy("unit").agg(F.collect_list("span").alias("spans"))
-                  .withColumnRenamed("unit", "_unit"))
-    strings = texts.join(open_spans, F.col("unit") == F.col("_unit")).select("unit", "text", "spans").mapInArrow(
-        _sort_suffixes, _ITEMS)
-    repeated = (judged.where("repeated").select("unit", "span")
-                .unionByName(_merge(strings).where("repeated").select("unit", "span"))
-                .groupBy("unit").agg(F.collect_list("span").alias("spans")).withColumnRenamed("unit", "_unit"))
-    return texts.join(repeated, F.col("unit") == F.col("_unit"), "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = []
+    items = texts.select("unit", "text").mapInArrow(_parse, _ITEMS)
+    for name, compare in (("phrases", _cut_phrases), ("parts", _sort_suffixes)):
+        judged = materialize(_merge(items).where(F.col("repeated") | F.col("contested"))
+                             .select("unit", "span", "repeated"), f"repeated-{name}")
+        spans.append(judged.where("repeated"))
+        items = _with_spans(texts, judged.where("not repeated"), "inner").select("unit", "text", "spans").mapInArrow(
+            compare, _ITEMS)
+    spans.append(materialize(_merge(items).where("repeated").select("unit", "span", "repeated"), "repeated-strings"))
+    return _with_spans(texts, reduce(DataFrame.unionByName, spans), "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the list of each one's ``spans``."""
+    own = spans.groupBy(F.col("unit").alias("_unit")).agg(F.collect_list("span").alias("spans"))
+    return texts.join(own, F.col("unit") == F.col("_unit"), how)
+
+
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated bytes of every document, with a digest of what is left."""
     return remove_repeats(read_table(spark, folder, "documents")).select(
