@@ -2,13 +2,13 @@
 
 Texts are split into pre-tokens.  Their positions stay in blocks: for each block of
 texts, the sequence of pre-tokens as numbers into the block's own word list.  Only
-the word lists are exploded and shuffled.  Each distinct word of the corpus is
-encoded once, its ids are joined back to the blocks that use it, and every text is
-reassembled by position.  Decoding joins ids with the table of token bytes, again
-once for each distinct word.
+the word lists are exploded and shuffled, so that all uses of a word meet in one task.
+Each distinct word of the corpus is encoded there once, its ids return to the blocks
+that use it, and every text is reassembled by position.  Decoding joins the ids of a
+block's words with the table of token bytes, which has one row for each token.
 
-A very common word travels once per block, not once per use, so no word's rows
-exceed the number of blocks.
+A very common word travels once per block, not once per use, and the rows of a word
+only stream past.
 
 Null and empty texts have no ids.  Every input row gives one output row, repeated
 rows and null ids included.
@@ -22,7 +22,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
@@ -39,6 +38,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Characters of text in one block; a longer text is a block of its own.
 BLOCK_CHARS = 32 << 20
 _OUTPUT_BYTES = 8 << 20
+#: Uses of words whose ids a task sends back at a time.
+_USES = 200_000
 
 _BLOCKS = ("block bigint, doc_ids array<bigint>, ends array<bigint>, places binary, words array<string>")
 _BLOCK_TYPE = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
@@ -97,45 +98,81 @@ def _split_blocks(pattern: str, block_chars: int):
 
 
 def _encode_words(ranks):
-    @F.pandas_udf("array<int>")
-    def encode(words: pd.Series) -> pd.Series:
+    """Uses of words (block, place, word), in the order of words, to ids for each block."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words are already split, so the whole word is one piece.
         encoding = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks.value, special_tokens={})
-        return words.map(encoding.encode_ordinary)
+
+        def packets(uses: list[tuple]) -> pa.RecordBatch:
+            block, place, length = (np.concatenate([u[k] for u in uses]) for k in range(3))
+            ids = np.concatenate([u[3] for u in uses])
+            order = np.argsort(block, kind="stable")
+            first = np.cumsum(length) - length
+            block, place, length, first = block[order], place[order], length[order], first[order]
+            cuts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
+            rows = []
+            for a, b in zip(cuts, [*cuts[1:], len(block)]):
+                values = np.concatenate((place[a:b], length[a:b], ids[_ranges(first[a:b], length[a:b])]))
+                rows.append((block[a], b - a, len(values), _pack(values)))
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
+                                              names=["block", "words", "size", "packed"])
+
+        uses, size = [], 0
+        for batch in batches:
+            words = batch.column("word").dictionary_encode()
+            tokens = [encoding.encode_ordinary(word) for word in words.dictionary.to_pylist()]
+            of = words.indices.to_numpy()
+            length = np.array([len(t) for t in tokens])
+            flat = np.concatenate([np.asarray(t, np.int64) for t in tokens])
+            uses.append((batch.column("block").to_numpy(), batch.column("place").to_numpy(), length[of],
+                         flat[_ranges((np.cumsum(length) - length)[of], length[of])]))
+            size += len(of)
+            if size >= _USES:
+                yield packets(uses)
+                uses, size = [], 0
+        if uses:
+            yield packets(uses)
     return encode
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(batch.num_rows):
-            row = batch.slice(k, 1)
-            doc_ids, ends = row.column("doc_ids")[0].as_py(), row.column("ends")[0].values.to_numpy()
-            places = _unpack(row.column("places")[0].as_py(), int(ends[-1]))
-            pieces = row.column("pieces")[0].values
-            if pieces is not None and len(pieces):
-                order = np.argsort(pieces.field("place").to_numpy())
-                ids = pieces.field("ids").take(pa.array(order))
-                flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy()
-                offsets = offsets - offsets[0]
-                raw = pieces.field("raw").take(pa.array(order)).to_pylist()
-            start, out, size = 0, [], 0
-            for doc_id, end in zip(doc_ids, ends.tolist()):
-                own = places[start:end]
-                start = end
-                if len(own):
-                    first, length = offsets[own], offsets[own + 1] - offsets[own]
-                    reached = np.cumsum(length)
-                    at = np.arange(reached[-1]) + np.repeat(first - (reached - length), length)
-                    tokens, decoded = flat[at], b"".join(map(raw.__getitem__, own.tolist()))
-                else:
-                    tokens, decoded = np.zeros(0, np.int32), b""
-                out.append((doc_id, tokens, decoded))
-                size += 4 * len(tokens) + len(decoded)
-                if size > _OUTPUT_BYTES:
-                    yield _texts(out)
-                    out, size = [], 0
-            if out:
-                yield _texts(out)
+def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The indices of all ranges, one range after another."""
+    return np.repeat(first - (np.cumsum(length) - length), length) + np.arange(length.sum())
+
+
+def _assemble_texts(ranks):
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_bytes = {rank: token for token, rank in ranks.value.items()}
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from _assemble_block(batch.slice(k, 1), token_bytes)
+    return assemble
+
+
+def _assemble_block(row: pa.RecordBatch, token_bytes: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    doc_ids, ends = row.column("doc_ids")[0].as_py(), row.column("ends")[0].values.to_numpy()
+    places = _unpack(row.column("places")[0].as_py(), int(ends[-1]))
+    parts = [(p["words"], _unpack(p["packed"], p["size"])) for p in row.column("pieces")[0].as_py() or []]
+    place, length, flat = (np.concatenate([part[cut(n)] for n, part in parts] or [np.zeros(0, np.uint32)]).astype(np.int64)
+                           for cut in (lambda n: slice(n), lambda n: slice(n, 2 * n), lambda n: slice(2 * n, None)))
+    first = np.empty_like(length)
+    first[place] = np.cumsum(length) - length
+    length[place] = length.copy()
+    tokens_of = np.split(flat, np.cumsum(length[place])[:-1]) if len(place) else []
+    raw = [b""] * len(place)
+    for at, ids in zip(place.tolist(), tokens_of):
+        raw[at] = b"".join(map(token_bytes.__getitem__, ids.tolist()))
+    start, out, size = 0, [], 0
+    for doc_id, end in zip(doc_ids, ends.tolist()):
+        own = places[start:end]
+        start = end
+        out.append((doc_id, flat[_ranges(first[own], length[own])], b"".join(map(raw.__getitem__, own.tolist()))))
+        size += 4 * len(out[-1][1]) + len(out[-1][2])
+        if size > _OUTPUT_BYTES:
+            yield _texts(out)
+            out, size = [], 0
+    if out:
+        yield _texts(out)
 
 
 def _texts(rows: list[tuple]) -> pa.RecordBatch:
@@ -146,37 +183,20 @@ def _texts(rows: list[tuple]) -> pa.RecordBatch:
         pa.array([r[2] for r in rows], pa.binary())], schema=_TEXT_TYPE)
 
 
-def token_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
-    """The vocabulary as a table of token ids and their bytes."""
-    return spark.createDataFrame([(rank, bytearray(token)) for token, rank in ranks.items()], "id int, bytes binary")
-
-
-def decode_ids(rows: DataFrame, tokens: DataFrame, key: str) -> DataFrame:
-    """``key`` and the ``raw`` bytes of its ``ids``, by a join with the token table.
-
-    ``key`` is unique; rows without ids are left out.
-    """
-    joined = rows.select(key, F.posexplode("ids").alias("at", "id")).join(F.broadcast(tokens), "id")
-    ordered = F.sort_array(F.collect_list(F.struct("at", F.hex("bytes").alias("digits"))))
-    return joined.groupBy(key).agg(F.unhex(F.array_join(F.transform(ordered, lambda t: t["digits"]), "")).alias("raw"))
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
                  block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id``, token ``ids`` and ``decoded`` bytes of every row's text."""
     spark = docs.sparkSession
     python_tasks(spark)
-    ranks = read_ranks(ranks_path)
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     blocks = materialize(docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(
-        _split_blocks(pattern, block_chars), _BLOCKS), "token-blocks")
-    uses = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    encoded = materialize(uses.select("word").distinct().withColumn(
-        "ids", _encode_words(spark.sparkContext.broadcast(ranks))("word")), "token-words")
-    known = encoded.join(decode_ids(encoded, token_table(spark, ranks), "word"), "word")
-    pieces = (uses.join(known, "word").groupBy("block")
-              .agg(F.collect_list(F.struct("place", "ids", "raw")).alias("pieces")))
-    return (blocks.drop("words").join(pieces, "block", "left")
-            .mapInArrow(_assemble, "doc_id bigint, ids array<int>, decoded binary"))
+        _split_blocks(pattern, block_chars), _BLOCKS), "token-blocks", bucket_by="block")
+    pieces = (blocks.select("block", F.posexplode("words").alias("place", "word"))
+              .repartition("word").sortWithinPartitions("word")
+              .mapInArrow(_encode_words(ranks), "block bigint, words bigint, size bigint, packed binary")
+              .groupBy("block").agg(F.collect_list(F.struct("words", "size", "packed")).alias("pieces")))
+    return (blocks.drop("words").join(pieces.hint("merge"), "block", "left")
+            .mapInArrow(_assemble_texts(ranks), "doc_id bigint, ids array<int>, decoded binary"))
 
 
 def ranks_path(folder: str | None = None) -> str:
