@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twinstate.llm.common import materialize, python_tasks, read_table
 from twinstate.llm.components import connected_components
@@ -36,8 +37,9 @@ from twinstate.llm.components import connected_components
 MIN_COSINE = 0.93
 #: Vectors on which centres and codebooks are fitted; indexing covers all.
 SAMPLE = 20_000
-#: Members that a list should have; there are at most MAX_LISTS lists.
-LIST_SIZE = 200
+#: Vectors for the first list; lists grow as the root of the vectors, up to MAX_LISTS,
+#: since where vectors lie evenly each one has to probe most lists.
+FIRST_LIST = 100
 MAX_LISTS = 1024
 #: Slices of the dimensions and codes for each slice.
 SLICES = 8
@@ -178,7 +180,7 @@ def _forest(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = low
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _unit_bytes(values: pd.Series) -> pd.Series:
     vectors = (unit_vector(v) for v in values)
     return pd.Series([None if v is None else _pack(v) for v in vectors])
@@ -212,7 +214,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_rows
     lengths = [len(v) for v in sample]
     dimensions = max(set(lengths), key=lengths.count)
     fitted = fit_index(np.stack([v for v in sample if len(v) == dimensions]),
-                       int(min(MAX_LISTS, max(1, total // LIST_SIZE))))
+                       int(min(MAX_LISTS, max(1, (total / FIRST_LIST) ** 0.5))))
     index = spark.sparkContext.broadcast(tuple(fitted))
     entries = materialize(
         nodes.where(F.length("vector") == 8 * dimensions).select("label", "size", "node", "vector").mapInPandas(

@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twinstate.llm.common import materialize, python_tasks, read_table, text_or_empty
 
@@ -82,7 +83,7 @@ def log_density(model: Gaussian, vectors: np.ndarray) -> np.ndarray:
     return model.log_scale - 0.5 * (((vectors - model.mean) @ model.whitener.T) ** 2).sum(1)
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _vectors(texts: pd.Series) -> pd.Series:
     return texts.map(text_vector)
 
