@@ -12,8 +12,8 @@ import json
 import math
 import re
 
-DECIMAL = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$")
+DECIMAL = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\Z")
 DAY = 86_400_000_000
 MINUTE = 60_000_000
 
@@ -42,7 +42,7 @@ def decode(payload):
         return None, "bad_number"
     elif isinstance(w, (int, float)):
         wind = float(w)
-    elif isinstance(w, str) and (DECIMAL.match(w) or w in ("NaN", "Infinity", "-Infinity")):
+    elif isinstance(w, str) and (DECIMAL.match(w) or w == "NaN"):
         wind = float(w)
     else:
         return None, "bad_number"

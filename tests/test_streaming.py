@@ -64,3 +64,24 @@ def test_stream_restart_has_no_loss_or_duplicates(spark, data_dir, tmp_path, bat
         paths, _ = jobs.run_dataflow_stream(spark, src, out)
     got = _rows(jobs.read_sink(spark, paths.alerts).unionByName(jobs.read_sink(spark, paths.twins)))
     assert got == batch_rows[0]
+
+
+def test_late_landing_records_are_applied(spark, tmp_path):
+    """The desired feed lands ahead of the reported one; no report is lost."""
+    def land(channel, number, seq, wind):
+        payload = (f'{{"timestamp":"{["0001-01-01", "9999-12-31"][seq % 2]}T00:00:00Z","wind_speed_mph":{wind},'
+                   f'"power":"ON","type":"{channel.upper()}"}}')
+        row = {"seq": [seq], "device_key": ["T-1"], "payload": [payload],
+               "record_ts": pa.array([1_740_787_200_000_000 + seq], pa.timestamp("us", tz="UTC"))}
+        path = tmp_path / "landing" / channel / f"part-{number}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(row), path)
+        os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+    land("desired", 0, 10, "null")
+    for number in range(4):
+        land("reported", number, number + 1, 20 + number)
+    src = jobs.StreamSources(reported=str(tmp_path / "landing" / "reported"),
+                             desired=str(tmp_path / "landing" / "desired"), files_per_batch=1)
+    paths, _ = jobs.run_dataflow_stream(spark, src, str(tmp_path / "out"))
+    assert sorted(r.seq for r in jobs.read_sink(spark, paths.twins).collect()) == [2, 3, 4, 10]

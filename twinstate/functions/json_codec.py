@@ -25,22 +25,22 @@ from pyspark.sql import Column, functions as F, types as T
 
 from twinstate.schemas import POWER_VALUES, STATE_FIELDS, TYPE_VALUES
 
-CORRUPT = "_corrupt_record"
+# Field of a closing element put behind each payload; see _sole_object.
+END = "_end"
 
 _RAW_STATE = T.StructType(
     [T.StructField(name, T.StringType()) for name in STATE_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())])
+    + [T.StructField(END, T.StringType())])
 
 _RAW_TWIN = T.StructType([
     T.StructField("desired", T.StringType()),
     T.StructField("reported", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
+    T.StructField(END, T.StringType()),
 ])
 
 # Strict JSON: what a default JSON object mapper accepts, no more.
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -51,26 +51,40 @@ PARSE_OPTIONS = {
 }
 
 # Text accepted as a number for the wind field: decimal notation with an
-# optional exponent, or one of the special values of a double.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
+# optional exponent.  "NaN" is accepted beside it.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 
+def _sole_object(payload: Column, fields: T.StructType) -> Column:
+    """The text's fields if it is exactly one JSON object, else null.
+
+    The parser by itself ignores what follows an object.  The text is therefore
+    read as the first element of an array that ends with a marked object: with
+    anything before or after it, the array is malformed or has more elements.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{END}":"1"}}]')),
+                         T.ArrayType(fields), PARSE_OPTIONS)
+    # The filter binds the parsed array, so that it is parsed once.
+    sole = F.filter(F.array(listed), lambda a: (
+        (F.size(a) == 2) & F.get(a, F.lit(0)).isNotNull() & (F.get(a, F.lit(1))[END] == "1")))
+    return F.get(F.get(sole, F.lit(0)), F.lit(0))
+
+
 def parse_state(payload: Column) -> Column:
-    """Parse JSON text into a struct of the four state fields as raw text,
-    plus the corrupt-record field; null for empty or blank text."""
-    return F.from_json(payload, _RAW_STATE, PARSE_OPTIONS)
+    """Parse JSON text into a struct of the four state fields as raw text;
+    null unless it is exactly one object."""
+    return _sole_object(payload, _RAW_STATE)
 
 
 def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def _wind_text_ok(text: Column) -> Column:
     return (text.isNull() | (text == "") | text.rlike(DECIMAL_PATTERN)
-            | text.isin(*SPECIAL_DOUBLES))
+            | (text == "NaN"))
 
 
 def _enum_ok(text: Column, allowed: tuple[str, ...]) -> Column:
@@ -127,7 +141,7 @@ def encode_twin(desired: Column, reported: Column) -> Column:
 
 def parse_twin(payload: Column) -> Column:
     """Parse twin JSON into its two slots as raw JSON text."""
-    return F.from_json(payload, _RAW_TWIN, PARSE_OPTIONS)
+    return _sole_object(payload, _RAW_TWIN)
 
 
 def twin_is_object(parsed: Column) -> Column:

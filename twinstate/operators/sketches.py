@@ -8,11 +8,11 @@ from twinstate.functions.instants import utc_day
 
 
 def approx_distinct_devices_per_day(readings: DataFrame, alerts: DataFrame,
-                                    lg_config_k: int = 12) -> DataFrame:
+                                    lg_config_k: int = 14) -> DataFrame:
     """Distinct reporting and alerting devices per UTC day from HLL sketches.
 
     Sketches are built per partition and merged, so each day shuffles a few
-    kilobytes however many readings it has.  With ``lg_config_k=12`` the
+    kilobytes however many readings it has.  With ``lg_config_k=14`` the
     relative error is about 1.6% and small counts are kept as exact lists.
     """
     day = utc_day(F.col("record_ts")).alias("day")

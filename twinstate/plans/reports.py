@@ -7,6 +7,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from twinstate.functions.json_codec import encode_state, encode_twin
@@ -43,7 +45,7 @@ def decode_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_invalid_states(spark: SparkSession, folder: str) -> DataFrame:
     """Every record the dataflow would stop on, with its first reason."""
-    return validate.quarantined(Tables(spark, folder).checked)
+    return Tables(spark, folder).rejected
 
 
 def validate_states_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,8 +131,8 @@ def current_twins(spark: SparkSession, folder: str) -> DataFrame:
 
 def end_of_feed(t: Tables) -> str:
     """The latest record time of the twin inputs, as ISO text (UTC)."""
-    latest = t.twin_inputs.agg(F.max("record_ts")).first()[0]
-    return latest.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    latest = t.twin_inputs.agg(F.max(F.unix_micros("record_ts"))).first()[0]
+    return (datetime(1970, 1, 1) + timedelta(microseconds=latest)).isoformat(timespec="microseconds") + "Z"
 
 
 def expire_twins(spark: SparkSession, folder: str, as_of: str = "2025-03-01T00:00:00Z",
@@ -317,7 +319,7 @@ def power_on_share_per_device(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality --------------------------------------------------------------
 
 def rejects_by_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.rejects_by_reason_daily(validate.quarantined(Tables(spark, folder).checked))
+    return quality.rejects_by_reason_daily(Tables(spark, folder).rejected)
 
 
 def reject_share_per_device(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ typed AS (
         CASE WHEN wind_type IS NULL OR wind_type = 'NULL' THEN TRUE
              WHEN wind_type = 'VARCHAR' THEN wind_text = ''
                   OR regexp_full_match(wind_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                  OR wind_text IN ('NaN', 'Infinity', '-Infinity')
+                  OR wind_text = 'NaN'
              WHEN wind_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRUE
              ELSE FALSE END AS wind_ok,
         (power_type IS NULL OR power_type = 'NULL'

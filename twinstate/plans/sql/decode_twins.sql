@@ -25,7 +25,7 @@ WITH docs AS (
              WHEN NOT (wind_type IS NULL OR wind_type = 'NULL'
                        OR (wind_type = 'VARCHAR' AND (wind_text = ''
                            OR regexp_full_match(wind_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                           OR wind_text IN ('NaN', 'Infinity', '-Infinity')))
+                           OR wind_text = 'NaN'))
                        OR wind_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')) THEN 'bad_number'
              WHEN NOT ((power_type IS NULL OR power_type = 'NULL'
                         OR (power_type = 'VARCHAR' AND power_text IN ('', 'ON', 'OFF')))

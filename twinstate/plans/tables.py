@@ -37,8 +37,12 @@ class Tables:
 
     @cached_property
     def checked(self) -> DataFrame:
-        """Distinct records, decoded and checked."""
-        return validate.check_records(self.records)
+        """Distinct records, decoded and checked.
+
+        Copies are dropped after decoding, so only the columns that a job
+        uses are shuffled; the payload text is not, unless it is returned.
+        """
+        return distinct_records(self.checked_copies)
 
     @cached_property
     def checked_copies(self) -> DataFrame:
@@ -50,7 +54,12 @@ class Tables:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return validate.valid_records(self.checked, keep_flags=True)
+        return distinct_records(validate.valid_records(self.checked_copies, keep_flags=True))
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """Distinct invalid records with their reason."""
+        return distinct_records(validate.quarantined(self.checked_copies))
 
     @cached_property
     def twin_inputs(self) -> DataFrame:
@@ -59,7 +68,7 @@ class Tables:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return routing.detect_high_wind(self.checked)
+        return distinct_records(routing.detect_high_wind(self.checked_copies))
 
     @cached_property
     def chunking(self) -> Chunking:

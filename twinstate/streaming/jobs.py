@@ -94,7 +94,7 @@ def stream_twin_updates(raw: DataFrame, *, ttl_days: float | None = 7,
                         sweep_minutes: float = 5, clock: str = "record") -> DataFrame:
     """Twin updates of a raw stream from keyed state (``applyInPandasWithState``)."""
     ship_by_value()
-    inputs = (routing.merge_inputs(validate.check_records(raw))
+    inputs = (routing.merge_inputs(validate.check_records(raw)).dropDuplicates(["seq"])
               .withColumn("wind_null", F.col("wind_speed_mph").isNull()))
     timeout = "ProcessingTimeTimeout" if clock == "wall" and ttl_days is not None \
         else "NoTimeout"

@@ -1,17 +1,17 @@
 """Keyed twin state for streams (``applyInPandasWithState``).
 
-Per device key the state holds the two slots, the record time of the
-key's last input and the highest ``seq`` applied.  Each micro-batch's rows
-of a key are sorted by ``seq`` and applied one by one: expiry check, slot
-update, publication once both slots exist.  Rows at or below the highest
-applied ``seq`` are redelivered copies and are skipped, so the feeds must
-land in arrival order (each micro-batch follows the previous one in seq).
+Per device key the state holds the two slots and the latest record time of
+the key's inputs.  Each micro-batch's rows of a key are sorted by ``seq`` and
+applied one by one: expiry check, slot update, publication once both slots
+exist.  A record that lands in a later micro-batch than its ``seq`` suggests
+is applied when it lands, and wins like any other last arrival; none is
+dropped.  Redelivered copies are removed before this step, by their ``seq``.
 
 Expiry has two clocks:
 
-``record``  sweeps on the 5-minute grid of record time, exactly as the
-            batch job: the same rows are published for any split into
-            micro-batches.
+``record``  sweeps on the 5-minute grid of record time.  While the feeds
+            land in step, the same rows are published as by the batch job,
+            for any split into micro-batches.
 ``wall``    sweeps on the processing machine's clock.  A key whose report
             reaches its deadline is deleted when input next arrives for it
             or when its processing-time timeout fires, whichever is first.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import types as T
@@ -39,7 +40,7 @@ _SLOT_TYPES["wind_null"] = T.BooleanType()
 STATE_SCHEMA = T.StructType(
     [T.StructField(f"{slot}_{f}", _SLOT_TYPES[f]) for slot in ("d", "r") for f in _SLOT]
     + [T.StructField("d_set", T.BooleanType()), T.StructField("r_set", T.BooleanType()),
-       T.StructField("t_prev", T.LongType()), T.StructField("max_seq", T.LongType())])
+       T.StructField("t_prev", T.LongType())])
 
 OUTPUT_SCHEMA = T.StructType(
     [T.StructField("device_key", T.StringType()), T.StructField("seq", T.LongType()),
@@ -67,10 +68,10 @@ def _instant_us(text) -> int | None:
     if body[4] != "-" or body[7] != "-" or body[13] != ":" or body[16] != ":":
         return None
     try:
-        ts = pd.Timestamp(body, tz="UTC")
-    except (ValueError, OverflowError):
+        elapsed = datetime.fromisoformat(body) - datetime(1970, 1, 1)
+    except ValueError:
         return None
-    return int(ts.value // 1000) + frac
+    return elapsed // timedelta(microseconds=1) + frac
 
 
 def twin_state_function(ttl_days: float | None = 7, sweep_minutes: float = 5,
@@ -90,17 +91,15 @@ def twin_state_function(ttl_days: float | None = 7, sweep_minutes: float = 5,
             s = state.get
             d = tuple(s[0:5]) if s[10] else None
             r = tuple(s[5:10]) if s[11] else None
-            t_prev, max_seq = s[12], s[13]
+            t_prev = s[12]
         else:
             d = r = None
-            t_prev, max_seq = None, None
+            t_prev = None
         if state.hasTimedOut:
             state.remove()
             return
         frame = pd.concat(list(batches), ignore_index=True)
-        if max_seq is not None:
-            frame = frame[frame["seq"] > max_seq]
-        frame = frame.drop_duplicates("seq").sort_values("seq", kind="stable")
+        frame = frame.sort_values("seq", kind="stable")
         out = []
         for row in frame.itertuples(index=False):
             t = int(pd.Timestamp(row.record_ts).value // 1000) if not wall else now
@@ -117,13 +116,11 @@ def twin_state_function(ttl_days: float | None = 7, sweep_minutes: float = 5,
                 r = state_row
             if d is not None and r is not None:
                 out.append((key[0], row.seq, row.channel, row.record_ts) + d + r)
-            t_prev = t
-            max_seq = row.seq if max_seq is None else max(max_seq, row.seq)
+            t_prev = t if t_prev is None else max(t_prev, t)
         if t_prev is None:
             return
         empty = (None, None, None, None, None)
-        state.update((d or empty) + (r or empty) + (d is not None, r is not None,
-                                                    t_prev, max_seq))
+        state.update((d or empty) + (r or empty) + (d is not None, r is not None, t_prev))
         if wall and ttl is not None and r is not None:
             p_us = _instant_us(r[0])
             if p_us is not None:
