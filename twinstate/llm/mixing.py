@@ -22,7 +22,7 @@ rates are one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 
 from twinstate.llm.common import materialize, python_tasks, read_table, text_or_empty
 
-#: Labelled rows that the classifier learns from at most.
-SAMPLE = 4000
 #: Number of possible byte pairs.
 PAIRS = 1 << 16
 #: Byte pairs' worth of evidence that a text gives at most; keeps memberships soft.
@@ -50,12 +48,34 @@ def _pairs(text: str) -> np.ndarray:
     return raw[:-1].astype(np.uint16) << 8 | raw[1:]
 
 
-def fit_domains(texts: list[str], domains: list[str]) -> tuple[list[str], np.ndarray]:
-    """Domain names and, per domain, the log probability of every byte pair."""
-    names = sorted(set(domains))
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Byte pairs of the task's texts, summed up by domain."""
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for text, domain in zip(batch.text, batch.domain):
+            counts.setdefault(domain, np.zeros(PAIRS, np.int64))
+            pairs, uses = np.unique(_pairs(text), return_counts=True)
+            counts[domain][pairs] += uses
+    for domain, count in counts.items():
+        pairs = np.flatnonzero(count)
+        yield pd.DataFrame({"domain": domain, "pair": np.append(pairs, -1), "uses": np.append(count[pairs], 0)})
+
+
+def fit_domains(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Domain names and, per domain, the log probability of every byte pair.
+
+    Learns from all rows of ``labelled`` (text, domain).  What reaches the driver is
+    one number for each domain and byte pair, however many texts there are.
+    """
+    cells = (labelled.where("text is not null and domain is not null").select("text", "domain")
+             .mapInPandas(_count_pairs, "domain string, pair int, uses bigint")
+             .groupBy("domain", "pair").agg(F.sum("uses").alias("uses")).toPandas())
+    names = sorted(set(cells.domain))
+    if not names:
+        return ["all"], np.zeros((1, PAIRS), np.float32)
     counts = np.full((len(names), PAIRS), 0.01)
-    for text, domain in zip(texts, domains):
-        counts[names.index(domain)] += np.bincount(_pairs(text), minlength=PAIRS)
+    seen = cells[cells.pair >= 0]
+    counts[np.searchsorted(names, seen.domain.to_numpy(str)), seen.pair.to_numpy()] += seen.uses.to_numpy()
     return names, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 
@@ -108,8 +128,7 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, least_rate: float = 0.0, ste
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, keep: list[str],
-                 targets: Mapping[str, float] | None = None, least_rate: float = 0.0,
-                 sample_rows: int = SAMPLE) -> DataFrame:
+                 targets: Mapping[str, float] | None = None, least_rate: float = 0.0) -> DataFrame:
     """``keep`` columns of ``docs``, tokens, domain memberships and rate.
 
     ``labelled`` has text and domain.  ``targets`` gives tokens per domain; by
@@ -118,10 +137,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, keep: list[str],
     """
     spark = docs.sparkSession
     python_tasks(spark)
-    sample = labelled.where("text is not null and domain is not null").select("text", "domain").orderBy(
-        F.xxhash64("text")).limit(sample_rows).collect()
-    names, weights = fit_domains([r.text for r in sample], [r.domain for r in sample]) if sample else (
-        ["all"], np.zeros((1, PAIRS), np.float32))
+    names, weights = fit_domains(labelled)
     shared = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("struct<tokens:bigint,domains:array<double>>")
