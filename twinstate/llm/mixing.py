@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 from twinstate.llm.common import materialize, python_tasks, read_table, text_or_empty
 
+#: Labelled documents that the language classifier learns from at most.
+SAMPLE = 20_000
 #: Number of possible byte pairs.
 PAIRS = 1 << 16
 #: Byte pairs' worth of evidence that a text gives at most; keeps memberships soft.
@@ -153,10 +155,15 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, keep: list[str],
     return fitted.withColumn("domains", F.map_from_arrays(F.array(*map(F.lit, names)), "domains"))
 
 
-def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of the labelled documents of good quality, by language."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return docs.select("doc_id", "text", F.col("lang").alias("domain")).join(good, "doc_id", "left_semi")
+def labelled_languages(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE) -> DataFrame:
+    """Texts of labelled documents of good quality, by language.
+
+    At most ``sample_rows`` labelled ids are taken, by hash.  So few ids can be sent
+    to every task, and no text is shuffled to find its label.
+    """
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    return docs.select("doc_id", "text", F.col("lang").alias("domain")).join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
