@@ -1,16 +1,21 @@
-"""Near-duplicate embeddings by product quantisation with exact results.
+"""Near-duplicate embeddings by product quantisation, reranked exactly.
 
 Vectors of one label link if their cosine reaches a threshold.  A sample of
 bounded size fits coarse centres and, on the residuals, small codebooks for slices
 of the dimensions.  Every vector then goes to the inverted list of its nearest
 centre, with its residual's codes.
 
-Two unit vectors at the threshold are a known distance apart.  That bounds how much
-nearer another centre can be to a partner, so each vector probes exactly those lists
-that can hold one.  In a list, distances are first estimated from a lookup table of
-the query's distances to the codes.  A pair is dropped only if the estimate exceeds
-the limit by more than the stored quantisation error; all others are compared
-exactly in double precision.  No link is therefore lost, whatever the sample was.
+Two unit vectors at the threshold are a known distance apart.  A partner lies in another
+list only if that distance, measured towards the other centre, crosses the border between
+the two lists.  Of a step in a random direction, only a small part points there: its
+standard deviation is the step over the root of the dimensions.  Each vector probes all
+lists whose border lies within ``deviations`` of them, so about one link in a thousand
+at the very threshold can be missed, and fewer above it.  ``deviations=inf`` probes every
+list that can hold a partner and misses none, at a cost near that of comparing all pairs.
+
+In a list, distances are first estimated from a lookup table of the query's distances to
+the codes.  A pair is dropped only if the estimate exceeds the limit by more than the
+stored quantisation error; all others are compared exactly in double precision.
 
 Equal vectors are compared once.  Lists are cut into blocks of bounded size, and a
 task compares one block of queries with one block of members; it returns counts and
@@ -37,10 +42,11 @@ from twinstate.llm.components import connected_components
 MIN_COSINE = 0.93
 #: Vectors on which centres and codebooks are fitted; indexing covers all.
 SAMPLE = 20_000
-#: Vectors for the first list; lists grow as the root of the vectors, up to MAX_LISTS,
-#: since where vectors lie evenly each one has to probe most lists.
-FIRST_LIST = 100
+#: Vectors for the first list; lists grow as the root of the vectors, up to MAX_LISTS.
+FIRST_LIST = 12
 MAX_LISTS = 1024
+#: Standard deviations of a partner's way towards another list that probes cover.
+DEVIATIONS = 3.0
 #: Slices of the dimensions and codes for each slice.
 SLICES = 8
 CODES = 64
@@ -106,17 +112,21 @@ def _pack(group: np.ndarray) -> bytes:
 
 
 def _place(index_of, reach: float):
-    """Rows (node, label, size, vector) to list entries, one per probed list."""
+    """Rows (node, label, size, vector) to list entries, one per probed list.
+
+    ``reach`` is how far a partner may lie from the vector, measured towards another list.
+    """
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = Index(*index_of.value)
-        apart = np.linalg.norm(index.centres[:, None] - index.centres[None], axis=2)
+        norms = (index.centres ** 2).sum(1)
+        apart = np.sqrt(np.maximum(0, norms[:, None] + norms - 2 * index.centres @ index.centres.T))
         for batch in batches:
             vectors = np.stack([np.frombuffer(v) for v in batch.vector])
             squares = np.maximum(0, (vectors ** 2).sum(1)[:, None] + (index.centres ** 2).sum(1)
                                  - 2 * vectors @ index.centres.T)
             home = np.argmin(squares, axis=1)
-            # A partner x of q lies within reach.  If its list c beats q's own list h for x, then
-            # |q-c|^2 - |q-h|^2 <= 2 * reach * |c-h|; all other lists cannot hold a partner.
+            # If list c beats q's own list h for a partner x of q, then x lies at least
+            # (|q-c|^2 - |q-h|^2) / (2 * |c-h|) from q in the direction from h to c.
             gain = squares - squares[np.arange(len(home)), home][:, None]
             row, probe = np.nonzero(gain <= 2 * reach * apart[home] + 1e-9)
             yield pd.DataFrame({
@@ -193,7 +203,8 @@ def _blocks(entries: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
             .agg(F.collect_list(F.struct("node", "size", "vector")).alias(name)))
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_rows: int = SAMPLE) -> DataFrame:
+def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_rows: int = SAMPLE,
+                 deviations: float = DEVIATIONS) -> DataFrame:
     """Links of each row of ``vectors`` (vec_id, embedding, label).
 
     Returns vec_id, n_links, component_id and kept.
@@ -216,9 +227,10 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_rows
     fitted = fit_index(np.stack([v for v in sample if len(v) == dimensions]),
                        int(min(MAX_LISTS, max(1, (total / FIRST_LIST) ** 0.5))))
     index = spark.sparkContext.broadcast(tuple(fitted))
+    apart = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
     entries = materialize(
         nodes.where(F.length("vector") == 8 * dimensions).select("label", "size", "node", "vector").mapInPandas(
-            _place(index, float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))),
+            _place(index, apart * min(1.0, deviations / dimensions ** 0.5)),
             "label int, list int, node bigint, size bigint, home boolean, vector binary"), "vector-lists")
     counts = entries.groupBy("label", "list").agg(F.count("*").alias("n"))
     found = materialize(
