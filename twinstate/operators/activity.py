@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from twinstate.functions.instants import MICROS_PER_HOUR, MICROS_PER_SECOND, micros, utc_day
+from twinstate.functions.instants import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_to, micros,
+                                          utc_day)
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
 from twinstate.operators.wind import runs_of_equal
@@ -92,3 +93,35 @@ def power_on_share_per_device(valid: DataFrame) -> DataFrame:
         F.count(F.when(F.col("power") == "ON", 1)).alias("on_readings"),
         F.count(F.when(F.col("power").isNull(), 1)).alias("null_power"))
     return agg.withColumn("on_share", F.col("on_readings") / F.col("readings"))
+
+
+def turbine_uptime_daily(valid: DataFrame, *, chunking: Chunking = SINGLE) -> DataFrame:
+    """Seconds that each device was ON, OFF or in an unknown state, per UTC day.
+
+    A reading's power holds until the device's next reading in order of record
+    time; the last one holds for no time.  Spans are cut at midnight.  ``chunking``
+    cuts on microseconds of the record time.
+    """
+    reports = (valid.filter((F.col("channel") == REPORTED) & F.col("device_key").isNotNull())
+               .select("device_key", "seq", "power", micros(F.col("record_ts")).alias("_t")))
+    prepared = scan.prepare(reports, ["device_key"], "_t", chunking, distinct_on="seq")
+    spans = scan.finish(scan.previous(prepared, ["_t", "seq"], ["_t"], chunking, prefix="next_",
+                                      following=True)).filter(F.col("next__t") > F.col("_t"))
+
+    def day_of(t):
+        return (floor_to(t, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
+
+    days = spans.withColumn("_day", F.explode(F.sequence(day_of(F.col("_t")),
+                                                         day_of(F.col("next__t") - 1))))
+    start = F.col("_day").cast("long") * F.lit(MICROS_PER_DAY)
+    held = F.least(F.col("next__t"), start + F.lit(MICROS_PER_DAY)) - F.greatest(F.col("_t"), start)
+
+    def seconds(state):
+        return F.sum(F.when(state, F.col("_held")).otherwise(F.lit(0))) / F.lit(1e6)
+
+    return (days.withColumn("_held", held).groupBy("device_key", "_day")
+            .agg(seconds(F.col("power") == "ON").alias("on_seconds"),
+                 seconds(F.col("power") == "OFF").alias("off_seconds"),
+                 seconds(F.col("power").isNull()).alias("unknown_seconds"))
+            .select("device_key", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day")).alias("day"),
+                    "on_seconds", "off_seconds", "unknown_seconds"))

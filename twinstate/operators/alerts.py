@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from twinstate.functions.instants import MICROS_PER_MINUTE, micros, utc_day, utc_hour_start
 from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
-from twinstate.schemas import EVENT_COLUMNS, REPORTED
+from twinstate.schemas import DESIRED, EVENT_COLUMNS, REPORTED
 
 
 def alert_counts_per_device_day(alerts: DataFrame) -> DataFrame:
@@ -99,3 +99,50 @@ def unknown_power_high_wind(valid: DataFrame, threshold: float = 65.0) -> DataFr
     w = F.col("wind_speed_mph")
     return valid.filter((F.col("channel") == REPORTED) & (w > threshold) & ~F.isnan(w)
                         & F.col("power").isNull()).select(*EVENT_COLUMNS)
+
+
+def alert_flapping(valid: DataFrame, n: int = 3, *, chunking: Chunking = SINGLE) -> DataFrame:
+    """Devices whose reported power switched more than ``n`` times in a UTC hour,
+    a sign that operators and shutdown alerts fight each other.
+
+    A switch is a reading whose power differs from the device's previous one (by
+    ``seq``); readings with unknown power are passed over.
+    """
+    reports = valid.filter((F.col("channel") == REPORTED) & F.col("device_key").isNotNull()
+                           & F.col("power").isNotNull()).select("device_key", "seq", "record_ts", "power")
+    prepared = scan.prepare(reports, ["device_key"], "seq", chunking, distinct_on="seq")
+    with_prev = scan.finish(scan.previous(prepared, ["seq"], ["power"], chunking))
+    return (with_prev.filter(F.col("power") != F.col("prev_power"))
+            .groupBy("device_key", utc_hour_start(F.col("record_ts")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("switches")).filter(F.col("switches") > n))
+
+
+def unsafe_start_commands(valid: DataFrame, threshold: float = 65.0, *,
+                          chunking: Chunking = SINGLE) -> DataFrame:
+    """Commands to switch a device ON although its latest earlier reading (by
+    ``seq``) showed wind above ``threshold``."""
+    starts = (F.col("channel") == DESIRED) & (F.col("type") == "DESIRED") & (F.col("power") == "ON")
+    rows = valid.filter(F.col("device_key").isNotNull() & ((F.col("channel") == REPORTED) | starts)).select(
+        "channel", "device_key", "seq", "record_ts", "wind_speed_mph")
+    prepared = scan.prepare(rows, ["device_key"], "seq", chunking, distinct_on="seq")
+    latest = scan.finish(scan.running(prepared, ["seq"], [Running("_reading", "last", F.when(
+        F.col("channel") == REPORTED, F.struct("seq", "record_ts", "wind_speed_mph")))], chunking))
+    wind = F.col("_reading.wind_speed_mph")
+    return latest.filter((F.col("channel") == DESIRED) & (wind > threshold) & ~F.isnan(wind)).select(
+        "seq", "device_key", "record_ts", F.col("_reading.seq").alias("reading_seq"),
+        F.col("_reading.record_ts").alias("reading_ts"), wind.alias("wind_speed_mph"))
+
+
+def twins_missing_danger(valid: DataFrame, current: DataFrame) -> DataFrame:
+    """Devices whose latest reading was dangerous, beside the older, safe report
+    that their row of ``current`` twins still shows, if any."""
+    latest = (valid.filter((F.col("channel") == REPORTED) & F.col("device_key").isNotNull())
+              .groupBy("device_key").agg(F.max_by(
+                  F.struct("seq", "record_ts", "wind_speed_mph", "route"), F.col("seq")).alias("_l"))
+              .filter(F.col("_l.route") == "alert"))
+    shown = current.select("device_key", F.col("reported_timestamp").alias("twin_timestamp"),
+                           F.col("reported_wind_speed_mph").alias("twin_wind_speed_mph"),
+                           F.col("reported_power").alias("twin_power"))
+    return latest.join(shown, "device_key", "left").select(
+        "device_key", "_l.seq", "_l.record_ts", "_l.wind_speed_mph",
+        "twin_timestamp", "twin_wind_speed_mph", "twin_power")

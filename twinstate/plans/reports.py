@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from twinstate.functions.instants import micros
 from twinstate.functions.json_codec import encode_state, encode_twin
 from twinstate.operators import (activity, alerts, models, quality, routing, sketches,
                                  twins, validate, wind)
@@ -21,6 +22,7 @@ from twinstate.session import run_dir
 from twinstate.schemas import DESIRED, RAW_COLUMNS, REPORTED
 from twinstate.sources.feeds import distinct_records, feed_paths, read_feed
 from twinstate.sources.keyed_lines import ingest_lines
+from twinstate.sources.topic_log import number_arrivals, read_topic_log
 from twinstate.sources.twin_store import decode_twin_store, flatten_twins
 
 
@@ -316,6 +318,12 @@ def power_on_share_per_device(spark: SparkSession, folder: str) -> DataFrame:
     return activity.power_on_share_per_device(Tables(spark, folder).valid)
 
 
+def turbine_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds ON, OFF and unknown per device and day."""
+    t = Tables(spark, folder)
+    return activity.turbine_uptime_daily(t.valid, chunking=t.time_chunking)
+
+
 # Data quality --------------------------------------------------------------
 
 def rejects_by_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,6 +400,34 @@ def unknown_power_high_wind(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.unknown_power_high_wind(Tables(spark, folder).valid)
 
 
+def alert_flapping(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Devices whose power keeps switching within an hour."""
+    t = Tables(spark, folder)
+    return alerts.alert_flapping(t.valid, n, chunking=t.chunking)
+
+
+def unsafe_start_commands(spark: SparkSession, folder: str) -> DataFrame:
+    """Commands to start a device in dangerous wind."""
+    t = Tables(spark, folder)
+    return alerts.unsafe_start_commands(t.valid, chunking=t.chunking)
+
+
+def twins_missing_danger(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices in dangerous wind whose twin still looks calm."""
+    t = Tables(spark, folder)
+    return alerts.twins_missing_danger(t.valid, twins.current_twins(t.twin_inputs))
+
+
+# Message-broker topics -------------------------------------------------------
+
+def topic_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed records of both input topics in one arrival order per device."""
+    rows = read_topic_log(spark, Tables(spark, folder).path("topic_log"))
+    return number_arrivals(
+        rows, offset_chunking=plan_chunking(rows.select("device_key", "offset"), "offset"),
+        time_chunking=plan_chunking(rows.select("device_key", micros(F.col("record_ts")).alias("t")), "t"))
+
+
 # Hand-fed files --------------------------------------------------------------
 
 def keyed_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
