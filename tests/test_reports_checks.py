@@ -14,6 +14,7 @@ import pytest
 from tests import helpers, model
 from tests.test_restore import _model_store
 from twinstate.functions.json_codec import parse_twin
+from twinstate.operators import wind
 from twinstate.plans import reports
 
 ODD = "odd"
@@ -49,7 +50,6 @@ def test_ewma_matches_recurrence(spark, data_dir):
 
 
 def test_ewma_blocks_are_seamless(spark, data_dir):
-    from twinstate.operators import wind
     from twinstate.plans.tables import Tables
     t = Tables(spark, _folder(data_dir))
     a = {r["seq"]: r["ewma"] for r in wind.wind_ewma_per_device(
@@ -225,3 +225,10 @@ def test_clusters_assign_nearest_centre(spark, data_dir):
     assert rows and len({r["cluster"] for r in rows}) <= 4
     assert len({r["device_key"] for r in rows}) == len(rows)
     assert all(r["distance"] >= 0 and len(r["profile"]) == 24 for r in rows)
+
+
+@pytest.mark.parametrize("alpha", [0.8, 1.0])
+def test_ewma_of_constant_wind_is_constant(spark, alpha):
+    rows = spark.range(1, 1001).selectExpr("id as seq", "'T-1' as device_key", "7.5D as wind_speed_mph")
+    values = {round(r.ewma, 9) for r in wind.wind_ewma_per_device(rows, alpha).collect()}
+    assert values == {7.5}

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from twinstate.operators import validate
 from twinstate.plans import dataflow
 from twinstate.schemas import OUTPUT_COLUMNS
 from twinstate.sources.feeds import read_feeds
@@ -85,3 +86,11 @@ def test_late_landing_records_are_applied(spark, tmp_path):
                              desired=str(tmp_path / "landing" / "desired"), files_per_batch=1)
     paths, _ = jobs.run_dataflow_stream(spark, src, str(tmp_path / "out"))
     assert sorted(r.seq for r in jobs.read_sink(spark, paths.twins).collect()) == [2, 3, 4, 10]
+
+
+def test_failing_run_names_the_lowest_invalid_record(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    bad = validate.first_invalid(validate.check_records(read_feeds(spark, folder)))
+    with pytest.raises(Exception, match=f"invalid record: seq={bad[0]} reason={bad[1]}"):
+        jobs.run_dataflow_stream(spark, jobs.table_sources(folder), str(tmp_path), on_error="fail")
+    assert not (tmp_path / "alerts").exists() and not (tmp_path / "twins").exists()

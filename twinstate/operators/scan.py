@@ -27,6 +27,9 @@ one window per key.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -61,6 +64,24 @@ class Chunking:
 
 SINGLE = Chunking()
 
+_kept: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
+
+
+@contextmanager
+def released() -> Iterator[None]:
+    """Free the rows that chunked scans inside the block kept, when it ends.
+
+    For jobs that write their results within the block.
+    """
+    mine: list[DataFrame] = []
+    token = _kept.set(mine)
+    try:
+        yield
+    finally:
+        _kept.reset(token)
+        for df in mine:
+            df.unpersist()
+
 
 def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                   by: tuple[str, ...] = ("device_key",)) -> Chunking:
@@ -196,8 +217,10 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
     # The rows feed both the per-chunk summary and the final windows; keeping
     # them (memory, then local disk; rebuilt from lineage if an executor is
     # lost) stops chained scans from recomputing every earlier stage once per
-    # branch.
+    # branch.  ``released`` frees them.
     out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    if (kept := _kept.get()) is not None:
+        kept.append(out)
     summary = out.groupBy(KEY, CHUNK).agg(*[
         _summary_fn(a.kind, F.col(value_cols[a.name]), order, descending)
         .alias(f"_s_{a.name}")

@@ -350,7 +350,8 @@ __all__ = ["current_twins", "twin_updates", "twin_updates_with_ttl", "twin_table
            "twin_states", "upsert_twin_table", "sweep_twin_table", "flat_twin_table"]
 
 
-TABLE_COLUMNS = ("device_key", "desired", "reported", "last_seq", "last_record_ts")
+TABLE_COLUMNS = ("device_key", "desired", "reported", "desired_seq", "reported_seq", "last_seq",
+                 "last_record_ts")
 
 
 def upsert_twin_table(table: DataFrame | None, inputs: DataFrame, *,
@@ -358,36 +359,48 @@ def upsert_twin_table(table: DataFrame | None, inputs: DataFrame, *,
                       chunking: Chunking = SINGLE) -> DataFrame:
     """Merge one batch of twin inputs into a keyed twin table.
 
-    ``table`` has ``device_key, desired, reported`` (STATE structs),
-    ``last_seq`` and ``last_record_ts``; ``None`` starts empty.  Stored
-    twins are restored as the state before the batch (their last record
-    time is the previous input time of the first sweep check, so a stale
-    twin is deleted before its next input applies); inputs at or below a
-    key's ``last_seq`` were applied before and are skipped, so replaying a
-    batch changes nothing.  Keys the batch does not touch keep their row.
+    ``table`` has the TABLE_COLUMNS: the two slots (STATE structs), the ``seq``
+    of the last input of each type, and the key's last input; ``None`` starts
+    empty.  Stored twins are restored as the state before the batch (their last
+    record time is the previous input time of the first sweep check, so a stale
+    twin is deleted before its next input applies).
+
+    An input applies if it is newer than the last one of its type, so a record
+    that comes in a later batch than others with a higher ``seq`` still fills its
+    slot, and replaying a batch changes nothing.  A deletion made before a late
+    record came is not undone.  Keys that the batch does not touch keep their row.
     Expired keys that get no further input are removed by
     :func:`sweep_twin_table`.
     """
+    initial, fresh = None, inputs
     if table is not None:
-        seen = table.select("device_key", F.col("last_seq").alias("_seen"))
+        seen = table.select("device_key", *[F.col(c).alias(f"_{c}") for c in
+                                            ("desired_seq", "reported_seq", "last_seq")])
+        newest = (F.when(F.col("type") == "DESIRED", F.col("_desired_seq"))
+                  .when(F.col("type") == "REPORTED", F.col("_reported_seq"))
+                  .otherwise(F.col("_last_seq")))
         fresh = (inputs.join(seen, "device_key", "left")
-                 .filter(F.col("_seen").isNull() | (F.col("seq") > F.col("_seen")))
-                 .drop("_seen"))
+                 .filter(newest.isNull() | (F.col("seq") > newest)).select(*inputs.columns))
         initial = table.select("device_key", "desired", "reported",
                                F.col("last_record_ts").alias("restored_at"))
-    else:
-        fresh, initial = inputs, None
     states = twin_states(fresh, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
                          chunking=chunking, initial=initial)
-    touched = (states.filter("_real").groupBy("device_key").agg(F.max_by(
-        F.struct(F.col("_desired").alias("desired"), F.col("_reported").alias("reported"),
-                 F.col("seq").alias("last_seq"), F.col("record_ts").alias("last_record_ts")),
-        F.struct(*ORDER)).alias("_last")).select("device_key", "_last.*"))
-    if table is None:
-        return touched
-    untouched = table.select(*TABLE_COLUMNS).join(touched.select("device_key"), "device_key",
-                                                  "left_anti")
-    return touched.unionByName(untouched)
+    merged = states.filter("_real").groupBy("device_key").agg(
+        F.max_by(F.struct(F.col("_desired").alias("desired"), F.col("_reported").alias("reported")),
+                 F.struct(*ORDER)).alias("twin"),
+        F.max(F.when(F.col("_slot") == "D", F.col("seq"))).alias("desired_seq"),
+        F.max(F.when(F.col("_slot") == "R", F.col("seq"))).alias("reported_seq"),
+        F.max(F.struct(F.col("seq").alias("last_seq"),
+                       F.col("record_ts").alias("last_record_ts"))).alias("last"))
+    if table is not None:
+        stored = table.select("device_key", F.struct("desired", "reported").alias("twin"),
+                              "desired_seq", "reported_seq",
+                              F.struct("last_seq", "last_record_ts").alias("last"))
+        merged = (merged.withColumn("_new", F.lit(1))
+                  .unionByName(stored.withColumn("_new", F.lit(0))).groupBy("device_key")
+                  .agg(F.max_by("twin", "_new").alias("twin"),
+                       *[F.max(c).alias(c) for c in ("desired_seq", "reported_seq", "last")]))
+    return merged.select("device_key", "twin.*", "desired_seq", "reported_seq", "last.*")
 
 
 def sweep_twin_table(table: DataFrame, until: Column, *, ttl_days: float = TTL_DAYS,

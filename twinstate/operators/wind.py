@@ -17,6 +17,10 @@ from twinstate.operators.scan import SINGLE, Chunking, Running
 from twinstate.schemas import REPORTED
 
 
+#: Decimal digits that the weights inside one block of the moving average may span.
+_WEIGHT_DIGITS = 250
+
+
 def wind_readings(valid: DataFrame) -> DataFrame:
     """Valid reported readings with a key and a real (non-NaN) wind value."""
     return valid.filter((F.col("channel") == REPORTED) & F.col("device_key").isNotNull()
@@ -80,8 +84,13 @@ def wind_ewma_per_device(readings: DataFrame, alpha: float = 0.3, *,
     ends weighted by ``(1 - alpha) ** (block * distance)``; only the blocks
     whose weight is still above the smallest double are carried, so the
     carry is a bounded fan-out per block and exact in double precision.
+    Blocks are shorter for a large ``alpha``, so that no weight overflows.
     """
     decay = 1.0 - alpha
+    if decay <= 0.0:
+        block = 1
+    elif decay < 1.0:
+        block = max(1, min(block, int(_WEIGHT_DIGITS * math.log(10) / -math.log(decay))))
     rows = scan.prepare(readings, ["device_key"], "seq", chunking, distinct_on="seq")
     rows = scan.running(rows, ["seq"], [Running("_n", "sum", F.lit(1).cast("long"))], chunking)
     rows = scan.finish(rows)

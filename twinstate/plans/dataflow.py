@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from twinstate.operators import routing, twins, validate
+from twinstate.operators import routing, scan, twins, validate
 from twinstate.operators.scan import SINGLE, Chunking
 from twinstate.schemas import OUTPUT_COLUMNS, STATE_FIELDS
 
@@ -57,15 +57,16 @@ def run_dataflow(raw: DataFrame, out_dir: str, *, ttl_days: float | None = 7,
             raise validate.InvalidRecordError(f"invalid record: seq={bad[0]} reason={bad[1]}")
     commands = routing.shutdown_commands(routing.detect_high_wind(checked)).dropDuplicates(["seq"])
     inputs = routing.merge_inputs(checked)
-    if ttl_days is not None:
-        updates = twins.twin_updates_with_ttl(inputs, ttl_days=ttl_days,
-                                              sweep_minutes=sweep_minutes, chunking=chunking,
-                                              initial=initial)
-    else:
-        updates = twins.twin_updates(inputs, chunking=chunking)
     paths = output_paths(out_dir)
     alert_rows(commands).write.parquet(paths.alerts)
-    twin_rows(updates).write.parquet(paths.twins)
+    with scan.released():
+        if ttl_days is not None:
+            updates = twins.twin_updates_with_ttl(inputs, ttl_days=ttl_days,
+                                                  sweep_minutes=sweep_minutes, chunking=chunking,
+                                                  initial=initial)
+        else:
+            updates = twins.twin_updates(inputs, chunking=chunking)
+        twin_rows(updates).write.parquet(paths.twins)
     validate.quarantined(checked).dropDuplicates(["seq"]).write.parquet(paths.quarantine)
     return paths
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from twinstate.functions.instants import micros
 from twinstate.functions.json_codec import encode_state, encode_twin
-from twinstate.operators import (activity, alerts, models, quality, routing, sketches,
+from twinstate.operators import (activity, alerts, models, quality, routing, scan, sketches,
                                  twins, validate, wind)
 from twinstate.operators.scan import plan_chunking
 from twinstate.plans import dataflow
@@ -131,6 +131,12 @@ def current_twins(spark: SparkSession, folder: str) -> DataFrame:
     return twins.current_twins(Tables(spark, folder).twin_inputs)
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """``table`` written to ``path`` and read back."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def end_of_feed(t: Tables) -> str:
     """The latest record time of the twin inputs, as ISO text (UTC)."""
     latest = t.twin_inputs.agg(F.max(F.unix_micros("record_ts"))).first()[0]
@@ -145,12 +151,19 @@ def expire_twins(spark: SparkSession, folder: str, as_of: str = "2025-03-01T00:0
 
 
 def twin_expiry_sweep(spark: SparkSession, folder: str, as_of: str | None = None,
-                      ttl_days: float = 7, on_bad_time: str = "keep") -> DataFrame:
-    """Sweep of the current twin table at ``as_of`` (default: end of feed)."""
+                      ttl_days: float = 7, on_bad_time: str = "keep",
+                      out_dir: str | None = None) -> DataFrame:
+    """Sweep of the current twin table at ``as_of`` (default: end of feed).
+
+    The kept twins are written below ``out_dir`` (default: a fresh folder under
+    the shared checkpoint folder) and read back.
+    """
     t = Tables(spark, folder)
     swept = twins.expire_twins(twins.current_twins(t.twin_inputs), as_of or end_of_feed(t),
                                ttl_days=ttl_days)
-    return twins.assert_times_parse(swept) if on_bad_time == "fail" else swept
+    if on_bad_time == "fail":
+        swept = twins.assert_times_parse(swept)
+    return _stored(swept, f"{(out_dir or run_dir(spark, 'twin-sweep')).rstrip('/')}/table")
 
 
 def twin_snapshot_as_of(spark: SparkSession, folder: str,
@@ -195,7 +208,8 @@ def twin_table_merge(spark: SparkSession, folder: str, ttl_days: float = 7,
     is upserted into the table, which is written below ``out_dir`` (default:
     a fresh folder under the shared checkpoint folder) before the next one,
     so every batch starts from stored data rather than a growing lineage.
-    The sweep at the end of all input then deletes expired keys.
+    The sweep at the end of all input then deletes expired keys; what it keeps
+    is the last table written.
     """
     t = Tables(spark, folder)
     base = (out_dir or run_dir(spark, "twin-table")).rstrip("/")
@@ -206,14 +220,13 @@ def twin_table_merge(spark: SparkSession, folder: str, ttl_days: float = 7,
     for i in range(batches):
         start, stop = lo + i * width, lo + (i + 1) * width
         batch = t.twin_inputs.filter((F.col("seq") >= start) & (F.col("seq") < stop))
-        merged = twins.upsert_twin_table(table, batch, ttl_days=ttl_days, chunking=t.chunking)
-        path = f"{base}/table-{i:04d}"
-        merged.write.parquet(path)
-        table = spark.read.parquet(path)
+        with scan.released():
+            table = _stored(twins.upsert_twin_table(table, batch, ttl_days=ttl_days,
+                                                    chunking=t.chunking), f"{base}/table-{i:04d}")
     end = t.twin_inputs.agg(F.max("record_ts").alias("_end"))
     swept = twins.sweep_twin_table(table.crossJoin(F.broadcast(end)), F.col("_end"),
-                                   ttl_days=ttl_days)
-    return twins.flat_twin_table(swept)
+                                   ttl_days=ttl_days).drop("_end")
+    return twins.flat_twin_table(_stored(swept, f"{base}/table-{batches:04d}"))
 
 
 def restored_twins(t: Tables) -> DataFrame:

@@ -77,9 +77,9 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rejects
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+def read_line_table(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
     """A landed table of lines (``line_id, file_path, line_no, line, file_mtime``)."""
-    return spark.read.schema(FEED_LINES).parquet(path)
+    return (spark.readStream if stream else spark.read).schema(FEED_LINES).parquet(path)
 
 
 def split_files(files: DataFrame, root: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from twinstate.operators import routing, twins, validate
 from twinstate.plans.dataflow import alert_rows, output_paths, twin_rows
 from twinstate.schemas import DESIRED, OUTPUT_COLUMNS, REPORTED, UPDATE_COLUMNS
 from twinstate.sources.feeds import read_feed
-from twinstate.sources.keyed_lines import clean_lines, read_line_files
+from twinstate.sources.keyed_lines import clean_lines
 from twinstate.streaming.twin_state import OUTPUT_SCHEMA, STATE_SCHEMA, twin_state_function
 
 
@@ -38,6 +38,21 @@ class StreamSources:
     options: tuple[tuple[str, str], ...] = ()
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """Path of a landed table for the file stream source.
+
+    That source takes a plain path for a folder; a pattern also fits a table
+    that is a single file.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
+def table_sources(folder: str) -> StreamSources:
+    """Both feed tables of a folder as streams."""
+    return StreamSources(reported=table_stream_path(folder, "reported_events"),
+                         desired=table_stream_path(folder, "desired_events"))
+
+
 def read_stream(spark: SparkSession, src: StreamSources, reported_only: bool = False) -> DataFrame:
     opts = dict(src.options)
     raw = read_feed(spark, src.reported, REPORTED, stream=True, fmt=src.fmt, options=opts,
@@ -115,6 +130,12 @@ def stream_quarantine(raw: DataFrame) -> DataFrame:
     return validate.quarantined(validate.check_records(raw)).dropDuplicates(["seq"])
 
 
+def _stop_at_first_invalid(batch: DataFrame, batch_id: int) -> None:
+    bad = validate.first_invalid(batch)
+    if bad is not None:
+        raise validate.InvalidRecordError(f"invalid record: seq={bad[0]} reason={bad[1]}")
+
+
 def run_dataflow_stream(spark: SparkSession, src: StreamSources, out_dir: str, *,
                         ttl_days: float | None = 7, sweep_minutes: float = 5,
                         clock: str = "record", on_error: str = "quarantine",
@@ -126,8 +147,10 @@ def run_dataflow_stream(spark: SparkSession, src: StreamSources, out_dir: str, *
     expiry timers fire; they are drained and stopped here unless
     ``timeout_s`` is None, which leaves them running for the caller.
 
-    Under ``on_error="fail"`` the twin and alert queries stop at the first
-    invalid record with an error naming it.
+    Under ``on_error="fail"`` everything that is available is checked first; a
+    batch with invalid records stops the run with an error naming the lowest
+    ``seq`` among them, before anything of that run is published.  Later
+    arrivals are checked as they are processed.
     """
     base = out_dir.rstrip("/")
     paths = output_paths(base)
@@ -135,6 +158,9 @@ def run_dataflow_stream(spark: SparkSession, src: StreamSources, out_dir: str, *
         available_now = False
     raw = read_stream(spark, src)
     if on_error == "fail":
+        _await([validate.check_records(raw).writeStream.foreachBatch(_stop_at_first_invalid)
+                .option("checkpointLocation", f"{base}/_checkpoints/checks")
+                .trigger(availableNow=True).start()], timeout_s)
         stop = F.when(F.col("reason").isNotNull(), F.raise_error(
             F.concat(F.lit("invalid record: seq="), F.col("seq").cast("string"),
                      F.lit(" reason="), F.col("reason"))))
@@ -175,6 +201,15 @@ def run_alert_stream(spark: SparkSession, src: StreamSources, out_dir: str, *,
     return alerts_path, quarantine_path
 
 
+def run_quarantine_stream(spark: SparkSession, src: StreamSources, out_dir: str, *,
+                          timeout_s: float | None = 600) -> str:
+    """Route invalid records of both feeds to a quarantine sink."""
+    base = out_dir.rstrip("/")
+    _await([_write(stream_quarantine(read_stream(spark, src)), f"{base}/quarantine",
+                   f"{base}/_checkpoints/quarantine", "quarantine")], timeout_s)
+    return f"{base}/quarantine"
+
+
 def run_encoded_sink(spark: SparkSession, src: StreamSources, out_dir: str, *, kind: str,
                      timeout_s: float | None = 600) -> str:
     """Publish shutdown commands (``kind="alerts"``) or twin updates without
@@ -297,13 +332,12 @@ def alert_counts_table(spark: SparkSession, changes: str) -> DataFrame:
                                             F.count("device_key").alias("devices"))
 
 
-def run_keyed_lines_stream(spark: SparkSession, root: str, out_dir: str, *,
-                           files_per_batch: int | None = None,
+def run_keyed_lines_stream(lines: DataFrame, out_dir: str, *,
                            timeout_s: float | None = 600) -> tuple[str, str]:
-    """Ingest hand-fed files landing under ``root`` as keyed raw records;
-    each file is processed once across restarts (the file source's log)."""
+    """Ingest a stream of hand-fed lines, from text files (``read_line_files``) or a
+    landed table (``read_line_table``), as keyed raw records; each file is
+    processed once across restarts (the file source's log)."""
     base = out_dir.rstrip("/")
-    lines = read_line_files(spark, root, stream=True, max_files_per_trigger=files_per_batch)
     cleaned = clean_lines(lines)
     kept = cleaned.filter(F.col("reject").isNull()).select(
         "file_path", "line_no", "channel", "device_key", "payload", "record_ts")
@@ -313,6 +347,3 @@ def run_keyed_lines_stream(spark: SparkSession, root: str, out_dir: str, *,
     _await([_write(kept, records, f"{base}/_checkpoints/records", "lines"),
             _write(rejects, rejected, f"{base}/_checkpoints/rejects", "line_rejects")], timeout_s)
     return records, rejected
-
-
-
