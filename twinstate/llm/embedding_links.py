@@ -7,11 +7,16 @@ centre, with its residual's codes.
 
 Two unit vectors at the threshold are a known distance apart.  A partner lies in another
 list only if that distance, measured towards the other centre, crosses the border between
-the two lists.  Of a step in a random direction, only a small part points there: its
-standard deviation is the step over the root of the dimensions.  Each vector probes all
-lists whose border lies within ``deviations`` of them, so about one link in a thousand
-at the very threshold can be missed, and fewer above it.  ``deviations=inf`` probes every
-list that can hold a partner and misses none, at a cost near that of comparing all pairs.
+the two lists.  How much of it points there depends on the data: near duplicates that
+differ in few directions differ mostly along the lines between centres.  A random sample
+of vectors is therefore compared with all others, and each vector probes the lists within
+the longest way that any sampled vector needed to find all its links.  Of n sampled vectors
+with links, this leaves an expected share of at most 1 / (n + 1) of all such vectors that
+miss a link.  With too few of them, every list that can hold a partner is probed, which
+misses none, at a cost near that of comparing all pairs.
+
+The way is never shorter than ``deviations`` standard deviations for differences that are
+even in all directions; ``deviations=inf`` always probes every list that can hold a partner.
 
 In a list, distances are first estimated from a lookup table of the query's distances to
 the codes.  A pair is dropped only if the estimate exceeds the limit by more than the
@@ -32,7 +37,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +50,12 @@ SAMPLE = 20_000
 #: Vectors for the first list; lists grow as the root of the vectors, up to MAX_LISTS.
 FIRST_LIST = 12
 MAX_LISTS = 1024
-#: Standard deviations of a partner's way towards another list that probes cover.
+#: Standard deviations of an even difference's way towards another list that probes cover at least.
 DEVIATIONS = 3.0
+#: Vectors compared with all others to find how far probes must reach.
+TRIALS = 4000
+#: Trials with links below which they say too little, and probes reach as far as any link can.
+LEAST_LINKED = 100
 #: Slices of the dimensions and codes for each slice.
 SLICES = 8
 CODES = 64
@@ -111,24 +120,67 @@ def _pack(group: np.ndarray) -> bytes:
     return np.ascontiguousarray(group, dtype=np.float64).tobytes()
 
 
+def _ways(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Own list of each vector, and how far towards every list a partner in it lies at least."""
+    norms = (centres ** 2).sum(1)
+    apart = np.sqrt(np.maximum(0, norms[:, None] + norms - 2 * centres @ centres.T))
+    squares = np.maximum(0, (vectors ** 2).sum(1)[:, None] + norms - 2 * vectors @ centres.T)
+    home = np.argmin(squares, axis=1)
+    # If list c beats q's own list h for a partner x of q, then x lies at least
+    # (|q-c|^2 - |q-h|^2) / (2 * |c-h|) from q in the direction from h to c.
+    gain = squares - squares[np.arange(len(home)), home][:, None]
+    return home, np.maximum(0, gain - 1e-9) / np.maximum(2 * apart[home], 1e-300)
+
+
+def _try(index_of, trials_of, min_cosine: float):
+    """Rows (node, label, vector) to the longest way from each trial to a link among them."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        centres = index_of.value[0]
+        node, label, points = trials_of.value
+        _, ways = _ways(points, centres)
+        longest = np.full(len(points), -1.0)
+        for batch in batches:
+            for k in range(0, len(batch), BLOCK):
+                part = batch.iloc[k:k + BLOCK]
+                vectors = np.stack([np.frombuffer(v) for v in part.vector])
+                linked = points @ vectors.T >= min_cosine
+                linked &= (label[:, None] == part.label.to_numpy()) & (node[:, None] != part.node.to_numpy())
+                trial, partner = np.nonzero(linked)
+                np.maximum.at(longest, trial, ways[trial, _nearest(vectors, centres)[partner]])
+        hit = np.flatnonzero(longest >= 0)
+        yield pd.DataFrame({"trial": hit, "way": longest[hit]})
+    return compare
+
+
+def _reach(nodes: DataFrame, total: int, index_of, min_cosine: float, deviations: float) -> float:
+    """How far towards other lists probes must reach to find the links of ``nodes``."""
+    farthest = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
+    even = farthest * deviations / index_of.value[0].shape[1] ** 0.5
+    if even >= farthest:
+        return farthest
+    trials = _draw(nodes.select("node", "label", "vector"), total, TRIALS, seed=2)
+    if len(trials) < LEAST_LINKED:
+        return farthest
+    trials_of = nodes.sparkSession.sparkContext.broadcast((
+        np.array([r.node for r in trials]), np.array([r.label for r in trials]),
+        np.stack([np.frombuffer(r.vector) for r in trials])))
+    needed = (nodes.select("node", "label", "vector")
+              .mapInPandas(_try(index_of, trials_of, min_cosine), "trial int, way double")
+              .groupBy("trial").agg(F.max("way").alias("way"))
+              .agg(F.count("*").alias("linked"), F.max("way").alias("way")).first())
+    return farthest if needed.linked < LEAST_LINKED else min(farthest, max(even, needed.way + 1e-9))
+
+
 def _place(index_of, reach: float):
     """Rows (node, label, size, vector) to list entries, one per probed list.
 
     ``reach`` is how far a partner may lie from the vector, measured towards another list.
     """
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = Index(*index_of.value)
-        norms = (index.centres ** 2).sum(1)
-        apart = np.sqrt(np.maximum(0, norms[:, None] + norms - 2 * index.centres @ index.centres.T))
+        centres = index_of.value[0]
         for batch in batches:
-            vectors = np.stack([np.frombuffer(v) for v in batch.vector])
-            squares = np.maximum(0, (vectors ** 2).sum(1)[:, None] + (index.centres ** 2).sum(1)
-                                 - 2 * vectors @ index.centres.T)
-            home = np.argmin(squares, axis=1)
-            # If list c beats q's own list h for a partner x of q, then x lies at least
-            # (|q-c|^2 - |q-h|^2) / (2 * |c-h|) from q in the direction from h to c.
-            gain = squares - squares[np.arange(len(home)), home][:, None]
-            row, probe = np.nonzero(gain <= 2 * reach * apart[home] + 1e-9)
+            home, ways = _ways(np.stack([np.frombuffer(v) for v in batch.vector]), centres)
+            row, probe = np.nonzero(ways <= reach)
             yield pd.DataFrame({
                 "label": batch.label.to_numpy()[row], "list": probe, "node": batch.node.to_numpy()[row],
                 "size": batch["size"].to_numpy()[row], "home": probe == home[row],
@@ -203,6 +255,11 @@ def _blocks(entries: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
             .agg(F.collect_list(F.struct("node", "size", "vector")).alias(name)))
 
 
+def _draw(rows: DataFrame, total: int, count: int, seed: int) -> list[Row]:
+    """About ``count`` random rows of ``total``, and no more."""
+    return rows.sample(min(1.0, 1.2 * count / max(total, 1)), seed=seed).limit(count).collect()
+
+
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_rows: int = SAMPLE,
                  deviations: float = DEVIATIONS) -> DataFrame:
     """Links of each row of ``vectors`` (vec_id, embedding, label).
@@ -218,8 +275,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_rows
         F.min("vec_id").alias("first"), F.count("*").alias("size")).withColumn(
         "node", F.monotonically_increasing_id()), "vector-nodes")
     total = nodes.count()
-    sample = [np.frombuffer(r.vector) for r in nodes.select("vector").sample(
-        min(1.0, 1.2 * sample_rows / max(total, 1)), seed=1).limit(sample_rows).collect()]
+    sample = [np.frombuffer(r.vector) for r in _draw(nodes.select("vector"), total, sample_rows, seed=1)]
     if not sample:
         sample = [np.frombuffer(r.vector) for r in nodes.select("vector").limit(1).collect()] or [np.ones(1)]
     lengths = [len(v) for v in sample]
@@ -227,10 +283,10 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample_rows
     fitted = fit_index(np.stack([v for v in sample if len(v) == dimensions]),
                        int(min(MAX_LISTS, max(1, (total / FIRST_LIST) ** 0.5))))
     index = spark.sparkContext.broadcast(tuple(fitted))
-    apart = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
+    indexed = nodes.where(F.length("vector") == 8 * dimensions)
     entries = materialize(
-        nodes.where(F.length("vector") == 8 * dimensions).select("label", "size", "node", "vector").mapInPandas(
-            _place(index, apart * min(1.0, deviations / dimensions ** 0.5)),
+        indexed.select("label", "size", "node", "vector").mapInPandas(
+            _place(index, _reach(indexed, total, index, min_cosine, deviations)),
             "label int, list int, node bigint, size bigint, home boolean, vector binary"), "vector-lists")
     counts = entries.groupBy("label", "list").agg(F.count("*").alias("n"))
     found = materialize(
