@@ -4,9 +4,10 @@ Markup is stripped into lines, one for each block of the page.  Menus, footers,
 adverts, forms, comments and other parts that the markup names as secondary become
 empty lines.  Sums of text length over a sliding window of lines then rise sharply
 where the main text begins (a surge) and fall to nothing where it ends (a dive).
-The lines between a surge and its dive are kept if the window's peak there is not
-negligible beside the page's highest peak.  Links outside a marked article count as
-no text, so that unmarked menus do not surge.
+A rise counts once a window holds a sentence, or as much as the page's highest window
+if no window does.  All lines from the first surge to the last dive are kept, and so are
+titles and short blocks before and after them, up to a menu.  Links outside a marked
+article count as no text, so that unmarked menus do not surge.
 
 Null pages, empty pages and pages without main text give an empty text.  Unclosed
 and misnested tags are tolerated.  Every row gives one output row.
@@ -27,8 +28,12 @@ from twinstate.llm.common import python_tasks, read_table, text_or_empty
 
 #: Lines in the sliding window.
 WINDOW_LINES = 3
-#: Share of the page's highest window that a run of lines must reach.
-PEAK_SHARE = 0.1
+#: Characters in a window that make a surge.
+SENTENCE = 80
+#: Successive lines of nothing but links that make a menu.
+MENU_LINES = 3
+#: Characters that stand between the links of a menu.
+SEPARATORS = " \t\r\n\xa0|/\\·•»«›‹>-–—,:"
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
@@ -71,24 +76,25 @@ def _secondary(name: str, attributes: str, in_main: bool) -> bool:
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page: text, characters inside links, and whether an article holds it."""
+    """Lines of a page: text, characters outside links, and whether an article holds it."""
     lines: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
-    linked = main = at = 0
+    unlinked = main = at = 0
     in_link = False
     skipped, depth = "", 0  # secondary element being passed over, and how deep it nests
 
     def end_line() -> None:
-        nonlocal linked
-        lines.append((" ".join(html.unescape("".join(pieces)).split()), linked, main > 0))
+        nonlocal unlinked
+        lines.append((" ".join(html.unescape("".join(pieces)).split()), unlinked, main > 0))
         pieces.clear()
-        linked = 0
+        unlinked = 0
 
     def add(text: str) -> None:
-        nonlocal linked
+        nonlocal unlinked
         if text and not skipped:
             pieces.append(text)
-            linked += len(text) * in_link
+            if not in_link:
+                unlinked += len(html.unescape(text).strip(SEPARATORS))
 
     while tag := _TAG.search(page, at):
         add(page[at:tag.start()])
@@ -122,22 +128,33 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def _outermost(lines: list[tuple[str, int, bool]], weight: np.ndarray, edge: int, step: int) -> int:
+    """The last line with text from ``edge`` on in the direction of ``step``, up to a menu."""
+    links, at = 0, edge + step
+    while 0 <= at < len(lines) and links < MENU_LINES:
+        if weight[at]:
+            edge, links = at, 0
+        elif lines[at][0]:
+            links += 1
+        at += step
+    return edge
+
+
 def main_text(page: str) -> str:
     """The page's main text, its blocks joined by single spaces."""
     lines = page_lines(page)
     marked = any(text and in_main for text, _, in_main in lines)
-    weight = np.array([(len(text) if in_main else 0) if marked else max(0, len(text) - linked)
-                       for text, linked, in_main in lines])
+    weight = np.array([(len(text) if in_main else 0) if marked else unlinked for text, unlinked, in_main in lines])
     sums = np.convolve(weight, np.ones(WINDOW_LINES, np.int64))  # one window for each line and its predecessors
-    lowest = 1 if marked else max(1, PEAK_SHARE * sums.max())
-    flat = np.concatenate(([True], sums == 0, [True]))
-    surges = np.flatnonzero(flat[:-1] & ~flat[1:])
-    dives = np.flatnonzero(~flat[:-1] & flat[1:])
-    kept = []
-    for surge, dive in zip(surges, dives):
-        if sums[surge:dive].max() >= lowest:
-            kept += [text for text, _, in_main in lines[surge:dive - WINDOW_LINES + 1] if text and (in_main or not marked)]
-    return " ".join(kept)
+    high = np.flatnonzero(sums >= max(1, min(SENTENCE, sums.max())))
+    if not len(high):
+        return ""
+    flat = np.flatnonzero(np.concatenate(([True], sums == 0, [True]))) - 1
+    surge = flat[flat < high[0]].max() + 1
+    dive = flat[flat > high[-1]].min()
+    first = _outermost(lines, weight, surge, -1)
+    last = _outermost(lines, weight, dive - WINDOW_LINES, 1)
+    return " ".join(text for text, _, in_main in lines[first:last + 1] if text and (in_main or not marked))
 
 
 @F.pandas_udf(T.StringType())
