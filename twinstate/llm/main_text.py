@@ -7,7 +7,8 @@ where the main text begins (a surge) and fall to nothing where it ends (a dive).
 A rise counts once a window holds a sentence, or as much as the page's highest window
 if no window does.  All lines from the first surge to the last dive are kept, and so are
 titles and short blocks before and after them, up to a menu.  Links outside a marked
-article count as no text, so that unmarked menus do not surge.
+article count as no text, so that unmarked menus do not surge; text in an article counts
+double, but does not silence text elsewhere.
 
 Null pages, empty pages and pages without main text give an empty text.  Unclosed
 and misnested tags are tolerated.  Every row gives one output row.
@@ -30,6 +31,8 @@ from twinstate.llm.common import python_tasks, read_table, text_or_empty
 WINDOW_LINES = 3
 #: Characters in a window that make a surge.
 SENTENCE = 80
+#: Weight of text that the markup names as an article.
+ARTICLE_WEIGHT = 2
 #: Successive lines of nothing but links that make a menu.
 MENU_LINES = 3
 #: Characters that stand between the links of a menu.
@@ -48,6 +51,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
 SECONDARY = frozenset("nav footer aside form menu dialog button".split())
+#: Elements whose articles are teasers, unless the element was left open.
+TEASING = frozenset("nav footer aside menu dialog".split())
 #: Words in class, id or role that name a secondary part wherever it stands.
 SECONDARY_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr comment "
@@ -75,13 +80,31 @@ def _secondary(name: str, attributes: str, in_main: bool) -> bool:
     return False
 
 
+def _closed(page: str, name: str) -> set[int]:
+    """Ends of those start tags of an element that have an end tag."""
+    begun, closed = [], set()
+    for tag in _TAG.finditer(page):
+        if (tag[2] or "").lower() == name:
+            if not tag[1]:
+                begun.append(tag.end())
+            elif begun:
+                closed.add(begun.pop())
+    return closed
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """Lines of a page: text, characters outside links, and whether an article holds it."""
     lines: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     unlinked = main = at = 0
     in_link = False
-    skipped, depth = "", 0  # secondary element being passed over, and how deep it nests
+    skipped, depth, begun = "", 0, 0  # secondary element being passed over, how deep it nests, where it began
+    closed: dict[str, set[int]] = {}
+
+    def left_open() -> bool:
+        if skipped in TEASING and skipped not in closed:
+            closed[skipped] = _closed(page, skipped)
+        return begun not in closed.get(skipped, ())
 
     def end_line() -> None:
         nonlocal unlinked
@@ -109,7 +132,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if skipped:
             if name == skipped:
                 depth += -1 if closing else 1
-            if depth == 0 or (name in MAIN and not closing and not main):
+            if depth == 0 or (name in MAIN and not closing and not main and left_open()):
                 skipped = ""  # closed, or left open before the article began
             if skipped or name not in MAIN:
                 continue
@@ -122,7 +145,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         elif not closing and name not in VOID and _secondary(name, attributes, main > 0):
             end_line()
             lines.append(("", 0, False))
-            skipped, depth, in_link = name, 1, False
+            skipped, depth, begun, in_link = name, 1, at, False
     add(page[at:])
     end_line()
     return lines
@@ -143,8 +166,7 @@ def _outermost(lines: list[tuple[str, int, bool]], weight: np.ndarray, edge: int
 def main_text(page: str) -> str:
     """The page's main text, its blocks joined by single spaces."""
     lines = page_lines(page)
-    marked = any(text and in_main for text, _, in_main in lines)
-    weight = np.array([(len(text) if in_main else 0) if marked else unlinked for text, unlinked, in_main in lines])
+    weight = np.array([len(text) * ARTICLE_WEIGHT if in_main else unlinked for text, unlinked, in_main in lines])
     sums = np.convolve(weight, np.ones(WINDOW_LINES, np.int64))  # one window for each line and its predecessors
     high = np.flatnonzero(sums >= max(1, min(SENTENCE, sums.max())))
     if not len(high):
@@ -154,7 +176,7 @@ def main_text(page: str) -> str:
     dive = flat[flat > high[-1]].min()
     first = _outermost(lines, weight, surge, -1)
     last = _outermost(lines, weight, dive - WINDOW_LINES, 1)
-    return " ".join(text for text, _, in_main in lines[first:last + 1] if text and (in_main or not marked))
+    return " ".join(text for text, _, _ in lines[first:last + 1] if text)
 
 
 @F.pandas_udf(T.StringType())
