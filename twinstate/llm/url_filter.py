@@ -42,8 +42,10 @@ RULES = (
 )
 #: Share of reputation that follows edges in each step; the rest restarts at the seeds.
 DAMPING = 0.85
-#: Steps of the walk; what later steps would still move is below DAMPING ** STEPS.
-STEPS = 12
+#: Summed change of all scores, from one written step to the next, at which the walks have settled.
+TOLERANCE = 1e-6
+#: Steps of the walks between two written ones.
+WRITE_EVERY = 4
 #: A host is blocked if its distrust is more than this many times its trust.
 BLOCK_FACTOR = 1.0
 
@@ -87,8 +89,9 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """Trust and distrust of each host after ``steps`` of personalised PageRank.
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
+           damping: float = DAMPING) -> DataFrame:
+    """Trust and distrust of each host by personalised PageRank, run until it settles.
 
     ``seeds`` has host, trust and distrust, each summing to one over all hosts.
     Trust follows the edges, distrust runs against them; both walks share one
@@ -105,19 +108,22 @@ def spread(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: floa
         F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("walk", "score")).where("score > 0")
     start = materialize(start, "host-seeds")
     restart = start.withColumn("score", F.col("score") * (1 - damping))
-    rank = start
-    for step in range(1, steps + 1):
-        moved = (rank.join(walks, ["walk", "host"])
-                 .select("walk", F.col("next").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
-        rank = moved.unionByName(restart).groupBy("walk", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            rank = materialize(rank, "host-rank")
+    rank, change = start, float("inf")
+    while change > tolerance:
+        before = rank
+        for _ in range(WRITE_EVERY):
+            moved = (rank.join(walks, ["walk", "host"])
+                     .select("walk", F.col("next").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
+            rank = moved.unionByName(restart).groupBy("walk", "host").agg(F.sum("score").alias("score"))
+        rank = materialize(rank, "host-rank")
+        change = (rank.unionByName(before.withColumn("score", -F.col("score"))).groupBy("walk", "host")
+                  .agg(F.abs(F.sum("score")).alias("change")).agg(F.sum("change")).first()[0] or 0.0)
     return rank.groupBy("host").agg(*[
         F.coalesce(F.sum(F.when(F.col("walk") == walk, F.col("score"))), F.lit(0.0)).alias(walk)
         for walk in ("trust", "distrust")])
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, steps: int = STEPS,
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, tolerance: float = TOLERANCE,
                block_factor: float = BLOCK_FACTOR) -> DataFrame:
     """page_id, host, path, rule, verdict and the host's trust and distrust.
 
@@ -134,7 +140,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, steps: int = STE
     seeds = counts.crossJoin(F.broadcast(totals)).select(
         "host", (F.col("trust") / F.col("all_trust")).alias("trust"),
         (F.col("distrust") / F.col("all_distrust")).alias("distrust"))
-    known = spread(host_edges(parsed), seeds, steps)
+    known = spread(host_edges(parsed), seeds, tolerance)
     distrusted = F.coalesce(F.col("distrust") > F.col("trust") * block_factor, F.lit(False))
     return (ruled.select("page_id", "host", "path", "found").join(known, "host", "left")
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
