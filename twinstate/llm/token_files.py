@@ -51,6 +51,9 @@ _LOWEST = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 #: Words that a task remembers with their ids.
 _KNOWN_WORDS = 400_000
+#: New words and bytes of texts that it encodes at a time.
+_NEW_WORDS = 5_000
+_GROUP_BYTES = 2 << 20
 #: Where splitting a text at its spaces would change the ids: white space around a space.
 _WIDE_SPACE = re.compile(r"\s (?=\s|\Z)")
 
@@ -80,6 +83,10 @@ class _WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        # A byte-level token has one character for each byte.
+        tokens = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.bytes[list(tokens.values())] = [len(token) for token in tokens]
         self.forget()
 
     def forget(self) -> None:
@@ -87,20 +94,42 @@ class _WordEncoder:
         self.numbers.default_factory = self.numbers.__len__
         self.ends, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of further words.
+
+        Words are joined to texts, as one text takes less time than its words.  Their ends in
+        it follow from the lengths of the tokens.
+        """
+        starts = [k for k, word in enumerate(words) if k == 0 or word[:1] != " "]
+        texts = ["".join(words[a:b]) for a, b in zip(starts, [*starts[1:], None])]
+        if any(map(_WIDE_SPACE.search, texts)):
+            texts = words
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
+        ends = np.searchsorted(np.append(0, np.cumsum(self.bytes[ids])), np.cumsum([len(w.encode()) for w in words]))
+        self.ends = np.append(self.ends, self.ends[-1] + ends)
+        self.flat = np.append(self.flat, ids)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.numbers) > _KNOWN_WORDS:
             self.forget()
-        known = len(self.numbers)
         words = [_words(text) for text in texts]
         used = [np.fromiter(map(self.numbers.__getitem__, w), np.int64, len(w)) for w in words]
-        if len(self.numbers) > known:
-            new = self.tokenizer.encode_batch_fast(list(islice(self.numbers, known, None)), add_special_tokens=False)
-            ids = [encoding.ids for encoding in new]
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids]))
-            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32))
+        new = list(islice(self.numbers, len(self.ends) - 1, None))
+        for k in range(0, len(new), _NEW_WORDS):
+            self._learn(new[k:k + _NEW_WORDS])
         return [self.flat[_ranges(self.ends[u], self.ends[u + 1] - self.ends[u])] for u in used]
 
 
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of a batch, about _GROUP_BYTES at a time."""
+    ends = np.cumsum([len(text.as_buffer()) if text.is_valid else 0 for text in batch.column("text")])
+    cuts = np.flatnonzero(np.diff(ends // _GROUP_BYTES, prepend=0))
+    for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+        part = batch.slice(a, b - a)
+        yield part.column("doc_id").to_pylist(), part.column("text").to_pylist()
+
+
 def _encode_runs(tokenizer, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _WordEncoder(tokenizer.value)
@@ -114,8 +143,8 @@ def _encode_runs(tokenizer, end_id: int):
                     pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))],
                 names=["part", "first", "doc_ids", "lengths", "ids"])
 
-        for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+        for group, texts in chain.from_iterable(map(_groups, batches)):
+            for doc_id, ids in zip(group, encoder.encode(texts)):
                 if parts and size + len(ids) >= BLOCK_IDS:
                     yield run()
                     first, size, doc_ids, parts = first + size, 0, [], []
@@ -159,10 +188,10 @@ class Coder:
         self.ids = np.array(list(shares), np.uint32)
         self.share = np.array(list(shares.values()), np.uint64)
         self.start = np.cumsum(self.share) - self.share
-        self.bits = np.uint64(int(self.share.sum()).bit_length() - 1)
+        self.bits = np.uint64(max(int(self.share.sum()).bit_length() - 1, 0))
         self.full = (_LOWEST >> self.bits << _WORD) * self.share
         self.at = np.repeat(np.arange(len(self.ids), dtype=np.uint32), self.share.astype(np.int64))
-        self.common = self.ids[self.share.argmax()]
+        self.common = self.ids[self.share.argmax()] if shares else 0
 
     def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """States (segment, lane) at each checkpoint, words in each segment, and all words."""
