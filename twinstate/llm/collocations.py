@@ -39,7 +39,7 @@ REPORTED = 2000
 #: A phrase that never occurs without its parts scores half of this.
 SCALE = 2_000_000
 #: Bytes of text in one block, and uses of words for each range of phrases.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 10 << 20
 RANGE_WORDS = 1_000_000
 _GROUPS = 64
 
