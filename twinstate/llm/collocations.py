@@ -47,19 +47,22 @@ _TO_WORDS = bytes.maketrans(b".,;:!?\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\
 _BLOCK_TYPE = pa.schema([("block", pa.int64()), ("places", pa.binary()), ("size", pa.int64()), ("words", pa.list_(pa.struct(
     [("lang", pa.string()), ("word", pa.binary()), ("uses", pa.int64())])))])
 _BLOCKS = "block bigint, places binary, size bigint, words array<struct<lang:string,word:binary,uses:bigint>>"
-_PIECES = "range bigint, numbers array<bigint>, sizes array<bigint>, arcs binary"
+_PIECES = "range bigint, sizes array<bigint>, numbers binary, arcs binary"
 _PHRASES = "phrase array<bigint>, uses bigint"
 
 #: For each arc of a level, the arc before it, its word and its count.
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values, np.uint32), codec="zstd", asbytes=True)
+def _pack(*columns: np.ndarray) -> bytes:
+    """Integers of 64 bits, compressed with all lowest bytes first, then the next ones."""
+    planes = np.ascontiguousarray(np.concatenate(columns).astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, decompressed_size=4 * size, codec="zstd", asbytes=True), np.uint32).astype(np.int64)
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=8 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,23 +156,25 @@ def _build_pieces(total: int, ranges: int):
                 levels = merge_arcs(text_arcs(rank[places]), len(numbers))
                 for number, piece in _cut(levels, numbers / total, uses[order] / total, ranges):
                     used, word = np.unique(np.concatenate([level[1] for level in piece]), return_inverse=True)
-                    arcs = np.concatenate([np.concatenate([level[0] for level in piece]), word,
-                                           np.concatenate([level[2] for level in piece])])
+                    before, uses_of = (np.concatenate([level[k] for level in piece]) for k in (0, 2))
+                    # Both rise steadily, so their steps are small.
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([number]), pa.array([numbers[used]]), pa.array([[len(level[0]) for level in piece]]),
-                        pa.array([_pack(arcs)])], names=["range", "numbers", "sizes", "arcs"])
+                        pa.array([number]), pa.array([[len(used), *(len(level[0]) for level in piece)]]),
+                        pa.array([_pack(np.diff(numbers[used], prepend=0))]),
+                        pa.array([_pack(np.diff(before, prepend=0), word, uses_of)])], names=["range", "sizes", "numbers", "arcs"])
     return build
 
 
 def _merge_pieces(least: int):
     def merge(pieces: pa.Table) -> pa.Table:
         """Phrases of one range with enough uses, from the pieces of all blocks."""
-        numbers = np.unique(np.concatenate([n.values.to_numpy() for n in pieces.column("numbers")]))
+        sizes_of = pieces.column("sizes").to_pylist()
+        numbers_of = [_unpack(packed.as_py(), sizes[0]).cumsum() for packed, sizes in zip(pieces.column("numbers"), sizes_of)]
+        numbers = np.unique(np.concatenate(numbers_of))
         parts, passed = [[] for _ in range(LONGEST)], [0] * (LONGEST + 1)
-        for own, sizes, packed in zip(*(pieces.column(c) for c in ("numbers", "sizes", "arcs"))):
-            sizes = sizes.as_py()
+        for own, (_, *sizes), packed in zip(numbers_of, sizes_of, pieces.column("arcs")):
             before, word, uses = np.split(_unpack(packed.as_py(), 3 * sum(sizes)), 3)
-            word = np.searchsorted(numbers, own.values.to_numpy())[word]
+            before, word = before.cumsum(), np.searchsorted(numbers, own)[word]
             ends = np.cumsum(sizes)
             for k, (end, size) in enumerate(zip(ends, sizes)):
                 parts[k].append((before[end - size:end] + (passed[k] if k else 0), word[end - size:end], uses[end - size:end]))
