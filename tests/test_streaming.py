@@ -50,10 +50,9 @@ def batch_rows(spark, data_dir, tmp_path_factory):
 def test_stream_equals_batch(spark, data_dir, tmp_path, batch_rows, parts):
     folder = os.path.join(data_dir, "odd")
     src = _land(folder, str(tmp_path / "landing"), parts)
-    paths, _ = jobs.run_dataflow_stream(spark, src, str(tmp_path / "out"))
-    got = _rows(jobs.read_sink(spark, paths.alerts).unionByName(jobs.read_sink(spark, paths.twins)))
-    assert got == batch_rows[0]
-    quarantine = sorted(map(repr, spark.read.parquet(paths.quarantine).select("seq", "reason").collect()))
+    log = jobs.run_dataflow_stream(spark, src, str(tmp_path / "out"))
+    assert _rows(log.outputs()) == batch_rows[0]
+    quarantine = sorted(map(repr, log.quarantine().select("seq", "reason").collect()))
     assert quarantine == batch_rows[1]
 
 
@@ -62,13 +61,13 @@ def test_stream_restart_has_no_loss_or_duplicates(spark, data_dir, tmp_path, bat
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     for first, upto in ((0, 2), (2, 3), (3, 6)):
         src = _land(folder, landing, 6, first, upto)
-        paths, _ = jobs.run_dataflow_stream(spark, src, out)
-    got = _rows(jobs.read_sink(spark, paths.alerts).unionByName(jobs.read_sink(spark, paths.twins)))
-    assert got == batch_rows[0]
+        log = jobs.run_dataflow_stream(spark, src, out)
+    assert _rows(log.outputs()) == batch_rows[0]
 
 
 def test_late_landing_records_are_applied(spark, tmp_path):
-    """The desired feed lands ahead of the reported one; no report is lost."""
+    """The desired feed lands ahead of the reported one; no report is lost.  With the
+    feeds complete, its command waits for the reports before it; otherwise they come late."""
     def land(channel, number, seq, wind):
         payload = (f'{{"timestamp":"{["0001-01-01", "9999-12-31"][seq % 2]}T00:00:00Z","wind_speed_mph":{wind},'
                    f'"power":"ON","type":"{channel.upper()}"}}')
@@ -84,8 +83,11 @@ def test_late_landing_records_are_applied(spark, tmp_path):
         land("reported", number, number + 1, 20 + number)
     src = jobs.StreamSources(reported=str(tmp_path / "landing" / "reported"),
                              desired=str(tmp_path / "landing" / "desired"), files_per_batch=1)
-    paths, _ = jobs.run_dataflow_stream(spark, src, str(tmp_path / "out"))
-    assert sorted(r.seq for r in jobs.read_sink(spark, paths.twins).collect()) == [2, 3, 4, 10]
+    log = jobs.run_dataflow_stream(spark, src, str(tmp_path / "out"))
+    assert [r.seq for r in log.updates().collect()] == [10]
+    land("reported", 4, 5, 30)
+    log = jobs.run_dataflow_stream(spark, src, str(tmp_path / "out"))
+    assert sorted((r.seq, r.reported_wind_speed_mph) for r in log.updates().collect()) == [(5, 30.0), (10, 23.0)]
 
 
 def test_failing_run_names_the_lowest_invalid_record(spark, data_dir, tmp_path):

@@ -86,25 +86,28 @@ def _tagged(inputs: DataFrame) -> DataFrame:
             .withColumn("_ord", F.col("seq"))
             .withColumn("_slot", _slot(F.col("type")))
             .withColumn("_state", state_of())
-            .withColumn("_t", micros(F.col("record_ts"))))
+            .withColumn("_t", micros(F.col("clock_ts" if "clock_ts" in inputs.columns else "record_ts"))))
 
 
 def _seeded(inputs: DataFrame, initial: DataFrame | None) -> DataFrame:
     """Twin inputs, preceded per key by pseudo-inputs that restore a stored
-    twin (``device_key, desired, reported, restored_at``)."""
+    twin (``device_key, desired, reported, restored_at`` and, if the twin's last
+    input is known, ``last_seq, last_record_ts``)."""
     rows = _tagged(inputs).withColumn("_real", F.lit(True))
     if initial is None:
         return rows.withColumn("_chunk_hint", F.lit(None).cast("int"))
     rows = rows.withColumn("_chunk_hint", F.lit(None).cast("int"))
-    cols = rows.columns
+    cols = [c for c in rows.columns if c != "clock_ts"]
+    rows = rows.select(*cols)
+    known = "last_seq" in initial.columns
 
     def pseudo(slot: str, state_col: str, sub: int) -> DataFrame:
         seeded = initial.filter(F.col(state_col).isNotNull())
         out = seeded.select(
             "device_key",
-            F.lit(None).cast("long").alias("seq"),
+            (F.col("last_seq") if known else F.lit(None)).cast("long").alias("seq"),
             F.lit(None).cast("string").alias("channel"),
-            F.col("restored_at").alias("record_ts"),
+            F.col("last_record_ts" if known else "restored_at").alias("record_ts"),
             *[F.col(state_col)[f].alias(f) for f in STATE_FIELDS],
             F.lit(0).alias("_phase"), F.lit(sub).cast("long").alias("_ord"),
             F.lit(slot).alias("_slot"), F.col(state_col).alias("_state"),
@@ -217,6 +220,35 @@ def twin_updates_with_ttl(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
     return select_updates(_updates(states))
 
 
+def twin_changes(states: DataFrame, until_us: int, *, ttl_days: float | None = TTL_DAYS,
+                 sweep_minutes: float = SWEEP_PERIOD_MINUTES, chunking: Chunking = SINGLE) -> DataFrame:
+    """All that twin inputs (:func:`twin_states`) lead to, told apart by ``kind``.
+
+    ``update``   a twin that is published after an input
+    ``expired``  a twin that a sweep deletes before the key's next input or, without one,
+                 up to ``until_us``; ``seq`` and ``record_ts`` are those of its last input
+    ``twin``     a key's twin at ``until_us``, untouched ones included
+
+    A twin is deleted by the first sweep after its last input at which its report is
+    ``ttl_days`` old; ``swept_at`` is that sweep's time.
+    """
+    period_us = int(round(sweep_minutes * MICROS_PER_MINUTE))
+    rows = scan.previous(states, ORDER, ["_t"], chunking, prefix="_next", following=True)
+    swept = F.lit(None).cast("long")
+    if ttl_days is not None:
+        due = ceil_to(instant_micros(F.col("_reported.timestamp")) + F.lit(int(round(ttl_days * MICROS_PER_DAY))), period_us)
+        swept = F.when(due.isNotNull(), F.greatest(due, floor_to(F.col("_t"), period_us) + F.lit(period_us)))
+    expired = F.coalesce(swept <= F.coalesce(F.col("_next_t"), F.lit(until_us)), F.lit(False))
+    desired, reported = F.col("_desired").isNotNull(), F.col("_reported").isNotNull()
+    kinds = F.array_compact(F.array(
+        F.when(F.col("_real") & desired & reported, "update"), F.when(expired, "expired"),
+        F.when(F.col("_next_t").isNull() & ~expired & (desired | reported), "twin")))
+    return rows.select(
+        "device_key", "seq", "channel", "record_ts", F.timestamp_micros("_t").alias("clock_ts"),
+        F.when(expired, F.timestamp_micros(swept)).alias("swept_at"), F.col("_desired").alias("desired"),
+        F.col("_reported").alias("reported"), F.explode(kinds).alias("kind"))
+
+
 def twin_table(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
                sweep_minutes: float = SWEEP_PERIOD_MINUTES,
                chunking: Chunking = SINGLE, initial: DataFrame | None = None) -> DataFrame:

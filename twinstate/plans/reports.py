@@ -23,7 +23,7 @@ from twinstate.schemas import DESIRED, RAW_COLUMNS, REPORTED
 from twinstate.sources.feeds import distinct_records, feed_paths, read_feed
 from twinstate.sources.keyed_lines import ingest_lines
 from twinstate.sources.topic_log import number_arrivals, read_topic_log
-from twinstate.sources.twin_store import decode_twin_store, flatten_twins
+from twinstate.sources.twin_store import decode_twin_store, flatten_twins, initial_twins
 
 
 # Feeds and codec -----------------------------------------------------------
@@ -231,11 +231,7 @@ def twin_table_merge(spark: SparkSession, folder: str, ttl_days: float = 7,
 
 def restored_twins(t: Tables) -> DataFrame:
     """Stored twins as initial twin state (rejected documents start empty)."""
-    decoded, _ = decode_twin_store(t.twin_store)
-    return decoded.select("device_key",
-                          F.when(F.col("desired_present"), F.col("desired")).alias("desired"),
-                          F.when(F.col("reported_present"), F.col("reported")).alias("reported"),
-                          F.col("dumped_at").alias("restored_at"))
+    return initial_twins(decode_twin_store(t.twin_store)[0])
 
 
 def twin_store_restore(spark: SparkSession, folder: str, ttl_days: float = 7) -> DataFrame:

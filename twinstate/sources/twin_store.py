@@ -48,6 +48,13 @@ def decode_twin_store(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     return twins, rejects
 
 
+def initial_twins(decoded: DataFrame) -> DataFrame:
+    """Decoded twins as the state that a run starts from."""
+    return decoded.select(
+        "device_key", *[F.when(F.col(f"{slot}_present"), F.col(slot)).alias(slot) for slot in ("desired", "reported")],
+        F.col("dumped_at").alias("restored_at"))
+
+
 def flatten_twins(twins: DataFrame) -> DataFrame:
     """The flat columns of decoded twins."""
     return twins.select(

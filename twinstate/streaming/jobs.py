@@ -1,30 +1,25 @@
 """Streaming jobs over the two feeds (and hand-fed files).
 
-Every job is one or more streaming queries with a checkpoint each; file
-sinks are exactly-once per query, so a query stopped and started again on
-the same checkpoint resumes from its saved progress and state with no
-loss or duplicates.  The ``run_*`` helpers process what is available
-(``availableNow``) and wait for it; ``start_*`` helpers return the running
-query for long-lived deployments.
+Jobs with twins keep them in a :class:`~twinstate.streaming.twin_log.TwinLog`.
+Every other job is one or more streaming queries with a checkpoint each; file
+sinks are exactly-once per query.  A job stopped and started again on the same
+folder resumes from its saved progress and state with no loss or duplicates.
+All of them process what is available (``availableNow``) and wait for it.
 """
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twinstate.functions.instants import utc_hour_start
-from twinstate.functions.shipping import ship_by_value
-
 from twinstate.operators import routing, twins, validate
-from twinstate.plans.dataflow import alert_rows, output_paths, twin_rows
-from twinstate.schemas import DESIRED, OUTPUT_COLUMNS, REPORTED, UPDATE_COLUMNS
+from twinstate.schemas import DESIRED, OUTPUT_COLUMNS, REPORTED
 from twinstate.sources.feeds import read_feed
 from twinstate.sources.keyed_lines import clean_lines
-from twinstate.streaming.twin_state import OUTPUT_SCHEMA, STATE_SCHEMA, twin_state_function
+from twinstate.streaming.twin_log import TwinLog
 
 
 @dataclass(frozen=True)
@@ -82,49 +77,12 @@ def _await(queries: list[StreamingQuery], timeout_s: float | None) -> None:
             raise q.exception()
 
 
-def _drain(queries: list[StreamingQuery]) -> None:
-    """Process everything available on continuously triggered queries, then
-    stop them (queries with processing-time timeouts keep running batches
-    for their timers and never end on their own)."""
-    for q in queries:
-        idle = 0
-        while q.isActive and idle < 3:
-            time.sleep(1.0)
-            status = q.status
-            busy = status["isDataAvailable"] or q.lastProgress is None
-            idle = 0 if busy else idle + 1
-    for q in queries:
-        q.stop()
-        if q.exception() is not None:
-            raise q.exception()
-
-
 def stream_commands(raw: DataFrame) -> DataFrame:
     """Shutdown commands of a raw stream; redelivered copies dropped."""
     checked = validate.check_records(raw)
     return routing.shutdown_commands(routing.detect_high_wind(checked)).dropDuplicates(["seq"])
 
 
-def stream_twin_updates(raw: DataFrame, *, ttl_days: float | None = 7,
-                        sweep_minutes: float = 5, clock: str = "record") -> DataFrame:
-    """Twin updates of a raw stream from keyed state (``applyInPandasWithState``)."""
-    ship_by_value()
-    inputs = (routing.merge_inputs(validate.check_records(raw)).dropDuplicates(["seq"])
-              .withColumn("wind_null", F.col("wind_speed_mph").isNull()))
-    timeout = "ProcessingTimeTimeout" if clock == "wall" and ttl_days is not None \
-        else "NoTimeout"
-    out = inputs.groupBy("device_key").applyInPandasWithState(
-        twin_state_function(ttl_days, sweep_minutes, clock), OUTPUT_SCHEMA, STATE_SCHEMA,
-        "append", timeout)
-    # Arrow turns NaN into null on the way back from pandas; the flag says
-    # which missing values were null, the others are NaN readings.
-    for slot in ("desired", "reported"):
-        wind = f"{slot}_wind_speed_mph"
-        out = out.withColumn(wind, F.when(~F.col(f"{slot}_wind_null"), F.coalesce(
-            F.col(wind), F.lit(float("nan")))))
-    return out.select(*UPDATE_COLUMNS)
-
-
 def stream_quarantine(raw: DataFrame) -> DataFrame:
     """Invalid records of a raw stream with their reason, copies dropped."""
     return validate.quarantined(validate.check_records(raw)).dropDuplicates(["seq"])
@@ -136,50 +94,24 @@ def _stop_at_first_invalid(batch: DataFrame, batch_id: int) -> None:
         raise validate.InvalidRecordError(f"invalid record: seq={bad[0]} reason={bad[1]}")
 
 
-def run_dataflow_stream(spark: SparkSession, src: StreamSources, out_dir: str, *,
-                        ttl_days: float | None = 7, sweep_minutes: float = 5,
-                        clock: str = "record", on_error: str = "quarantine",
-                        timeout_s: float | None = 600, available_now: bool = True):
-    """The whole dataflow as three streaming queries (alerts, twin updates,
-    quarantine), each with its own checkpoint below ``out_dir``.
+def run_dataflow_stream(spark: SparkSession, src: StreamSources, out_dir: str, *, on_error: str = "quarantine",
+                        finish: bool = True, timeout_s: float | None = 600, **options) -> TwinLog:
+    """The whole dataflow over everything that is available: alerts, twin updates, deleted
+    twins and quarantine, in a :class:`TwinLog` that takes the further ``options``.
 
-    With the wall clock the queries run on a one-second trigger so that
-    expiry timers fire; they are drained and stopped here unless
-    ``timeout_s`` is None, which leaves them running for the caller.
+    A run on the same folder resumes where the last one ended.  ``finish=False`` keeps
+    records waiting that the other feed has not reached yet.
 
     Under ``on_error="fail"`` everything that is available is checked first; a
     batch with invalid records stops the run with an error naming the lowest
-    ``seq`` among them, before anything of that run is published.  Later
-    arrivals are checked as they are processed.
+    ``seq`` among them, before anything of that run is published.
     """
-    base = out_dir.rstrip("/")
-    paths = output_paths(base)
-    if clock == "wall":
-        available_now = False
     raw = read_stream(spark, src)
     if on_error == "fail":
         _await([validate.check_records(raw).writeStream.foreachBatch(_stop_at_first_invalid)
-                .option("checkpointLocation", f"{base}/_checkpoints/checks")
+                .option("checkpointLocation", f"{out_dir.rstrip('/')}/checks")
                 .trigger(availableNow=True).start()], timeout_s)
-        stop = F.when(F.col("reason").isNotNull(), F.raise_error(
-            F.concat(F.lit("invalid record: seq="), F.col("seq").cast("string"),
-                     F.lit(" reason="), F.col("reason"))))
-        raw = (validate.check_records(raw).filter(stop.isNull())
-               .select("channel", "seq", "device_key", "record_ts", "payload"))
-    queries = [
-        _write(alert_rows(stream_commands(raw)), paths.alerts, f"{base}/_checkpoints/alerts",
-               "alerts", available_now),
-        _write(twin_rows(stream_twin_updates(raw, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
-                                             clock=clock)),
-               paths.twins, f"{base}/_checkpoints/twins", "twins", available_now),
-        _write(stream_quarantine(raw), paths.quarantine, f"{base}/_checkpoints/quarantine",
-               "quarantine", available_now),
-    ]
-    if available_now:
-        _await(queries, timeout_s)
-    elif timeout_s is not None:
-        _drain(queries)
-    return paths, queries
+    return TwinLog(spark, out_dir, **options).run(raw, finish=finish, timeout_s=timeout_s)
 
 
 def read_sink(spark: SparkSession, path: str, columns=OUTPUT_COLUMNS) -> DataFrame:
@@ -210,23 +142,17 @@ def run_quarantine_stream(spark: SparkSession, src: StreamSources, out_dir: str,
     return f"{base}/quarantine"
 
 
-def run_encoded_sink(spark: SparkSession, src: StreamSources, out_dir: str, *, kind: str,
-                     timeout_s: float | None = 600) -> str:
-    """Publish shutdown commands (``kind="alerts"``) or twin updates without
-    expiry (``kind="twins"``) as keyed JSON records to an append-only sink.
+def run_encoded_alerts(spark: SparkSession, src: StreamSources, out_dir: str, *,
+                       timeout_s: float | None = 600) -> str:
+    """Publish shutdown commands as keyed JSON records to an append-only sink.
 
     Each record keeps its source position (``seq``) and record time.
     """
-    from twinstate.plans.reports import shutdown_payloads, twin_payloads
+    from twinstate.plans.reports import shutdown_payloads
     base = out_dir.rstrip("/")
-    raw = read_stream(spark, src, reported_only=(kind == "alerts"))
-    if kind == "alerts":
-        rows = shutdown_payloads(stream_commands(raw))
-    else:
-        rows = twin_payloads(stream_twin_updates(raw, ttl_days=None))
-    sink = f"{base}/{kind}"
-    _await([_write(rows, sink, f"{base}/_checkpoints/{kind}", kind)], timeout_s)
-    return sink
+    rows = shutdown_payloads(stream_commands(read_stream(spark, src, reported_only=True)))
+    _await([_write(rows, f"{base}/alerts", f"{base}/_checkpoints/alerts", "alerts")], timeout_s)
+    return f"{base}/alerts"
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
