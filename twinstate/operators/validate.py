@@ -49,14 +49,15 @@ def _bind(df: DataFrame, keep: list[str], value: Column, name: str) -> DataFrame
     return df.select(*keep, F.explode(F.array(value)).alias(name))
 
 
-def check_records(raw: DataFrame, threshold: float = WIND_LIMIT_MPH) -> DataFrame:
+def check_records(raw: DataFrame, threshold: float = WIND_LIMIT_MPH, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw records plus decoded fields, ``decoded``, ``dangerous``,
-    ``reason`` and ``route`` (``reject``, ``alert`` or ``twin``).
+    ``reason`` and ``route`` (``reject``, ``alert`` or ``twin``).  ``extra``
+    names further columns of ``raw`` to keep.
 
     The payload is parsed, checked and routed exactly once per row (see
     :func:`_bind`); everything stays in generated JVM code.
     """
-    keep = list(RAW_COLUMNS)
+    keep = [*RAW_COLUMNS, *extra]
     parsed = _bind(raw, keep, parse_state(F.col("payload")), "_parsed")
     p = F.col("_parsed")
     staged = _bind(parsed, keep, F.struct(state_error(F.col("payload"), p).alias("err"),

@@ -18,6 +18,7 @@ from twinstate.operators import (activity, alerts, models, quality, routing, sca
 from twinstate.operators.scan import plan_chunking
 from twinstate.plans import dataflow
 from twinstate.plans.tables import Tables
+from twinstate.plans.topic_dataflow import read_messages, run_topic_dataflow
 from twinstate.session import run_dir
 from twinstate.schemas import DESIRED, RAW_COLUMNS, REPORTED
 from twinstate.sources.feeds import distinct_records, feed_paths, read_feed
@@ -437,6 +438,12 @@ def topic_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
         time_chunking=plan_chunking(rows.select("device_key", micros(F.col("record_ts")).alias("t")), "t"))
 
 
+def topic_log_twin_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Shutdown commands and twin updates of the broker topics, published as messages and read back."""
+    paths = run_topic_dataflow(topic_log_ingest(spark, folder), run_dir(spark, "topic-dataflow"))
+    return read_messages(spark, paths)
+
+
 # Hand-fed files --------------------------------------------------------------
 
 def keyed_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Records of message-broker topics, with one arrival order for each device.
+"""Records of message-broker topics: read with one arrival order for each device, and
+written as key, value and headers.
 
 A broker orders records within a partition only, by offset.  Partitions are merged by
 record time.  Since producers' clocks can fall back, a record counts as no earlier than
@@ -7,7 +8,7 @@ those before it in its partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from twinstate.functions.instants import micros
 from twinstate.operators import scan
@@ -50,3 +51,23 @@ def number_arrivals(rows: DataFrame, *, offset_chunking: Chunking = SINGLE,
                .withColumn("arrival_ts", F.lit(None).cast("timestamp"))
                .withColumn("arrival", F.lit(None).cast("long")))
     return numbered.select(*_COLUMNS).unionByName(unkeyed.select(*_COLUMNS))
+
+
+_HEADERS = {"source-topic": "string", "source-partition": "int", "source-offset": "bigint", "source-time-us": "bigint"}
+
+
+def to_messages(rows: DataFrame, value: Column) -> DataFrame:
+    """``key, value, headers`` as a broker takes them; the headers name the record that
+    caused the message (``source`` with topic, partition and offset) and its time."""
+    texts = [F.col("source.topic"), F.col("source.partition"), F.col("source.offset"), micros(F.col("record_ts"))]
+    headers = F.array(*[F.struct(F.lit(name).alias("key"), text.cast("string").cast("binary").alias("value"))
+                        for name, text in zip(_HEADERS, texts)])
+    return rows.select(F.col("device_key").alias("key"), value.alias("value"), headers.alias("headers"))
+
+
+def from_messages(messages: DataFrame) -> DataFrame:
+    """``topic, partition, offset, device_key, record_ts`` of the causing record, and the ``value``."""
+    read = F.map_from_entries("headers")
+    topic, partition, offset, time_us = (read[name].cast("string").cast(kind) for name, kind in _HEADERS.items())
+    return messages.select(topic.alias("topic"), partition.alias("partition"), offset.alias("offset"),
+                           F.col("key").alias("device_key"), F.timestamp_micros(time_us).alias("record_ts"), "value")
