@@ -1,8 +1,8 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped into lines, one for each block of the page.  Menus, footers,
-adverts, forms, comments and other parts that the markup names as secondary become
-empty lines.  Sums of text length over a sliding window of lines then rise sharply
+adverts, comments and other parts that the markup names as secondary become empty lines,
+and so do forms, unless they wrap a text.  Sums of text length over a sliding window of lines then rise sharply
 where the main text begins (a surge) and fall to nothing where it ends (a dive).
 A rise counts once a window holds a sentence, or as much as the page's highest window
 if no window does.  All lines from the first surge to the last dive are kept, and so are
@@ -38,55 +38,93 @@ MENU_LINES = 3
 #: Characters that stand between the links of a menu.
 SEPARATORS = " \t\r\n\xa0|/\\·•»«›‹>-–—,:"
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
+_TAG_START = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+_ATTRIBUTES = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is no text of the page.
-RAW = frozenset("script style noscript template svg math iframe object canvas title select textarea head".split())
+RAW = frozenset("script style noscript template svg annotation annotation-xml iframe object canvas title select textarea head".split())
 #: Elements that flow within a line.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-    "strike strong sub sup time tt u var wbr img".split())
+    "strike strong sub sup time tt u var wbr img "
+    "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
-SECONDARY = frozenset("nav footer aside form menu dialog button".split())
+SECONDARY = frozenset("nav footer aside menu dialog button".split())
 #: Elements whose articles are teasers, unless the element was left open.
 TEASING = frozenset("nav footer aside menu dialog".split())
-#: Words in class, id or role that name a secondary part wherever it stands.
+#: Elements of running text, which names seldom make secondary within an article.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre section table".split())
+#: Characters of text for each visible control, from which a form is a wrapper around a page.
+FORM_TEXT = 200
+#: Words in class, id or role that name a secondary part.
 SECONDARY_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr comment "
     "comments commentlist disqus replies respond newsletter subscribe share sharing social related recommended "
     "popup modal breadcrumb breadcrumbs pagination sidebar complementary navigation nav navbar menu footer "
     "contentinfo notice alert login signup paywall".split())
-#: Words that do so only outside an article, where a header may hold the title.
+#: Those of them that do so for running text in an article and for wrappers, too.
+SURE_NAMES = frozenset("comment comments cookie cookies advert ad ads".split())
+#: Words that name a secondary part only outside an article, where a header may hold the title.
 OUTER_NAMES = frozenset("header banner masthead topbar toolbar search widget widgets".split())
-#: Words that mark a wrapper around other parts, whatever else its name says.
-WRAPPER_NAMES = frozenset("has with no without wrapper wrap layout main content page article container".split())
+#: Words that say nothing about a part.  With any other word, as in "social-history", a label names a topic.
+PLAIN_NAMES = frozenset(
+    "area articles bar block bottom box btn button buttons card cards form global group head icons inner item items left "
+    "link links list message panel posts right row section site slot stories text title top unit zone".split())
+#: Words that mark a wrapper around other parts.
+WRAPPER_NAMES = frozenset("wrapper wrap layout main content page article container".split())
 
 
 def _secondary(name: str, attributes: str, in_main: bool) -> bool:
     if name in SECONDARY or (name == "header" and not in_main):
         return True
-    if name in MAIN or name in ("html", "body") or "=" not in attributes:
+    if name in MAIN or name in ("html", "body", "form") or "=" not in attributes:
         return False
+    known = SECONDARY_NAMES | OUTER_NAMES | PLAIN_NAMES
     for found in _NAMES.findall(attributes):
         for label in "".join(found).lower().split():
-            words = set(re.split(r"[-_]+", label))
-            if words & {"comment", "comments", "cookie", "advert", "ad", "ads"} and not words & {"has", "no", "with"}:
+            words = {word for word in re.split(r"[-_]+", label) if not word.isdigit()} - {""}
+            if words & SURE_NAMES and words <= known | WRAPPER_NAMES:
                 return True
-            if words & (SECONDARY_NAMES if in_main else SECONDARY_NAMES | OUTER_NAMES) and not words & WRAPPER_NAMES:
+            if (words & (SECONDARY_NAMES if in_main else SECONDARY_NAMES | OUTER_NAMES) and words <= known
+                    and not (in_main and name in PROSE)):
                 return True
     return False
 
 
+class _Tags:
+    """Finds the tags of a page, each part of which is read a bounded number of times."""
+
+    def __init__(self, page: str):
+        self.page, self.quotes = page, True
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """Start, end, whether it closes, name and attributes of the next tag; comments have no name."""
+        begin = _TAG_START.search(self.page, at)
+        if begin is None:
+            return None
+        if begin[0] == "<!--":
+            end = self.page.find("-->", begin.end())
+            return begin.start(), end + 3 if end >= 0 else len(self.page), False, "", ""
+        # A quotation mark without its counterpart would be looked for again in every tag.
+        found = _ATTRIBUTES.match(self.page, begin.end()) if self.quotes and begin[2] else None
+        self.quotes = self.quotes and (found is not None or not begin[2])
+        end = found.end() if found else self.page.find(">", begin.end()) + 1
+        if not end:
+            return None
+        return begin.start(), end, bool(begin[1]), (begin[2] or "").lower(), self.page[begin.end():end - 1]
+
+
 def _closed(page: str, name: str) -> set[int]:
     """Ends of those start tags of an element that have an end tag."""
-    begun, closed = [], set()
-    for tag in _TAG.finditer(page):
-        if (tag[2] or "").lower() == name:
-            if not tag[1]:
-                begun.append(tag.end())
+    begun, closed, tags, at = [], set(), _Tags(page), 0
+    while tag := tags.after(at):
+        _, at, closing, found, _ = tag
+        if found == name:
+            if not closing:
+                begun.append(at)
             elif begun:
                 closed.add(begun.pop())
     return closed
@@ -100,6 +138,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     in_link = False
     skipped, depth, begun = "", 0, 0  # secondary element being passed over, how deep it nests, where it began
     closed: dict[str, set[int]] = {}
+    forms: list[list[int]] = []  # the open form's first line and its visible controls
+    endless: set[str] = set()  # elements without text of the page that do not end
+    tags = _Tags(page)
 
     def left_open() -> bool:
         if skipped in TEASING and skipped not in closed:
@@ -112,6 +153,14 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         pieces.clear()
         unlinked = 0
 
+    def end_form() -> None:
+        """Empty the lines of a form, unless it wraps a text."""
+        end_line()
+        first, controls = forms.pop()
+        size = sum(characters for _, characters, _ in lines[first:])
+        if size < max(SENTENCE, FORM_TEXT * controls):
+            lines[first:] = [("", 0, False)] * (len(lines) - first)
+
     def add(text: str) -> None:
         nonlocal unlinked
         if text and not skipped:
@@ -119,15 +168,20 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             if not in_link:
                 unlinked += len(html.unescape(text).strip(SEPARATORS))
 
-    while tag := _TAG.search(page, at):
-        add(page[at:tag.start()])
-        at = tag.end()
-        closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
+    while tag := tags.after(at):
+        start, end, closing, name, attributes = tag
+        add(page[at:start])
+        at = end
         if not name:
             continue
+        if forms and not closing and (name in ("select", "textarea", "button") or name == "input" and "hidden" not in attributes.lower()):
+            forms[-1][1] += 1
         if name in RAW and not closing and not attributes.endswith("/"):
-            end = re.compile(rf"</{re.escape(name)}\s*>" + ("|(?=<body)" if name == "head" else ""), re.I).search(page, at)
-            at = end.end() if end else (at if name == "head" else len(page))
+            if name not in endless:
+                close = re.compile(rf"</{re.escape(name)}\s*>" + ("|(?=<body)" if name == "head" else ""), re.I).search(page, at)
+                at = close.end() if close else (at if name == "head" else len(page))
+                if not close:
+                    endless.add(name)
             continue
         if skipped:
             if name == skipped:
@@ -140,7 +194,12 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             in_link = not closing
         if name not in INLINE:
             end_line()
-        if name in MAIN:
+        if name == "form":
+            if closing and forms:
+                end_form()
+            elif not closing and not forms:  # forms do not nest
+                forms.append([len(lines), 0])
+        elif name in MAIN:
             main = max(0, main + (-1 if closing else 1))
         elif not closing and name not in VOID and _secondary(name, attributes, main > 0):
             end_line()
@@ -148,6 +207,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             skipped, depth, begun, in_link = name, 1, at, False
     add(page[at:])
     end_line()
+    if forms:
+        end_form()
     return lines
 
 
