@@ -169,7 +169,7 @@ def judge(statistics: DataFrame, labels: DataFrame, allowed: float = FALSE_REJEC
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document; languages are the strata."""
     statistics = materialize(text_statistics(
-        read_table(spark, folder, "documents").withColumnRenamed("lang", "stratum"),
+        read_table(spark, folder, "documents").select("doc_id", F.col("lang").alias("stratum"), "text"),
         ["doc_id", "stratum"]), "quality-statistics")
     return judge(statistics, read_table(spark, folder, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -27,8 +27,8 @@ from twinstate.llm.common import materialize, read_table, text_or_empty
 #: Letters of the keyword match in either case; group 2 is the value.
 ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
             r"""([A-Za-z0-9+/_.=-]+)""")
-ACCESS_ID = r"AKIA[A-Z0-9]+"
-HEX_RUN = r"[0-9a-f]+"
+ACCESS_ID = r"AKIA[A-Z0-9]{16,}"
+HEX_RUN = r"[0-9a-f]{24,}"
 LOGIN = (r"""(?i:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?"""
          r"""[A-Za-z0-9@._-]+""")
 ENDPOINT = (r"""(?:(?:https?|ftp|jdbc:[a-z]+|redis|mongodb|postgresql|mysql|amqp)://[^\s"'<>]+"""
@@ -45,11 +45,12 @@ PLACEHOLDER = "[SECRET]"
 # kind code, pattern, cheap pattern that a text must match to be scanned at all
 _SCANS = (
     (0, ASSIGNED, ASSIGNED),
-    (1, ACCESS_ID, "AKIA[A-Z0-9]{16}"),
-    (2, HEX_RUN, "[0-9a-f]{24}"),
+    (1, ACCESS_ID, ACCESS_ID),
+    (2, HEX_RUN, HEX_RUN),
     (_LOGIN, LOGIN, LOGIN),
     (_ENDPOINT, ENDPOINT, ENDPOINT),
-    (_MIXED, MIXED_TOKEN, MIXED_TOKEN),
+    # Endpoints and logins are passed over whole: their own text is no candidate.
+    (_MIXED, f"{ENDPOINT}|{LOGIN}|{MIXED_TOKEN}", MIXED_TOKEN),
 )
 
 
@@ -71,11 +72,9 @@ def _matches(text: Column, kind: int, pattern: str, needs: str) -> Column:
 
 
 def _holds(kind: Column, piece: Column) -> Column:
-    """Whether a match is long or mixed enough to count as its kind."""
+    """Whether a match counts as its kind: long or mixed enough, and no endpoint or login among candidates."""
     return (F.when(kind == 0, F.length(F.regexp_extract(piece, ASSIGNED, 2)) >= 6)
-            .when(kind == 1, F.length(piece) >= 20)
-            .when(kind == 2, F.length(piece) >= 24)
-            .when(kind == _MIXED, piece.rlike("[a-z]") & piece.rlike("[A-Z]") & piece.rlike("[0-9]"))
+            .when(kind == _MIXED, piece.rlike("^[A-Za-z0-9+/_-]+$") & piece.rlike("[a-z]") & piece.rlike("[A-Z]") & piece.rlike("[0-9]"))
             .otherwise(F.lit(True)))
 
 
