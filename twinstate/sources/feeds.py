@@ -41,10 +41,11 @@ def read_feed(spark: SparkSession, path: str, channel: str, *, stream: bool = Fa
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per delivered record: copies share ``seq`` and are dropped.
 
-    The shuffle is on ``seq``, which spreads evenly however skewed the
-    device keys are.
+    The shuffle spreads evenly however skewed the device keys are.  Copies are
+    whole, so frames without the long payload are compared by all columns,
+    which needs no sort; others by ``seq`` alone.
     """
-    return raw.dropDuplicates(["seq"])
+    return raw.dropDuplicates(["seq"]) if "payload" in raw.columns else raw.distinct()
 
 
 def feed_paths(folder: str) -> tuple[str, str]:
