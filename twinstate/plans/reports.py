@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from twinstate.functions.instants import micros
 from twinstate.functions.json_codec import encode_state, encode_twin
 from twinstate.operators import (activity, alerts, models, quality, routing, scan, sketches,
-                                 twins, validate, wind)
+                                 twin_versions, twins, validate, wind)
 from twinstate.operators.scan import plan_chunking
 from twinstate.plans import dataflow
 from twinstate.plans.tables import Tables
@@ -230,6 +230,36 @@ def twin_table_merge(spark: SparkSession, folder: str, ttl_days: float = 7,
     return twins.flat_twin_table(_stored(swept, f"{base}/table-{batches:04d}"))
 
 
+def twin_expiry_schedule(spark: SparkSession, folder: str, ttl_days: float = 7,
+                         out_dir: str | None = None) -> DataFrame:
+    """When each current twin will be deleted unless its device reports again.
+
+    The twin table and its schedule are written below ``out_dir`` (default: a
+    fresh folder under the shared checkpoint folder); sweeps find their twins
+    there with :func:`twin_versions.read_schedule`.
+    """
+    t = Tables(spark, folder)
+    base = (out_dir or run_dir(spark, "twin-schedule")).rstrip("/")
+    with scan.released():
+        table = _stored(twins.twin_table(t.twin_inputs, ttl_days=ttl_days, chunking=t.chunking), f"{base}/table")
+    twin_versions.write_schedule(twin_versions.expiry_schedule(table, ttl_days=ttl_days), f"{base}/schedule")
+    return twin_versions.read_schedule(spark, f"{base}/schedule")
+
+
+def twin_table_daily_changes(spark: SparkSession, folder: str, ttl_days: float = 7,
+                             out_dir: str | None = None) -> DataFrame:
+    """What changed in the twin table on each day, stored below ``out_dir``.
+
+    :func:`twin_versions.table_of_day` reads the table of any day back from it.
+    """
+    t = Tables(spark, folder)
+    path = f"{(out_dir or run_dir(spark, 'twin-versions')).rstrip('/')}/changes"
+    with scan.released():
+        twin_versions.write_changes(
+            twin_versions.daily_changes(t.twin_inputs, ttl_days=ttl_days, chunking=t.chunking), path)
+    return twin_versions.read_changes(spark, path)
+
+
 def restored_twins(t: Tables) -> DataFrame:
     """Stored twins as initial twin state (rejected documents start empty)."""
     return initial_twins(decode_twin_store(t.twin_store)[0])
