@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from twinstate.functions.instants import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_to, micros,
                                           utc_day)
@@ -95,6 +95,19 @@ def power_on_share_per_device(valid: DataFrame) -> DataFrame:
     return agg.withColumn("on_share", F.col("on_readings") / F.col("readings"))
 
 
+def power_spans(valid: DataFrame, chunking: Chunking) -> DataFrame:
+    """The time (``_t`` to ``next__t``, microseconds) for which each reading's power holds.
+
+    That is until the device's next reading in order of record time; the last one holds
+    for no time and has no row.
+    """
+    reports = (valid.filter((F.col("channel") == REPORTED) & F.col("device_key").isNotNull())
+               .select("device_key", "seq", "power", micros(F.col("record_ts")).alias("_t")))
+    prepared = scan.prepare(reports, ["device_key"], "_t", chunking, distinct_on="seq")
+    return scan.finish(scan.previous(prepared, ["_t", "seq"], ["_t"], chunking, prefix="next_",
+                                      following=True)).filter(F.col("next__t") > F.col("_t"))
+
+
 def turbine_uptime_daily(valid: DataFrame, *, chunking: Chunking = SINGLE) -> DataFrame:
     """Seconds that each device was ON, OFF or in an unknown state, per UTC day.
 
@@ -102,11 +115,7 @@ def turbine_uptime_daily(valid: DataFrame, *, chunking: Chunking = SINGLE) -> Da
     time; the last one holds for no time.  Spans are cut at midnight.  ``chunking``
     cuts on microseconds of the record time.
     """
-    reports = (valid.filter((F.col("channel") == REPORTED) & F.col("device_key").isNotNull())
-               .select("device_key", "seq", "power", micros(F.col("record_ts")).alias("_t")))
-    prepared = scan.prepare(reports, ["device_key"], "_t", chunking, distinct_on="seq")
-    spans = scan.finish(scan.previous(prepared, ["_t", "seq"], ["_t"], chunking, prefix="next_",
-                                      following=True)).filter(F.col("next__t") > F.col("_t"))
+    spans = power_spans(valid, chunking)
 
     def day_of(t):
         return (floor_to(t, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
@@ -125,3 +134,32 @@ def turbine_uptime_daily(valid: DataFrame, *, chunking: Chunking = SINGLE) -> Da
                  seconds(F.col("power").isNull()).alias("unknown_seconds"))
             .select("device_key", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day")).alias("day"),
                     "on_seconds", "off_seconds", "unknown_seconds"))
+
+
+def fleet_running_turbines(valid: DataFrame, *, chunking: Chunking = SINGLE) -> DataFrame:
+    """Lowest, highest and average number of devices that were ON at once, per UTC hour.
+
+    Starts and ends of ON spans are summed up per instant, then added up over time in two
+    levels: within each hour, and over the hours' totals.  Every hour from the first reading to
+    the last has a change of at least zero at its start, so hours without readings have a row.
+    """
+    spans = power_spans(valid, chunking).filter(F.col("power") == "ON")
+    changes = spans.select(F.explode(F.array(
+        F.struct(F.col("_t").alias("t"), F.lit(1).alias("change")),
+        F.struct(F.col("next__t").alias("t"), F.lit(-1).alias("change")))).alias("c")).select("c.*")
+    readings = valid.filter((F.col("channel") == REPORTED) & F.col("device_key").isNotNull())
+    covered = readings.agg(*[floor_to(f(micros(F.col("record_ts"))), MICROS_PER_HOUR).alias(name)
+                             for f, name in ((F.min, "first"), (F.max, "last"))]).where("first IS NOT NULL")
+    hours = covered.select(F.explode(F.sequence("first", "last", F.lit(MICROS_PER_HOUR))).alias("t"), F.lit(0).alias("change"))
+    steps = (changes.unionByName(hours).groupBy("t").agg(F.sum("change").alias("change"))
+             .withColumn("hour", floor_to(F.col("t"), MICROS_PER_HOUR)))
+    # One row for each hour of the whole span of time.
+    before = steps.groupBy("hour").agg(F.sum("change").alias("change")).select("hour", F.coalesce(F.sum("change").over(
+        Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    within = Window.partitionBy("hour").orderBy("t")
+    held = F.coalesce(F.lead("t").over(within), F.col("hour") + F.lit(MICROS_PER_HOUR)) - F.col("t")
+    return (steps.select("hour", F.sum("change").over(within).alias("sum"), held.alias("held")).join(before, "hour")
+            .withColumn("running", F.col("before") + F.col("sum")).groupBy("hour")
+            .agg(F.min("running").alias("min_running"), F.max("running").alias("max_running"),
+                 (F.sum(F.col("running") * F.col("held")) / F.lit(MICROS_PER_HOUR)).alias("avg_running"))
+            .select(F.timestamp_micros("hour").alias("hour_start"), "min_running", "max_running", "avg_running"))

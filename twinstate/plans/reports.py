@@ -103,6 +103,13 @@ def shutdown_commands(spark: SparkSession, folder: str) -> DataFrame:
     return routing.shutdown_commands(Tables(spark, folder).alerts)
 
 
+def wind_limit_study(spark: SparkSession, folder: str,
+                     limits: tuple[float, ...] = (45, 50, 55, 60, 65, 70, 75, 80, 85)) -> DataFrame:
+    """What each wind limit would cost in shutdowns and lost twin updates."""
+    t = Tables(spark, folder)
+    return routing.wind_limit_study(t.raw, limits, chunking=t.chunking)
+
+
 def safe_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Valid reports that are not dangerous."""
     return routing.safe_reports(Tables(spark, folder).valid)
@@ -364,6 +371,12 @@ def turbine_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
     return activity.turbine_uptime_daily(t.valid, chunking=t.time_chunking)
 
 
+def fleet_running_turbines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices were ON at once, per hour."""
+    t = Tables(spark, folder)
+    return activity.fleet_running_turbines(t.valid, chunking=t.time_chunking)
+
+
 # Data quality --------------------------------------------------------------
 
 def rejects_by_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
