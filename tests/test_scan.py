@@ -82,3 +82,27 @@ def test_previous_row_keeps_nulls(spark):
             prev = (v, seq)
     got = {r["seq"]: (None if r["prev_seq"] is None else (r["prev_v"], r["prev_seq"])) for r in out}
     assert got == want
+
+
+def test_partitions_grow_with_the_rows(spark):
+    df = spark.createDataFrame(_rows(), "key string, seq long, v long")
+    many = scan.Chunking(rows=20 * scan.ROWS_PER_PARTITION)
+    assert scan.prepare(df, ["key"], "seq", many).rdd.getNumPartitions() == 20
+
+
+def test_only_hot_keys_are_kept_between_scans(spark):
+    rows = _rows(seed=8)
+    df = spark.createDataFrame(rows, "key string, seq long, v long")
+
+    def numbered(part, _, chunks):
+        prepared = scan.prepare(part, ["key"], "seq", chunks)
+        return scan.finish(scan.running(prepared, ["seq"], [Running("n", "sum", F.lit(1).cast("long"))], chunks))
+
+    with scan.released():
+        out = scan.apart(numbered, df, plan_chunking(df, "seq", 37, by=("key",))).collect()
+        kept = {r["key"] for frame in scan._kept.get() for r in frame.select("key").distinct().collect()}
+    seqs = {}
+    for key, seq, _ in sorted(rows, key=lambda r: r[1]):
+        seqs.setdefault(key, []).append(seq)
+    assert {r["seq"]: r["n"] for r in out} == {s: i for of_key in seqs.values() for i, s in enumerate(of_key, 1)}
+    assert kept == {"hot"}

@@ -20,6 +20,11 @@ keys are found by one map-side-combined count per key; there are at most
 ``rows / rows_per_chunk`` of them, so their table is broadcast with a
 proven bound.  The records are shuffled once, on ``(key, chunk)``.
 
+Only chunks that follow another one need a carry-in, so the joined summaries
+hold one row per hot chunk and are broadcast.  Jobs that chain several scans
+run them through :func:`apart`: the hot keys' rows are then the only ones that
+are kept between scans.
+
 Without hot keys the carry step is skipped and the plan is one exchange and
 one window per key.
 """
@@ -27,7 +32,7 @@ one window per key.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -37,8 +42,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 KEY = "_scan_key"
 CHUNK = "_scan_chunk"
+# Sorts compare this number first and the key only where it is equal.
+HASH = "_scan_hash"
 
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# What a task sorts in memory grows with these two and not with the input.
+DEFAULT_ROWS_PER_CHUNK = 500_000
+ROWS_PER_PARTITION = 500_000
 
 _HOT_COLUMNS = ("_hot_low", "_hot_width", "_hot_count")
 
@@ -47,10 +56,12 @@ _HOT_COLUMNS = ("_hot_low", "_hot_width", "_hot_count")
 class Chunking:
     """Keys too busy for one task, each cut into ``count`` equal-width
     ranges of the ordering column: ``hot`` rows are ``(*key values, low,
-    width, count)`` for the key columns ``keys``."""
+    width, count)`` for the key columns ``keys``.  ``rows`` is the number of
+    records counted, if known."""
 
     keys: tuple[str, ...] = ()
     hot: tuple[tuple, ...] = ()
+    rows: int = 0
 
     @property
     def single(self) -> bool:
@@ -93,18 +104,33 @@ def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS
     feed's ``device_key`` and ``seq``.  At most ``rows / rows_per_chunk``
     keys come back to the driver.
     """
-    stats = (df.groupBy(*by).agg(F.count(F.col(column)).alias("_n"),
-                                 F.min(column).alias("_lo"), F.max(column).alias("_hi"))
-             .filter(F.col("_n") > rows_per_chunk))
+    stats = df.groupBy(*by).agg(F.count(F.col(column)).alias("_n"),
+                                F.min(column).alias("_lo"), F.max(column).alias("_hi"))
+    busy = F.when(F.col("_n") > rows_per_chunk, F.struct(*stats.columns))
+    found = stats.agg(F.sum("_n").alias("rows"), F.collect_list(busy).alias("busy")).first()
     hot = []
-    for row in stats.collect():
+    for row in found["busy"]:
         n, lo, hi = row["_n"], int(row["_lo"]), int(row["_hi"])
         count = max(1, math.ceil(n / rows_per_chunk))
         width = max(1, math.ceil((hi - lo + 1) / count))
         count = max(1, math.ceil((hi - lo + 1) / width))
         if count > 1:
             hot.append(tuple(row[k] for k in by) + (lo, width, count))
-    return Chunking(keys=tuple(by), hot=tuple(hot)) if hot else SINGLE
+    return Chunking(keys=tuple(by) if hot else (), hot=tuple(hot), rows=found["rows"] or 0)
+
+
+def apart(job: Callable[[DataFrame, DataFrame | None, Chunking], DataFrame], inputs: DataFrame,
+          chunking: Chunking, initial: DataFrame | None = None) -> DataFrame:
+    """``job(inputs, initial, chunking)``, run for ordinary and for hot keys by themselves.
+
+    For jobs that treat each key alone.  Ordinary keys need no chunks, so their
+    rows pass all scans of the job in one go.
+    """
+    if chunking.single:
+        return job(inputs, initial, chunking)
+    hot = F.coalesce(F.col(chunking.keys[0]).isin([h[0] for h in chunking.hot]), F.lit(False))
+    ordinary = job(inputs.where(~hot), None if initial is None else initial.where(~hot), Chunking(rows=chunking.rows))
+    return ordinary.unionByName(job(inputs.where(hot), None if initial is None else initial.where(hot), chunking))
 
 
 def _with_chunk(df: DataFrame, chunk_on: str, chunking: Chunking) -> DataFrame:
@@ -134,6 +160,21 @@ class Running:
     inclusive: bool = True
 
 
+def _spread(df: DataFrame, chunking: Chunking, *columns: str) -> DataFrame:
+    """Shuffle by ``columns``, into more partitions than usual if there are many rows."""
+    count = math.ceil(chunking.rows / ROWS_PER_PARTITION)
+    if count > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(count, *columns)
+    return df.repartition(*columns)
+
+
+def _distinct(df: DataFrame, parts: list[str], columns: list[str]) -> DataFrame:
+    """Drop rows that repeat the one before them in the order of ``columns``."""
+    this = F.struct(*columns)
+    before = F.lag(this).over(Window.partitionBy(*parts).orderBy(*columns))
+    return df.withColumn("_copy", this.eqNullSafe(before)).where(~F.col("_copy")).drop("_copy")
+
+
 def prepare(df: DataFrame, by: list[str], chunk_on: str, chunking: Chunking,
             chunk_override: Column | None = None,
             distinct_on: str | list[str] | None = None) -> DataFrame:
@@ -146,22 +187,22 @@ def prepare(df: DataFrame, by: list[str], chunk_on: str, chunking: Chunking,
     partitions, with no further shuffle; listing the ordering columns lets
     the windows reuse the sort of the de-duplication.
     """
-    out = df.withColumn(KEY, F.struct(*[F.col(c) for c in by]))
+    out = df.withColumn(KEY, F.struct(*[F.col(c) for c in by])).withColumn(HASH, F.xxhash64(*by))
     extra = ([] if distinct_on is None else
              [distinct_on] if isinstance(distinct_on, str) else list(distinct_on))
     if chunking.single:
         # No hot key: partition on the key alone (a constant chunk column
         # would be folded away and hide the partitioning from the planner).
-        out = out.repartition(KEY)
+        out = _spread(out, chunking, KEY)
         if extra:
-            out = out.dropDuplicates([KEY, *extra])
+            out = _distinct(out, [HASH, KEY], extra)
         return out.withColumn(CHUNK, F.lit(0))
     out = _with_chunk(out, chunk_on, chunking)
     if chunk_override is not None:
         out = out.withColumn(CHUNK, F.coalesce(chunk_override, F.col(CHUNK)))
-    out = out.repartition(KEY, CHUNK)
+    out = _spread(out, chunking, KEY, CHUNK)
     if extra:
-        out = out.dropDuplicates([KEY, CHUNK, *extra])
+        out = _distinct(out, [HASH, KEY, CHUNK], extra)
     return out
 
 
@@ -196,7 +237,7 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
     means the nearest non-null value among the rows that follow.
     """
     sort = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
-    parts = [KEY] if chunking.single else [KEY, CHUNK]
+    parts = [HASH, KEY] if chunking.single else [HASH, KEY, CHUNK]
     base = Window.partitionBy(*parts).orderBy(*sort)
     incl = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = base.rowsBetween(Window.unboundedPreceding, -1)
@@ -228,10 +269,10 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
     chunk_sort = F.col(CHUNK).desc() if descending else F.col(CHUNK)
     prior = (Window.partitionBy(KEY).orderBy(chunk_sort)
              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(KEY, CHUNK, *[
+    carry = summary.select(KEY, CHUNK, F.count(F.lit(1)).over(prior).alias("_earlier"), *[
         _window_fn(a.kind, F.col(f"_s_{a.name}")).over(prior).alias(f"_c_{a.name}")
-        for a in aggs])
-    out = out.join(carry, on=[KEY, CHUNK], how="left")
+        for a in aggs]).where("_earlier > 0").drop("_earlier")
+    out = out.join(F.broadcast(carry), on=[KEY, CHUNK], how="left")
     for a in aggs:
         # A row's own chunk is always seen by the inclusive frame; earlier
         # chunks arrive through the carry.
@@ -241,7 +282,7 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
 
 def finish(df: DataFrame) -> DataFrame:
     """Drop the scan bookkeeping columns."""
-    return df.drop(KEY, CHUNK)
+    return df.drop(KEY, CHUNK, HASH)
 
 
 def previous(df: DataFrame, order: list[str], columns: list[str],

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from twinstate.functions.instants import (MICROS_PER_DAY, MICROS_PER_MINUTE, SWEEP_PERIOD_MINUTES, TTL_DAYS,
                                           ceil_to, floor_to, instant_micros, micros, utc_day)
-from twinstate.operators.scan import SINGLE, Chunking
+from twinstate.operators.scan import SINGLE, Chunking, apart
 from twinstate.operators.twins import ORDER, flat_slots, twin_states
 from twinstate.schemas import SLOT_COLUMNS
 
@@ -73,10 +73,13 @@ def daily_changes(inputs: DataFrame, *, ttl_days: float = TTL_DAYS, sweep_minute
     until the key's next day with input or until the first midnight at which its report is
     ``ttl_days`` old, so all later steps see one row for a key and day.
     """
-    states = twin_states(inputs, ttl_days=ttl_days, sweep_minutes=sweep_minutes, chunking=chunking)
-    ends = (states.groupBy("device_key", _day_number(F.col("_t")).alias("_day"))
-            .agg(F.max_by(F.struct(F.col("_desired").alias("d"), F.col("_reported").alias("r")),
-                          F.struct(*ORDER)).alias("_twin")))
+    def day_ends(rows: DataFrame, _, chunks: Chunking) -> DataFrame:
+        states = twin_states(rows, ttl_days=ttl_days, sweep_minutes=sweep_minutes, chunking=chunks)
+        return (states.groupBy("device_key", _day_number(F.col("_t")).alias("_day"))
+                .agg(F.max_by(F.struct(F.col("_desired").alias("d"), F.col("_reported").alias("r")),
+                              F.struct(*ORDER)).alias("_twin")))
+
+    ends = apart(day_ends, inputs, chunking)
     # The twin is missing from the table of day _gone on.
     old = ceil_to(instant_micros(F.col("_twin.r.timestamp")) + F.lit(int(round(ttl_days * MICROS_PER_DAY))), MICROS_PER_DAY)
     ends = ends.withColumn("_gone", F.greatest(F.col("_day"), _day_number(old) - 1))

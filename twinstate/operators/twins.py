@@ -13,9 +13,9 @@ deletes a twin (both slots, nothing published) when its reported slot's
 payload instant is ``ttl`` or more before the sweep.  An unparseable
 reported timestamp never expires; twins without a report never expire.
 
-The batch form has no loop.  The rows of a key whose twin is deleted just
-before them start a new *epoch*.  Whether a sweep deletes before row ``j``
-only depends on the last report before ``j``: with ``s_j`` the latest
+The batch form has no loop.  A row of a key *clears* if its twin is deleted
+just before it, and a slot holds if it was filled at or after the last such
+row.  Whether a sweep deletes before row ``j`` only depends on the last report before ``j``: with ``s_j`` the latest
 sweep at or before ``j``'s record time, and ``j`` following the previous
 input's time ``t0 < s_j``, the report ``r`` is deleted at ``j`` when
 ``s_j`` is at or past its deadline ``c_r`` (the first grid instant at
@@ -86,6 +86,8 @@ def _tagged(inputs: DataFrame) -> DataFrame:
             .withColumn("_ord", F.col("seq"))
             .withColumn("_slot", _slot(F.col("type")))
             .withColumn("_state", state_of())
+            # Read before the shuffle, so that later steps that use it twice do not parse it twice.
+            .withColumn("_reported_us", F.when(F.col("type") == "REPORTED", instant_micros(F.col("timestamp"))))
             .withColumn("_t", micros(F.col("clock_ts" if "clock_ts" in inputs.columns else "record_ts"))))
 
 
@@ -111,6 +113,7 @@ def _seeded(inputs: DataFrame, initial: DataFrame | None) -> DataFrame:
             *[F.col(state_col)[f].alias(f) for f in STATE_FIELDS],
             F.lit(0).alias("_phase"), F.lit(sub).cast("long").alias("_ord"),
             F.lit(slot).alias("_slot"), F.col(state_col).alias("_state"),
+            (instant_micros(F.col(state_col)["timestamp"]) if slot == "R" else F.lit(None).cast("long")).alias("_reported_us"),
             micros(F.col("restored_at")).alias("_t"),
             F.lit(False).alias("_real"), F.lit(-1).alias("_chunk_hint"))
         return out.select(*cols)
@@ -130,13 +133,11 @@ def _prepare(rows: DataFrame, chunking: Chunking) -> DataFrame:
 ORDER = ["_phase", "_ord"]
 
 
-def _with_epochs(prepared: DataFrame, chunking: Chunking, ttl_us: int,
+def _with_clears(prepared: DataFrame, chunking: Chunking, ttl_us: int,
                  period_us: int) -> DataFrame:
-    """Add ``_epoch``: the number of deletions of the key's twin so far."""
+    """Add ``_clear``: whether a sweep deletes the key's twin just before the row."""
     rep = F.col("_slot") == "R"
-    p_us = instant_micros(F.col("timestamp"))
-    deadline = ceil_to(p_us + F.lit(ttl_us), period_us)
-    rows = prepared.withColumn("_deadline", deadline)
+    rows = prepared.withColumn("_deadline", ceil_to(F.col("_reported_us") + F.lit(ttl_us), period_us))
     rows = scan.running(rows, ORDER, [
         Running("_tprev", "last", F.col("_t"), inclusive=False),
         Running("_rseg", "sum", F.when(rep, 1).otherwise(0).cast("long"), inclusive=False),
@@ -155,31 +156,30 @@ def _with_epochs(prepared: DataFrame, chunking: Chunking, ttl_us: int,
     seen = F.when(F.col("_qmax")["seg"] == F.col("_rseg"), F.col("_qmax")["q"])
     clear = F.coalesce(c.isNotNull() & F.col("_q").isNotNull() & (F.col("_q") >= c)
                        & (seen.isNull() | (seen < c)), F.lit(False))
-    rows = rows.withColumn("_clear", clear)
-    return scan.running(rows, ORDER, [
-        Running("_epoch", "sum", F.col("_clear").cast("long")),
-    ], chunking)
+    return rows.withColumn("_clear", clear)
 
 
-def _with_slots(rows: DataFrame, chunking: Chunking, epochs: bool) -> DataFrame:
-    epoch = F.col("_epoch") if epochs else F.lit(0).cast("long")
-    rows = rows.withColumn("_epoch", epoch)
-    packed = F.struct(F.col("_epoch").alias("e"), F.col("_state").alias("s"))
+def _with_slots(rows: DataFrame, chunking: Chunking, expiring: bool) -> DataFrame:
+    at = F.struct(*ORDER)
+    packed = F.struct(at.alias("at"), F.col("_state").alias("s"), F.col("_reported_us").alias("us"))
+    cleared = [Running("_cleared", "last", F.when(F.col("_clear"), at))] if expiring else []
     rows = scan.running(rows, ORDER, [
         Running("_dl", "last", F.when(F.col("_slot") == "D", packed)),
-        Running("_rl", "last", F.when(F.col("_slot") == "R", packed)),
-    ], chunking)
-    return (rows
-            .withColumn("_desired", F.when(F.col("_dl")["e"] == F.col("_epoch"), F.col("_dl")["s"]))
-            .withColumn("_reported", F.when(F.col("_rl")["e"] == F.col("_epoch"),
-                                            F.col("_rl")["s"])))
+        Running("_rl", "last", F.when(F.col("_slot") == "R", packed)), *cleared], chunking)
+
+    def held(slot: str, part: str = "s") -> Column:
+        if not expiring:
+            return F.col(slot)[part]
+        return F.when(F.col("_cleared").isNull() | (F.col(slot)["at"] >= F.col("_cleared")), F.col(slot)[part])
+
+    return rows.withColumns({"_desired": held("_dl"), "_reported": held("_rl"), "_held_us": held("_rl", "us")})
 
 
 def twin_states(inputs: DataFrame, *, ttl_days: float | None = None,
                 sweep_minutes: float = SWEEP_PERIOD_MINUTES,
                 chunking: Chunking = SINGLE, initial: DataFrame | None = None) -> DataFrame:
-    """Every twin input with the twin right after it (``_desired``,
-    ``_reported``), still partitioned for further scans by key.
+    """Every twin input with the twin right after it (``_desired``, ``_reported``,
+    and the latter's payload time ``_held_us``), still partitioned for further scans by key.
 
     ``ttl_days=None`` disables expiry.  ``initial`` restores stored twins
     (``device_key, desired, reported, restored_at``) before the inputs; its
@@ -189,7 +189,7 @@ def twin_states(inputs: DataFrame, *, ttl_days: float | None = None,
     rows = _prepare(_seeded(inputs, initial), chunking)
     expiring = ttl_days is not None
     if expiring:
-        rows = _with_epochs(rows, chunking, int(round(ttl_days * MICROS_PER_DAY)),
+        rows = _with_clears(rows, chunking, int(round(ttl_days * MICROS_PER_DAY)),
                             int(round(sweep_minutes * MICROS_PER_MINUTE)))
     return _with_slots(rows, chunking, expiring)
 
@@ -207,7 +207,8 @@ def select_updates(states: DataFrame) -> DataFrame:
 
 def twin_updates(inputs: DataFrame, *, chunking: Chunking = SINGLE) -> DataFrame:
     """The whole twin after every input once both slots exist (no expiry)."""
-    return select_updates(_updates(twin_states(inputs, chunking=chunking)))
+    return scan.apart(lambda rows, _, chunks: select_updates(_updates(twin_states(rows, chunking=chunks))),
+                      inputs, chunking)
 
 
 def twin_updates_with_ttl(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
@@ -215,9 +216,11 @@ def twin_updates_with_ttl(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
                           chunking: Chunking = SINGLE,
                           initial: DataFrame | None = None) -> DataFrame:
     """Twin updates with expiry sweeps on the record-time clock."""
-    states = twin_states(inputs, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
-                         chunking=chunking, initial=initial)
-    return select_updates(_updates(states))
+    def job(rows: DataFrame, stored: DataFrame | None, chunks: Chunking) -> DataFrame:
+        return select_updates(_updates(twin_states(rows, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
+                                                   chunking=chunks, initial=stored)))
+
+    return scan.apart(job, inputs, chunking, initial)
 
 
 def twin_changes(states: DataFrame, until_us: int, *, ttl_days: float | None = TTL_DAYS,
@@ -236,7 +239,7 @@ def twin_changes(states: DataFrame, until_us: int, *, ttl_days: float | None = T
     rows = scan.previous(states, ORDER, ["_t"], chunking, prefix="_next", following=True)
     swept = F.lit(None).cast("long")
     if ttl_days is not None:
-        due = ceil_to(instant_micros(F.col("_reported.timestamp")) + F.lit(int(round(ttl_days * MICROS_PER_DAY))), period_us)
+        due = ceil_to(F.col("_held_us") + F.lit(int(round(ttl_days * MICROS_PER_DAY))), period_us)
         swept = F.when(due.isNotNull(), F.greatest(due, floor_to(F.col("_t"), period_us) + F.lit(period_us)))
     expired = F.coalesce(swept <= F.coalesce(F.col("_next_t"), F.lit(until_us)), F.lit(False))
     desired, reported = F.col("_desired").isNotNull(), F.col("_reported").isNotNull()
@@ -261,11 +264,15 @@ def twin_table(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
     """
     period_us = int(round(sweep_minutes * MICROS_PER_MINUTE))
     ttl_us = int(round(ttl_days * MICROS_PER_DAY))
-    states = twin_states(inputs, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
-                         chunking=chunking, initial=initial)
-    last = (states.filter("_real").groupBy("device_key").agg(F.max_by(
-        F.struct("seq", "record_ts", "_t", "_desired", "_reported"),
-        F.struct(*ORDER)).alias("_last")))
+
+    def latest(rows: DataFrame, stored: DataFrame | None, chunks: Chunking) -> DataFrame:
+        states = twin_states(rows, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
+                             chunking=chunks, initial=stored)
+        return states.filter("_real").groupBy("device_key").agg(F.max_by(
+            F.struct("seq", "record_ts", "_t", "_desired", "_reported"),
+            F.struct(*ORDER)).alias("_last"))
+
+    last = scan.apart(latest, inputs, chunking, initial)
     end = inputs.agg(F.max(micros(F.col("record_ts"))).alias("_t_end"))
     final_sweep = floor_to(F.col("_t_end"), period_us)
     p_us = instant_micros(F.col("_last._reported.timestamp"))
@@ -351,22 +358,28 @@ def twin_change_log(inputs: DataFrame, *, chunking: Chunking = SINGLE) -> DataFr
     Comparison of the eight slot fields is null-safe and exact (NaN equals
     NaN, text byte for byte).
     """
-    updates = _updates(twin_states(inputs, chunking=chunking))
     twin = F.struct(F.col("_desired").alias("d"), F.col("_reported").alias("r"))
-    with_prev = scan.previous(updates.withColumn("_twin", twin), ORDER, ["_twin"], chunking)
-    changed = F.col("prev__twin").isNull() | ~F.col("_twin").eqNullSafe(F.col("prev__twin"))
-    return select_updates(with_prev.filter(changed))
+
+    def job(rows: DataFrame, _, chunks: Chunking) -> DataFrame:
+        updates = _updates(twin_states(rows, chunking=chunks))
+        with_prev = scan.previous(updates.withColumn("_twin", twin), ORDER, ["_twin"], chunks)
+        changed = F.col("prev__twin").isNull() | ~F.col("_twin").eqNullSafe(F.col("prev__twin"))
+        return select_updates(with_prev.filter(changed))
+
+    return scan.apart(job, inputs, chunking)
 
 
 def twin_history_intervals(inputs: DataFrame, *, chunking: Chunking = SINGLE) -> DataFrame:
     """Each published twin with the interval it held: from its record time
     to the record time of the key's next update (null for the last)."""
-    updates = _updates(twin_states(inputs, chunking=chunking))
-    nxt = scan.previous(updates, ORDER, ["record_ts"], chunking, prefix="next_",
-                        following=True)
-    return nxt.select("device_key", "seq", F.col("record_ts").alias("valid_from"),
-                      F.col("next_record_ts").alias("valid_to"),
-                      *flat_slots(F.col("_desired"), F.col("_reported")))
+    def job(rows: DataFrame, _, chunks: Chunking) -> DataFrame:
+        updates = _updates(twin_states(rows, chunking=chunks))
+        nxt = scan.previous(updates, ORDER, ["record_ts"], chunks, prefix="next_", following=True)
+        return nxt.select("device_key", "seq", F.col("record_ts").alias("valid_from"),
+                          F.col("next_record_ts").alias("valid_to"),
+                          *flat_slots(F.col("_desired"), F.col("_reported")))
+
+    return scan.apart(job, inputs, chunking)
 
 
 def twin_store_records(slots: DataFrame) -> DataFrame:
@@ -415,15 +428,19 @@ def upsert_twin_table(table: DataFrame | None, inputs: DataFrame, *,
                  .filter(newest.isNull() | (F.col("seq") > newest)).select(*inputs.columns))
         initial = table.select("device_key", "desired", "reported",
                                F.col("last_record_ts").alias("restored_at"))
-    states = twin_states(fresh, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
-                         chunking=chunking, initial=initial)
-    merged = states.filter("_real").groupBy("device_key").agg(
-        F.max_by(F.struct(F.col("_desired").alias("desired"), F.col("_reported").alias("reported")),
-                 F.struct(*ORDER)).alias("twin"),
-        F.max(F.when(F.col("_slot") == "D", F.col("seq"))).alias("desired_seq"),
-        F.max(F.when(F.col("_slot") == "R", F.col("seq"))).alias("reported_seq"),
-        F.max(F.struct(F.col("seq").alias("last_seq"),
-                       F.col("record_ts").alias("last_record_ts"))).alias("last"))
+
+    def latest(rows: DataFrame, stored: DataFrame | None, chunks: Chunking) -> DataFrame:
+        states = twin_states(rows, ttl_days=ttl_days, sweep_minutes=sweep_minutes,
+                             chunking=chunks, initial=stored)
+        return states.filter("_real").groupBy("device_key").agg(
+            F.max_by(F.struct(F.col("_desired").alias("desired"), F.col("_reported").alias("reported")),
+                     F.struct(*ORDER)).alias("twin"),
+            F.max(F.when(F.col("_slot") == "D", F.col("seq"))).alias("desired_seq"),
+            F.max(F.when(F.col("_slot") == "R", F.col("seq"))).alias("reported_seq"),
+            F.max(F.struct(F.col("seq").alias("last_seq"),
+                           F.col("record_ts").alias("last_record_ts"))).alias("last"))
+
+    merged = scan.apart(latest, fresh, chunking, initial)
     if table is not None:
         stored = table.select("device_key", F.struct("desired", "reported").alias("twin"),
                               "desired_seq", "reported_seq",

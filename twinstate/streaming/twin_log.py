@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from twinstate.functions.instants import SWEEP_PERIOD_MINUTES, TTL_DAYS, utc_day
 from twinstate.functions.json_codec import encode_twin
 from twinstate.operators import routing, twins, validate
-from twinstate.operators.scan import DEFAULT_ROWS_PER_CHUNK, SINGLE, plan_chunking, released
+from twinstate.operators.scan import DEFAULT_ROWS_PER_CHUNK, SINGLE, Chunking, apart, plan_chunking, released
 from twinstate.plans.dataflow import alert_rows
 from twinstate.schemas import DESIRED, EVENT_COLUMNS, OUTPUT_COLUMNS, REPORTED
 
@@ -248,11 +248,14 @@ class TwinLog:
                     inputs = inputs.withColumn("clock_ts", F.timestamp_micros(F.lit(clock)))
                 chunking = SINGLE if count <= self.rows_per_chunk else plan_chunking(
                     inputs.select("device_key", "seq"), "seq", self.rows_per_chunk)
-                states = twins.twin_states(inputs, ttl_days=self.ttl_days, sweep_minutes=self.sweep_minutes,
-                                           chunking=chunking, initial=self.twins() if self.last.twins else None)
+
+                def changed(rows: DataFrame, stored: DataFrame | None, chunks: Chunking) -> DataFrame:
+                    options = {"ttl_days": self.ttl_days, "sweep_minutes": self.sweep_minutes, "chunking": chunks}
+                    return twins.twin_changes(twins.twin_states(rows, initial=stored, **options), clock, **options)
+
                 changes = self._new_folder("changes")
                 text = F.when(F.col("kind") == "update", encode_twin(F.col("desired"), F.col("reported"))) if self.encode else F.lit(None)
-                (twins.twin_changes(states, clock, ttl_days=self.ttl_days, sweep_minutes=self.sweep_minutes, chunking=chunking)
+                (apart(changed, inputs, chunking, self.twins() if self.last.twins else None)
                  .withColumns({"written_at": F.current_timestamp(), "value": text.cast("string")}).write.partitionBy("kind").parquet(changes))
                 self.on_write("twins", clock)
         waiting = [Stored(s.path, s.low, s.high, bound) for s in self.last.waiting if s.high > bound]
