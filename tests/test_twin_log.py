@@ -150,3 +150,9 @@ def test_copies_that_land_later_count_once(spark, small_tables, tmp_path):
     log.release(finish=True)
     want = jobs.run_dataflow_stream(spark, source, str(tmp_path / "other"))
     assert rows(log.outputs()) == rows(want.outputs())
+
+
+def test_stored_records_are_in_order(spark, tmp_path):
+    rows = spark.createDataFrame([(seq * 7 % 100, "twin") for seq in range(100)], "seq long, route string").coalesce(1)
+    path = TwinLog(spark, str(tmp_path))._write_records(rows)
+    assert [r["seq"] for r in spark.read.parquet(path).collect()] == list(range(100))

@@ -193,7 +193,8 @@ class TwinLog:
 
     def _write_records(self, rows: DataFrame) -> str:
         path = self._new_folder("records")
-        rows.write.partitionBy("route").parquet(path)
+        # In order of seq, so that a step that takes a range of it can skip the rest.
+        rows.sortWithinPartitions("route", "seq").write.partitionBy("route").parquet(path)
         return path
 
     def _records(self, *paths: str) -> DataFrame:
