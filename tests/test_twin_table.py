@@ -56,3 +56,15 @@ def test_stored_tables_hold_the_result(spark, data_dir, tmp_path):
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, merged.collect()))
     swept = reports.twin_expiry_sweep(spark, folder, out_dir=str(tmp_path / "sweep"))
     assert spark.read.parquet(str(tmp_path / "sweep" / "table")).count() == swept.count() > 0
+
+
+def test_merge_does_not_broadcast_the_table(spark):
+    state = "struct<timestamp:string,wind_speed_mph:double,power:string,type:string>"
+    table = spark.createDataFrame([], f"device_key string, desired {state}, reported {state}, desired_seq long, "
+                                      "reported_seq long, last_seq long, last_record_ts timestamp")
+    inputs = spark.range(9).selectExpr(
+        "'reported' channel", "id seq", "concat('k', id % 2) device_key", "timestamp_seconds(id) record_ts", "'' timestamp",
+        "1D wind_speed_mph", "'ON' power", "'REPORTED' type")
+    table = table.unionByName(twins.upsert_twin_table(None, inputs))
+    plan = twins.upsert_twin_table(table, inputs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

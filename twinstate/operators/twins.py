@@ -424,7 +424,8 @@ def upsert_twin_table(table: DataFrame | None, inputs: DataFrame, *,
         newest = (F.when(F.col("type") == "DESIRED", F.col("_desired_seq"))
                   .when(F.col("type") == "REPORTED", F.col("_reported_seq"))
                   .otherwise(F.col("_last_seq")))
-        fresh = (inputs.join(seen, "device_key", "left")
+        # The table grows with the fleet, so it is never sent to all tasks.
+        fresh = (inputs.join(seen.hint("merge"), "device_key", "left")
                  .filter(newest.isNull() | (F.col("seq") > newest)).select(*inputs.columns))
         initial = table.select("device_key", "desired", "reported",
                                F.col("last_record_ts").alias("restored_at"))
