@@ -20,7 +20,7 @@ keys are found by one map-side-combined count per key; there are at most
 ``rows / rows_per_chunk`` of them, so their table is broadcast with a
 proven bound.  The records are shuffled once, on ``(key, chunk)``.
 
-Only chunks that follow another one need a carry-in, so the joined summaries
+Only keys with several chunks need a carry-in, so the joined summaries
 hold one row per hot chunk and are broadcast.  Jobs that chain several scans
 run them through :func:`apart`: the hot keys' rows are then the only ones that
 are kept between scans.
@@ -151,7 +151,8 @@ class Running:
     """One running aggregate: ``kind`` of ``value`` over the rows before
     (``inclusive=False``) or up to and including (``inclusive=True``) each row.
 
-    ``kind`` is ``last`` (last non-null value), ``sum``, ``max`` or ``min``.
+    ``kind`` is ``last`` (last non-null value), ``sum``, ``max`` or ``min``, or
+    ``next``: the value of the row that follows, which must not be null.
     """
 
     name: str
@@ -207,20 +208,23 @@ def prepare(df: DataFrame, by: list[str], chunk_on: str, chunking: Chunking,
 
 
 def _window_fn(kind: str, value: Column) -> Column:
+    if kind == "next":
+        return F.lead(value)
     if kind == "last":
         return F.last(value, ignorenulls=True)
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](value)
 
 
 def _summary_fn(kind: str, value: Column, order: list[str], descending: bool) -> Column:
-    if kind == "last":
-        pick = F.min_by if descending else F.max_by
+    if kind in ("last", "next"):
+        # A chunk passes on its last value to later chunks, its first row to the one before.
+        pick = F.min_by if descending == (kind == "last") else F.max_by
         return pick(value, F.when(value.isNotNull(), F.struct(*order)))
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](value)
 
 
 def _combine(kind: str, local: Column, carry: Column) -> Column:
-    if kind == "last":
+    if kind in ("last", "next"):
         return F.coalesce(local, carry)
     if kind == "sum":
         return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
@@ -247,7 +251,7 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
         out = out.withColumn(value_cols[a.name], a.value)
 
     def local(a: Running) -> Column:
-        frame = incl if a.inclusive else excl
+        frame = base if a.kind == "next" else incl if a.inclusive else excl
         return _window_fn(a.kind, F.col(value_cols[a.name])).over(frame)
 
     if chunking.single:
@@ -267,11 +271,11 @@ def running(df: DataFrame, order: list[str], aggs: list[Running],
         .alias(f"_s_{a.name}")
         for a in aggs])
     chunk_sort = F.col(CHUNK).desc() if descending else F.col(CHUNK)
-    prior = (Window.partitionBy(KEY).orderBy(chunk_sort)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(KEY, CHUNK, F.count(F.lit(1)).over(prior).alias("_earlier"), *[
-        _window_fn(a.kind, F.col(f"_s_{a.name}")).over(prior).alias(f"_c_{a.name}")
-        for a in aggs]).where("_earlier > 0").drop("_earlier")
+    chunks = Window.partitionBy(KEY).orderBy(chunk_sort)
+    prior = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(KEY, CHUNK, F.count(F.lit(1)).over(Window.partitionBy(KEY)).alias("_chunks"), *[
+        _window_fn(a.kind, F.col(f"_s_{a.name}")).over(chunks if a.kind == "next" else prior).alias(f"_c_{a.name}")
+        for a in aggs]).where("_chunks > 1").drop("_chunks")
     out = out.join(F.broadcast(carry), on=[KEY, CHUNK], how="left")
     for a in aggs:
         # A row's own chunk is always seen by the inclusive frame; earlier
@@ -291,8 +295,8 @@ def previous(df: DataFrame, order: list[str], columns: list[str],
     included, for a frame from :func:`prepare`; with ``following``, of the
     next row (``lead`` by one)."""
     packed = F.struct(*[F.col(c) for c in columns])
-    out = running(df, order, [Running("_prev_row", "last", packed, inclusive=False)],
-                  chunking, descending=following)
+    # Both directions read the rows in the same order, so that chained scans sort them once.
+    out = running(df, order, [Running("_prev_row", "next" if following else "last", packed, inclusive=False)], chunking)
     for c in columns:
         out = out.withColumn(prefix + c, F.col("_prev_row")[c])
     return out.drop("_prev_row")

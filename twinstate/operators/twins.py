@@ -88,7 +88,8 @@ def _tagged(inputs: DataFrame) -> DataFrame:
             .withColumn("_state", state_of())
             # Read before the shuffle, so that later steps that use it twice do not parse it twice.
             .withColumn("_reported_us", F.when(F.col("type") == "REPORTED", instant_micros(F.col("timestamp"))))
-            .withColumn("_t", micros(F.col("clock_ts" if "clock_ts" in inputs.columns else "record_ts"))))
+            .withColumn("_t", micros(F.col("clock_ts" if "clock_ts" in inputs.columns else "record_ts")))
+            .drop(*STATE_FIELDS))
 
 
 def _seeded(inputs: DataFrame, initial: DataFrame | None) -> DataFrame:
@@ -110,7 +111,6 @@ def _seeded(inputs: DataFrame, initial: DataFrame | None) -> DataFrame:
             (F.col("last_seq") if known else F.lit(None)).cast("long").alias("seq"),
             F.lit(None).cast("string").alias("channel"),
             F.col("last_record_ts" if known else "restored_at").alias("record_ts"),
-            *[F.col(state_col)[f].alias(f) for f in STATE_FIELDS],
             F.lit(0).alias("_phase"), F.lit(sub).cast("long").alias("_ord"),
             F.lit(slot).alias("_slot"), F.col(state_col).alias("_state"),
             (instant_micros(F.col(state_col)["timestamp"]) if slot == "R" else F.lit(None).cast("long")).alias("_reported_us"),
@@ -121,76 +121,67 @@ def _seeded(inputs: DataFrame, initial: DataFrame | None) -> DataFrame:
     return rows.unionByName(pseudo("D", "desired", 0)).unionByName(pseudo("R", "reported", 1))
 
 
-def _prepare(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    # Repeated rows of one record share (phase, ord, slot) and key, hence
-    # the partition: they are dropped there, with no shuffle of their own,
-    # in the order the windows need.
-    return scan.prepare(rows, ["device_key"], "seq", chunking,
-                        chunk_override=F.col("_chunk_hint"),
-                        distinct_on=["_phase", "_ord", "_slot"])
-
-
 ORDER = ["_phase", "_ord"]
 
 
-def _with_clears(prepared: DataFrame, chunking: Chunking, ttl_us: int,
-                 period_us: int) -> DataFrame:
-    """Add ``_clear``: whether a sweep deletes the key's twin just before the row."""
+def _with_stale(prepared: DataFrame, chunking: Chunking, ttl_us: int, period_us: int) -> DataFrame:
+    """Add ``_stale``: whether a sweep since the key's previous input finds its last report too
+    old, and ``_rseg``, the number of reports before the row."""
     rep = F.col("_slot") == "R"
-    rows = prepared.withColumn("_deadline", ceil_to(F.col("_reported_us") + F.lit(ttl_us), period_us))
-    rows = scan.running(rows, ORDER, [
+    deadline = ceil_to(F.col("_reported_us") + F.lit(ttl_us), period_us)
+    rows = scan.running(prepared, ORDER, [
         Running("_tprev", "last", F.col("_t"), inclusive=False),
         Running("_rseg", "sum", F.when(rep, 1).otherwise(0).cast("long"), inclusive=False),
-        Running("_rlast", "last", F.when(rep, F.struct(F.col("_deadline").alias("c"))),
-                inclusive=False),
+        Running("_rlast", "last", F.when(rep, F.struct(deadline.alias("c"))), inclusive=False),
     ], chunking)
     sweep = floor_to(F.col("_t"), period_us)
-    rows = rows.withColumn(
-        "_q", F.when(F.col("_tprev").isNotNull() & (sweep > F.col("_tprev")), sweep))
-    rows = scan.running(rows, ORDER, [
-        Running("_qmax", "max", F.struct(F.col("_rseg").alias("seg"),
-                                         F.coalesce(F.col("_q"), F.lit(_MIN_LONG)).alias("q")),
-                inclusive=False),
-    ], chunking)
-    c = F.col("_rlast")["c"]
-    seen = F.when(F.col("_qmax")["seg"] == F.col("_rseg"), F.col("_qmax")["q"])
-    clear = F.coalesce(c.isNotNull() & F.col("_q").isNotNull() & (F.col("_q") >= c)
-                       & (seen.isNull() | (seen < c)), F.lit(False))
-    return rows.withColumn("_clear", clear)
+    stale = F.coalesce((sweep > F.col("_tprev")) & (sweep >= F.col("_rlast")["c"]), F.lit(False))
+    return rows.withColumn("_stale", stale).drop("_tprev", "_rlast")
 
 
 def _with_slots(rows: DataFrame, chunking: Chunking, expiring: bool) -> DataFrame:
-    at = F.struct(*ORDER)
-    packed = F.struct(at.alias("at"), F.col("_state").alias("s"), F.col("_reported_us").alias("us"))
-    cleared = [Running("_cleared", "last", F.when(F.col("_clear"), at))] if expiring else []
+    """Add the twin after each row and the key's next row, and drop repeated rows of a record.
+
+    The first stale row after a report is the one before which the twin is deleted.  The latest
+    such row is thus the lowest one of the highest ``_rseg``: a maximum with the order negated.
+    """
+    packed = F.struct(*ORDER, F.col("_state").alias("s"), F.col("_reported_us").alias("us"))
+    cleared = [Running("_cleared", "max", F.when(F.col("_stale"), F.struct(
+        "_rseg", *[(-F.col(c)).alias(c) for c in ORDER])))] if expiring else []
     rows = scan.running(rows, ORDER, [
         Running("_dl", "last", F.when(F.col("_slot") == "D", packed)),
-        Running("_rl", "last", F.when(F.col("_slot") == "R", packed)), *cleared], chunking)
+        Running("_rl", "last", F.when(F.col("_slot") == "R", packed)),
+        Running("_next", "next", F.struct(*ORDER, "_t", "record_ts")), *cleared], chunking)
+    # Copies change nothing about the twin; the last one knows the next record.
+    last_copy = F.coalesce(F.struct(*[F.col("_next")[c] for c in ORDER]) != F.struct(*ORDER), F.lit(True))
 
     def held(slot: str, part: str = "s") -> Column:
         if not expiring:
             return F.col(slot)[part]
-        return F.when(F.col("_cleared").isNull() | (F.col(slot)["at"] >= F.col("_cleared")), F.col(slot)[part])
+        at, since = (F.struct(*[sign * F.col(c)[o] for o in ORDER]) for c, sign in ((slot, 1), ("_cleared", -1)))
+        return F.when(F.col("_cleared").isNull() | (at >= since), F.col(slot)[part])
 
-    return rows.withColumns({"_desired": held("_dl"), "_reported": held("_rl"), "_held_us": held("_rl", "us")})
+    return rows.where(last_copy).withColumns(
+        {"_desired": held("_dl"), "_reported": held("_rl"), "_held_us": held("_rl", "us")})
 
 
 def twin_states(inputs: DataFrame, *, ttl_days: float | None = None,
                 sweep_minutes: float = SWEEP_PERIOD_MINUTES,
                 chunking: Chunking = SINGLE, initial: DataFrame | None = None) -> DataFrame:
     """Every twin input with the twin right after it (``_desired``, ``_reported``,
-    and the latter's payload time ``_held_us``), still partitioned for further scans by key.
+    and the latter's payload time ``_held_us``) and the times of the key's ``_next`` input,
+    still partitioned for further scans by key.
 
     ``ttl_days=None`` disables expiry.  ``initial`` restores stored twins
     (``device_key, desired, reported, restored_at``) before the inputs; its
     ``restored_at`` is the previous record time of the key's first input.
     Repeated rows of one record (same ``seq``) are applied once.
     """
-    rows = _prepare(_seeded(inputs, initial), chunking)
+    rows = scan.prepare(_seeded(inputs, initial), ["device_key"], "seq", chunking, chunk_override=F.col("_chunk_hint"))
     expiring = ttl_days is not None
     if expiring:
-        rows = _with_clears(rows, chunking, int(round(ttl_days * MICROS_PER_DAY)),
-                            int(round(sweep_minutes * MICROS_PER_MINUTE)))
+        rows = _with_stale(rows, chunking, int(round(ttl_days * MICROS_PER_DAY)),
+                           int(round(sweep_minutes * MICROS_PER_MINUTE)))
     return _with_slots(rows, chunking, expiring)
 
 
@@ -224,7 +215,7 @@ def twin_updates_with_ttl(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
 
 
 def twin_changes(states: DataFrame, until_us: int, *, ttl_days: float | None = TTL_DAYS,
-                 sweep_minutes: float = SWEEP_PERIOD_MINUTES, chunking: Chunking = SINGLE) -> DataFrame:
+                 sweep_minutes: float = SWEEP_PERIOD_MINUTES) -> DataFrame:
     """All that twin inputs (:func:`twin_states`) lead to, told apart by ``kind``.
 
     ``update``   a twin that is published after an input
@@ -236,17 +227,17 @@ def twin_changes(states: DataFrame, until_us: int, *, ttl_days: float | None = T
     ``ttl_days`` old; ``swept_at`` is that sweep's time.
     """
     period_us = int(round(sweep_minutes * MICROS_PER_MINUTE))
-    rows = scan.previous(states, ORDER, ["_t"], chunking, prefix="_next", following=True)
+    next_t = F.col("_next")["_t"]
     swept = F.lit(None).cast("long")
     if ttl_days is not None:
         due = ceil_to(F.col("_held_us") + F.lit(int(round(ttl_days * MICROS_PER_DAY))), period_us)
         swept = F.when(due.isNotNull(), F.greatest(due, floor_to(F.col("_t"), period_us) + F.lit(period_us)))
-    expired = F.coalesce(swept <= F.coalesce(F.col("_next_t"), F.lit(until_us)), F.lit(False))
+    expired = F.coalesce(swept <= F.coalesce(next_t, F.lit(until_us)), F.lit(False))
     desired, reported = F.col("_desired").isNotNull(), F.col("_reported").isNotNull()
     kinds = F.array_compact(F.array(
         F.when(F.col("_real") & desired & reported, "update"), F.when(expired, "expired"),
-        F.when(F.col("_next_t").isNull() & ~expired & (desired | reported), "twin")))
-    return rows.select(
+        F.when(next_t.isNull() & ~expired & (desired | reported), "twin")))
+    return states.select(
         "device_key", "seq", "channel", "record_ts", F.timestamp_micros("_t").alias("clock_ts"),
         F.when(expired, F.timestamp_micros(swept)).alias("swept_at"), F.col("_desired").alias("desired"),
         F.col("_reported").alias("reported"), F.explode(kinds).alias("kind"))
@@ -373,11 +364,10 @@ def twin_history_intervals(inputs: DataFrame, *, chunking: Chunking = SINGLE) ->
     """Each published twin with the interval it held: from its record time
     to the record time of the key's next update (null for the last)."""
     def job(rows: DataFrame, _, chunks: Chunking) -> DataFrame:
-        updates = _updates(twin_states(rows, chunking=chunks))
-        nxt = scan.previous(updates, ORDER, ["record_ts"], chunks, prefix="next_", following=True)
-        return nxt.select("device_key", "seq", F.col("record_ts").alias("valid_from"),
-                          F.col("next_record_ts").alias("valid_to"),
-                          *flat_slots(F.col("_desired"), F.col("_reported")))
+        # Without expiry, a published twin is published again after every later input.
+        return _updates(twin_states(rows, chunking=chunks)).select(
+            "device_key", "seq", F.col("record_ts").alias("valid_from"), F.col("_next.record_ts").alias("valid_to"),
+            *flat_slots(F.col("_desired"), F.col("_reported")))
 
     return scan.apart(job, inputs, chunking)
 

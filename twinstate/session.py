@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,3 +62,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_split(rows: DataFrame, column: str, path: str) -> None:
+    """Write ``rows`` into one folder for each of the few values of ``column``, in their order.
+
+    Each task keeps a file open for every value; by default it would sort its rows by the column.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, "8")
+    try:
+        rows.write.partitionBy(column).parquet(path)
+    finally:
+        conf.set(setting, before)

@@ -7,8 +7,8 @@ left half-written is never seen, and nothing is ever overwritten or deleted.
 
 Two kinds of steps alternate:
 
-``take``     stores what a micro-batch landed, decoded and routed once.  Copies are dropped,
-             also those of records that landed long before.
+``take``     stores what a micro-batch landed, decoded and routed once.  Copies of records that
+             landed before are dropped; those within a batch are when the records are used.
 ``release``  lets stored records take effect on the twins, in the order of ``seq``.
 
 Records wait until both feeds have landed up to their ``seq``.  The updates are therefore the
@@ -36,6 +36,8 @@ from twinstate.operators import routing, twins, validate
 from twinstate.operators.scan import DEFAULT_ROWS_PER_CHUNK, SINGLE, Chunking, apart, plan_chunking, released
 from twinstate.plans.dataflow import alert_rows
 from twinstate.schemas import DESIRED, EVENT_COLUMNS, OUTPUT_COLUMNS, REPORTED
+from twinstate.session import write_split
+from twinstate.sources.feeds import distinct_records
 
 _STATE = "struct<timestamp:string,wind_speed_mph:double,power:string,type:string>"
 _RECORDS = ("channel string, seq bigint, device_key string, record_ts timestamp, timestamp string, wind_speed_mph double, "
@@ -174,7 +176,7 @@ class TwinLog:
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         rejected = F.when(F.col("route") == "reject", F.col("payload"))
-        rows = validate.check_records(batch).select(*EVENT_COLUMNS, rejected.alias("payload"), "reason", "route").distinct()
+        rows = validate.check_records(batch).select(*EVENT_COLUMNS, rejected.alias("payload"), "reason", "route")
         path = self._write_records(rows)
         ranges = self._ranges(path)
         low, high = min((r[1] for r in ranges), default=0), max((r[2] for r in ranges), default=0)
@@ -194,7 +196,7 @@ class TwinLog:
     def _write_records(self, rows: DataFrame) -> str:
         path = self._new_folder("records")
         # In order of seq, so that a step that takes a range of it can skip the rest.
-        rows.sortWithinPartitions("route", "seq").write.partitionBy("route").parquet(path)
+        write_split(rows.sortWithinPartitions("seq"), "route", path)
         return path
 
     def _records(self, *paths: str) -> DataFrame:
@@ -206,7 +208,7 @@ class TwinLog:
 
     def _write_alerts(self, rows: DataFrame) -> str:
         path = self._new_folder("alerts")
-        alert_rows(routing.shutdown_commands(routing.detect_high_wind(rows))).write.parquet(path)
+        alert_rows(routing.shutdown_commands(distinct_records(routing.detect_high_wind(rows)))).write.parquet(path)
         return path
 
     def release(self, *, finish: bool = False) -> None:
@@ -251,13 +253,13 @@ class TwinLog:
                     inputs.select("device_key", "seq"), "seq", self.rows_per_chunk)
 
                 def changed(rows: DataFrame, stored: DataFrame | None, chunks: Chunking) -> DataFrame:
-                    options = {"ttl_days": self.ttl_days, "sweep_minutes": self.sweep_minutes, "chunking": chunks}
-                    return twins.twin_changes(twins.twin_states(rows, initial=stored, **options), clock, **options)
+                    options = {"ttl_days": self.ttl_days, "sweep_minutes": self.sweep_minutes}
+                    return twins.twin_changes(twins.twin_states(rows, initial=stored, chunking=chunks, **options), clock, **options)
 
                 changes = self._new_folder("changes")
                 text = F.when(F.col("kind") == "update", encode_twin(F.col("desired"), F.col("reported"))) if self.encode else F.lit(None)
-                (apart(changed, inputs, chunking, self.twins() if self.last.twins else None)
-                 .withColumns({"written_at": F.current_timestamp(), "value": text.cast("string")}).write.partitionBy("kind").parquet(changes))
+                write_split(apart(changed, inputs, chunking, self.twins() if self.last.twins else None)
+                            .withColumns({"written_at": F.current_timestamp(), "value": text.cast("string")}), "kind", changes)
                 self.on_write("twins", clock)
         waiting = [Stored(s.path, s.low, s.high, bound) for s in self.last.waiting if s.high > bound]
         self._commit(clock=clock, twins=changes or self.last.twins, waiting=waiting, alerts=alerts, changes=changes)
@@ -291,7 +293,7 @@ class TwinLog:
     def quarantine(self) -> DataFrame:
         """Invalid records with their reason."""
         paths = [c.records.path for c in self.commits if c.records]
-        return validate.quarantined(self._records(*paths))
+        return distinct_records(validate.quarantined(self._records(*paths)))
 
     def outputs(self) -> DataFrame:
         """Shutdown commands and twin updates together."""
