@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from twinstate.operators import routing, scan, twins, validate
 from twinstate.operators.scan import SINGLE, Chunking
-from twinstate.schemas import OUTPUT_COLUMNS, STATE_FIELDS
+from twinstate.schemas import EVENT_COLUMNS, OUTPUT_COLUMNS, STATE_FIELDS
+from twinstate.session import write_split
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,20 @@ def run_dataflow(raw: DataFrame, out_dir: str, *, ttl_days: float | None = 7,
                  chunking: Chunking = SINGLE, initial: DataFrame | None = None) -> Outputs:
     """Run the dataflow over raw records (copies allowed) and write the
     alert, twin and quarantine folders below ``out_dir``, which must not
-    hold them yet."""
+    hold them yet.
+
+    Payloads are parsed once; the checked records are written by route to ``checked``
+    beside the outputs, which read them from there."""
     checked = validate.check_records(raw)
     if on_error == "fail":
         bad = validate.first_invalid(checked)
         if bad is not None:
             raise validate.InvalidRecordError(f"invalid record: seq={bad[0]} reason={bad[1]}")
+    rejected = F.when(F.col("route") == "reject", F.col("payload"))
+    checked = checked.select(*EVENT_COLUMNS, rejected.alias("payload"), "reason", "route")
+    stored = f"{out_dir.rstrip('/')}/checked"
+    write_split(checked, "route", stored)
+    checked = raw.sparkSession.read.schema(checked.schema).parquet(stored)
     commands = routing.shutdown_commands(routing.detect_high_wind(checked)).dropDuplicates(["seq"])
     inputs = routing.merge_inputs(checked)
     paths = output_paths(out_dir)
