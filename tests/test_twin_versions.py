@@ -13,6 +13,7 @@ from twinstate.operators.scan import plan_chunking
 from twinstate.plans import reports
 from twinstate.plans.tables import Tables
 from twinstate.schemas import SLOT_COLUMNS
+from twinstate.sources.feeds import feed_paths
 
 TTL = 7 * model.DAY
 
@@ -83,3 +84,22 @@ def test_sweeps_read_no_later_days(spark, tmp_path):
     assert sorted(tuple(r) for r in due.select("device_key", F.col("expires_at").cast("string")).collect()) == [
         ("0", "2025-03-08 12:05:00"), ("1", "2025-03-09 00:00:00")]
     assert "PartitionFilters: [isnotnull(due_day" in due._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("job", [twin_versions.daily_changes])
+def test_payloads_are_decoded_once(spark, data_dir, job):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    assert t.last_input_us == max(model.ts_us(r["record_ts"]) for r in twin_inputs(t.folder))
+    once = job(t.twin_inputs, last_input_us=t.last_input_us)
+    # Each feed is one scan.
+    assert once._jdf.queryExecution().executedPlan().toString().count("- FileScan") == 2
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, job(t.twin_inputs).collect()))
+
+
+def test_last_input_before_a_long_stretch_of_rejects(spark, tmp_path):
+    rows = [(1, "a", '{"power":"ON","type":"DESIRED"}', 0), (2, "a", "{", 40), (3, "a", None, 90)]
+    feed = spark.createDataFrame(rows, "seq long, device_key string, payload string, day int").selectExpr(
+        "seq", "device_key", "payload", "timestamp'2025-03-01 00:00:00' + make_interval(0, 0, 0, day) AS record_ts")
+    for path, kept in zip(feed_paths(str(tmp_path)), (feed.where("seq > 3"), feed)):
+        kept.write.parquet(path)
+    assert Tables(spark, str(tmp_path)).last_input_us == model.ts_us(dt.datetime(2025, 3, 1))

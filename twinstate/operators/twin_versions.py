@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from twinstate.functions.instants import (MICROS_PER_DAY, MICROS_PER_MINUTE, SWEEP_PERIOD_MINUTES, TTL_DAYS,
                                           ceil_to, floor_to, instant_micros, micros, utc_day)
 from twinstate.operators.scan import SINGLE, Chunking, apart
-from twinstate.operators.twins import ORDER, flat_slots, twin_states
+from twinstate.operators.twins import ORDER, flat_slots, last_input, twin_states
 from twinstate.schemas import SLOT_COLUMNS
 
 SCHEDULE_SCHEMA = "device_key string, expires_at timestamp, reported_timestamp string, last_record_ts timestamp, due_day date"
@@ -63,7 +63,7 @@ def _day_number(t_us: Column) -> Column:
 
 
 def daily_changes(inputs: DataFrame, *, ttl_days: float = TTL_DAYS, sweep_minutes: float = SWEEP_PERIOD_MINUTES,
-                  chunking: Chunking = SINGLE) -> DataFrame:
+                  chunking: Chunking = SINGLE, last_input_us: int | None = None) -> DataFrame:
     """Keys whose twin at the end of a UTC day differs from the end of the day before.
 
     ``change`` is ``insert``, ``update`` or ``delete``; the slots are the new ones, for
@@ -71,11 +71,15 @@ def daily_changes(inputs: DataFrame, *, ttl_days: float = TTL_DAYS, sweep_minute
 
     One pass over the inputs gives each key's twin after its last input of a day.  It holds
     until the key's next day with input or until the first midnight at which its report is
-    ``ttl_days`` old, so all later steps see one row for a key and day.
+    ``ttl_days`` old, so all later steps see one row for a key and day.  ``last_input_us``
+    is the latest record time of the inputs; if it is not given, they are read once more.
     """
     def day_ends(rows: DataFrame, _, chunks: Chunking) -> DataFrame:
         states = twin_states(rows, ttl_days=ttl_days, sweep_minutes=sweep_minutes, chunking=chunks)
-        return (states.groupBy("device_key", _day_number(F.col("_t")).alias("_day"))
+        # An input that another one of the same day follows is not the day's last.
+        followed = _day_number(F.col("_next._t")) == _day_number(F.col("_t"))
+        return (states.where(~F.coalesce(followed, F.lit(False)))
+                .groupBy("device_key", _day_number(F.col("_t")).alias("_day"))
                 .agg(F.max_by(F.struct(F.col("_desired").alias("d"), F.col("_reported").alias("r")),
                               F.struct(*ORDER)).alias("_twin")))
 
@@ -85,7 +89,7 @@ def daily_changes(inputs: DataFrame, *, ttl_days: float = TTL_DAYS, sweep_minute
     ends = ends.withColumn("_gone", F.greatest(F.col("_day"), _day_number(old) - 1))
     ends = ends.withColumn("_gone", F.when(old.isNotNull(), F.col("_gone")))
     by_day = Window.partitionBy("device_key").orderBy("_day")
-    last_day = inputs.agg(_day_number(F.max(micros(F.col("record_ts")))).alias("_last_day"))
+    last_day = last_input(inputs, last_input_us).select(_day_number(F.col("last_us")).alias("_last_day"))
     rows = (ends.withColumn("_before", F.lag(F.struct("_twin", "_gone")).over(by_day))
             .withColumn("_next", F.lead("_day").over(by_day)).crossJoin(F.broadcast(last_day)))
     had = F.col("_before").isNotNull() & F.coalesce(F.col("_before._gone") >= F.col("_day"), F.lit(True))

@@ -243,6 +243,13 @@ def twin_changes(states: DataFrame, until_us: int, *, ttl_days: float | None = T
         F.col("_reported").alias("reported"), F.explode(kinds).alias("kind"))
 
 
+def last_input(inputs: DataFrame, known_us: int | None = None) -> DataFrame:
+    """One row with ``last_us``, the largest record time of the inputs, which are not read if it is known."""
+    if known_us is None:
+        return inputs.agg(F.max(micros(F.col("record_ts"))).alias("last_us"))
+    return inputs.sparkSession.range(1).select(F.lit(known_us).cast("long").alias("last_us"))
+
+
 def twin_table(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
                sweep_minutes: float = SWEEP_PERIOD_MINUTES,
                chunking: Chunking = SINGLE, initial: DataFrame | None = None) -> DataFrame:
@@ -264,7 +271,7 @@ def twin_table(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
             F.struct(*ORDER)).alias("_last"))
 
     last = scan.apart(latest, inputs, chunking, initial)
-    end = inputs.agg(F.max(micros(F.col("record_ts"))).alias("_t_end"))
+    end = last_input(inputs).select(F.col("last_us").alias("_t_end"))
     final_sweep = floor_to(F.col("_t_end"), period_us)
     p_us = instant_micros(F.col("_last._reported.timestamp"))
     expired = F.coalesce(F.col("_last._reported").isNotNull() & (final_sweep > F.col("_last._t"))

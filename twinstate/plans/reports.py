@@ -262,8 +262,8 @@ def twin_table_daily_changes(spark: SparkSession, folder: str, ttl_days: float =
     t = Tables(spark, folder)
     path = f"{(out_dir or run_dir(spark, 'twin-versions')).rstrip('/')}/changes"
     with scan.released():
-        twin_versions.write_changes(
-            twin_versions.daily_changes(t.twin_inputs, ttl_days=ttl_days, chunking=t.chunking), path)
+        twin_versions.write_changes(twin_versions.daily_changes(
+            t.twin_inputs, ttl_days=ttl_days, chunking=t.chunking, last_input_us=t.last_input_us), path)
     return twin_versions.read_changes(spark, path)
 
 

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from twinstate.functions.instants import MICROS_PER_HOUR
 from twinstate.operators import routing, validate
 from twinstate.operators.scan import DEFAULT_ROWS_PER_CHUNK, Chunking, plan_chunking
 from twinstate.sources.feeds import distinct_records, read_feeds
@@ -66,6 +67,23 @@ class Tables:
         """Twin inputs with copies; the twin scans drop them in place."""
         return routing.merge_inputs(self.checked_copies)
 
+    @cached_property
+    def last_input_us(self) -> int | None:
+        """Latest record time of the twin inputs, in microseconds.
+
+        Payloads tell which records are inputs.  They are decoded from the end of the feeds
+        backwards, for a longer time each step, until an input is found.
+        """
+        first, last = self.raw.agg(F.min(F.unix_micros("record_ts")), F.max(F.unix_micros("record_ts"))).first()
+        span, found = MICROS_PER_HOUR, None
+        while found is None and last is not None:
+            recent = self.twin_inputs.where(F.col("record_ts") >= F.timestamp_micros(F.lit(last - span)))
+            found = recent.agg(F.max(F.unix_micros("record_ts"))).first()[0]
+            if last - span <= first:
+                break
+            span *= 24
+        return found
+
     @cached_property
     def alerts(self) -> DataFrame:
         return distinct_records(routing.detect_high_wind(self.checked_copies))
