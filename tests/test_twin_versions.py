@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import model
 from tests.helpers import rows_as_tuples, state_tuple, twin_inputs
-from twinstate.operators import twin_versions
+from twinstate.operators import twin_versions, twins
 from twinstate.operators.scan import plan_chunking
 from twinstate.plans import reports
 from twinstate.plans.tables import Tables
@@ -86,7 +86,7 @@ def test_sweeps_read_no_later_days(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(due_day" in due._jdf.queryExecution().toString()
 
 
-@pytest.mark.parametrize("job", [twin_versions.daily_changes])
+@pytest.mark.parametrize("job", [twin_versions.daily_changes, twins.twin_table])
 def test_payloads_are_decoded_once(spark, data_dir, job):
     t = Tables(spark, os.path.join(data_dir, "odd"))
     assert t.last_input_us == max(model.ts_us(r["record_ts"]) for r in twin_inputs(t.folder))

@@ -251,14 +251,17 @@ def last_input(inputs: DataFrame, known_us: int | None = None) -> DataFrame:
 
 
 def twin_table(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
-               sweep_minutes: float = SWEEP_PERIOD_MINUTES,
-               chunking: Chunking = SINGLE, initial: DataFrame | None = None) -> DataFrame:
+               sweep_minutes: float = SWEEP_PERIOD_MINUTES, chunking: Chunking = SINGLE,
+               initial: DataFrame | None = None, last_input_us: int | None = None) -> DataFrame:
     """The keyed current-twin table after all input, with expiry.
 
     State per key follows :func:`twin_updates_with_ttl`, plus one more sweep
     at the grid instant at or before the largest record time of all inputs.
     Keys deleted by it and never touched again have no row; a key whose
     twin exists has a row even if both slots are empty.
+
+    ``last_input_us`` is that largest record time in microseconds; if it is not
+    given, the inputs are read once more to find it.
     """
     period_us = int(round(sweep_minutes * MICROS_PER_MINUTE))
     ttl_us = int(round(ttl_days * MICROS_PER_DAY))
@@ -271,7 +274,7 @@ def twin_table(inputs: DataFrame, *, ttl_days: float = TTL_DAYS,
             F.struct(*ORDER)).alias("_last"))
 
     last = scan.apart(latest, inputs, chunking, initial)
-    end = last_input(inputs).select(F.col("last_us").alias("_t_end"))
+    end = last_input(inputs, last_input_us).select(F.col("last_us").alias("_t_end"))
     final_sweep = floor_to(F.col("_t_end"), period_us)
     p_us = instant_micros(F.col("_last._reported.timestamp"))
     expired = F.coalesce(F.col("_last._reported").isNotNull() & (final_sweep > F.col("_last._t"))

@@ -248,7 +248,8 @@ def twin_expiry_schedule(spark: SparkSession, folder: str, ttl_days: float = 7,
     t = Tables(spark, folder)
     base = (out_dir or run_dir(spark, "twin-schedule")).rstrip("/")
     with scan.released():
-        table = _stored(twins.twin_table(t.twin_inputs, ttl_days=ttl_days, chunking=t.chunking), f"{base}/table")
+        table = _stored(twins.twin_table(t.twin_inputs, ttl_days=ttl_days, chunking=t.chunking,
+                                         last_input_us=t.last_input_us), f"{base}/table")
     twin_versions.write_schedule(twin_versions.expiry_schedule(table, ttl_days=ttl_days), f"{base}/schedule")
     return twin_versions.read_schedule(spark, f"{base}/schedule")
 
