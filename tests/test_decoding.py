@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from twinstate.functions.instants import is_instant
-from twinstate.functions.json_codec import parse_state, parse_twin, state_error, twin_is_object
+from twinstate.functions.json_codec import parse_state, parse_twin, state_error, state_struct, twin_is_object
 from twinstate.operators import routing
 from twinstate.plans.tables import Tables
 
@@ -35,3 +35,17 @@ def test_payload_text_is_not_shuffled_for_alerts(spark, data_dir):
     plan = routing.shutdown_commands(Tables(spark, f"{data_dir}/sf0.001").alerts)._jdf.queryExecution().executedPlan().toString()
     above_exchange = plan[:plan.index("Exchange")]
     assert "payload" not in above_exchange
+
+
+@pytest.mark.parametrize("payload", [
+    '{"power":"ON","_end":"x"}', '{"power":"O}', '{"power":"ON",}', '{"power":["ON"]}', '{"wind_speed_mph":007}', '[{"power":"ON"}]'])
+def test_flat_and_padded_payloads_decode_alike(spark, payload):
+    rows = spark.createDataFrame([(payload,), (payload + " ",)], "p string").withColumn("s", parse_state(F.col("p")))
+    plain, padded = rows.select(state_error(F.col("p"), F.col("s")), state_struct(F.col("s"))).collect()
+    assert plain == padded
+
+
+def test_flat_payload_is_parsed_as_it_is(spark):
+    rows = spark.createDataFrame([('{"power":"ON"}',)], "p string").select(parse_state(F.col("p")))
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert "from_json(StructField(timestamp" in plan

@@ -25,7 +25,8 @@ from pyspark.sql import Column, functions as F, types as T
 
 from twinstate.schemas import POWER_VALUES, STATE_FIELDS, TYPE_VALUES
 
-# Field of a closing element put behind each payload; see _sole_object.
+# Field that is null in a parsed object, unless the text is malformed; see _flat_object.  It also
+# marks the closing element put behind a payload; see _sole_object.
 END = "_end"
 
 _RAW_STATE = T.StructType(
@@ -69,17 +70,30 @@ def _sole_object(payload: Column, fields: T.StructType) -> Column:
     # The filter binds the parsed array, so that it is parsed once.
     sole = F.filter(F.array(listed), lambda a: (
         (F.size(a) == 2) & F.get(a, F.lit(0)).isNotNull() & (F.get(a, F.lit(1))[END] == "1")))
-    return F.get(F.get(sole, F.lit(0)), F.lit(0))
+    # A payload may have a field of that name itself.
+    return F.get(F.transform(sole, lambda a: F.get(a, F.lit(0)).withField(END, F.lit(None).cast("string"))), F.lit(0))
+
+
+def _flat_object(payload: Column, fields: T.StructType) -> Column:
+    """The same for text whose only closing brace is its last character.
+
+    Nothing can follow an object that ends there, so it is parsed as it is, which takes less
+    time.  The parser puts malformed text into the field END.
+    """
+    return F.from_json(payload, fields, {**PARSE_OPTIONS, "columnNameOfCorruptRecord": END})
 
 
 def parse_state(payload: Column) -> Column:
-    """Parse JSON text into a struct of the four state fields as raw text;
-    null unless it is exactly one object."""
-    return _sole_object(payload, _RAW_STATE)
+    """Parse JSON text into a struct of the four state fields as raw text.
+
+    :func:`state_struct` and :func:`state_error` tell whether it is exactly one object.
+    """
+    flat = payload.startswith("{") & (F.instr(payload, "}") == F.length(payload))
+    return F.when(flat, _flat_object(payload, _RAW_STATE)).otherwise(_sole_object(payload, _RAW_STATE))
 
 
 def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull()
+    return parsed.isNotNull() & parsed[END].isNull()
 
 
 def _wind_text_ok(text: Column) -> Column:

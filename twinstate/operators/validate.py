@@ -58,7 +58,8 @@ def check_records(raw: DataFrame, threshold: float = WIND_LIMIT_MPH, extra: tupl
     :func:`_bind`); everything stays in generated JVM code.
     """
     keep = [*RAW_COLUMNS, *extra]
-    parsed = _bind(raw, keep, parse_state(F.col("payload")), "_parsed")
+    # The next step binds what it makes of the parsed text, so that needs no boundary of its own.
+    parsed = raw.select(*keep, parse_state(F.col("payload")).alias("_parsed"))
     p = F.col("_parsed")
     staged = _bind(parsed, keep, F.struct(state_error(F.col("payload"), p).alias("err"),
                                           state_struct(p).alias("state")), "_s")
