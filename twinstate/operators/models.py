@@ -14,6 +14,7 @@ from twinstate.operators import scan
 from twinstate.operators.scan import SINGLE, Chunking, Running
 from twinstate.operators.wind import hour_of_day_profile
 from twinstate.schemas import REPORTED
+from twinstate.session import shared_dir
 
 FEATURES = ["wind_speed_mph", "prev_wind", "wind_change", "power_on", "hour_sin", "hour_cos"]
 
@@ -80,13 +81,19 @@ def wind_clusters(readings: DataFrame, k: int = 4, seed: int = 7,
     """Cluster devices by their mean wind per hour of day (k-means).
 
     Profiles are centred on each device's mean, so clusters group devices
-    whose wind rises and falls at the same hours.
+    whose wind rises and falls at the same hours.  They are stored once in the
+    shared checkpoint folder, as each step of the training reads them.
     """
     profiles = hour_of_day_profile(readings)
     centred = profiles.withColumn(
         "_shape", F.transform("profile", lambda v: v - F.col("mean_wind")))
     feats = centred.withColumn("features", array_to_vector(F.concat(
         F.col("_shape"), F.array(F.col("mean_wind") / F.lit(10.0)))))
+    context = readings.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(readings.sparkSession))
+    # A checkpoint keeps rows and partitions in their order, on which the first centres depend.
+    feats = feats.checkpoint()
     n = feats.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter,
                    featuresCol="features", predictionCol="cluster").fit(feats)
